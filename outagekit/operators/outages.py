@@ -26,23 +26,37 @@ DOWNTIME_COLUMNS = ["id", "type", "object", "year", "month", "ag", "starting", "
 PERIOD_COLUMNS = ["object", "type", "manufacturer", "year", "month", "starting", "ending", "duration_us"]
 
 
-def prepare_events(
+def classified_events(events: DataFrame, vocabulary: DataFrame | None, config: AnalysisConfig) -> DataFrame:
+    """Add ``state``: down, up or NULL for any other event text."""
+    return with_state(events, vocabulary, config)
+
+
+def with_device_parts(df: DataFrame, device_types: DataFrame | None, config: AnalysisConfig) -> DataFrame:
+    """Add ag, type_code, manufacturer and nr from each row's type and name."""
+    flagged = with_structured(df, device_types, config)
+    return flagged.withColumns(device_parts(F.col("object"), F.col("structured"))).drop("structured")
+
+
+def enriched_events(
     events: DataFrame,
     vocabulary: DataFrame | None,
     device_types: DataFrame | None,
     config: AnalysisConfig,
 ) -> DataFrame:
-    """Add ``state`` (down, up or NULL), the device-name parts and the
-    calendar year and month of ``at``."""
-    df = with_structured(with_state(events, vocabulary, config), device_types, config)
-    parts = device_parts(F.col("object"), F.col("structured"))
-    return df.withColumns({**parts, "year": F.year("at"), "month": F.month("at")}).drop("structured")
+    """Events with state, device-name parts and the calendar year and month
+    of ``at``, for queries over single events."""
+    df = with_device_parts(classified_events(events, vocabulary, config), device_types, config)
+    return df.withColumns({"year": F.year("at"), "month": F.month("at")})
 
 
 def device_timeline(events: DataFrame, config: AnalysisConfig) -> DataFrame:
-    """Each prepared event with its device's previous event (``prev_id``,
+    """Each classified event with its device's previous event (``prev_id``,
     ``prev_at``, ``prev_event``, ``prev_state``) and the id of the next one
-    (``next_id``)."""
+    (``next_id``).
+
+    Only the columns the pairing needs travel through the shuffle; name parts
+    and calendar fields are derived afterwards from the far fewer outage rows.
+    """
     return with_neighbours(events, "object", "at", "id", ["id", "at", "event", "state"], config)
 
 
@@ -63,16 +77,18 @@ def _is_trailing():
     return F.col("next_id").isNull() & (F.col("state") == DOWN)
 
 
-def outages(timeline: DataFrame) -> DataFrame:
+def outages(timeline: DataFrame, device_types: DataFrame | None, config: AnalysisConfig) -> DataFrame:
     """All outages in one pass over the timeline: closed, leading and trailing.
 
     Besides the public columns it keeps type_code, manufacturer, nr and
     ``kind`` (closed, leading or trailing) for later steps.
     """
     closed, leading, trailing = _is_closed(), _is_leading(), _is_trailing()
-    kept = timeline.where(closed | leading | trailing).withColumn(
-        "kind", F.when(closed, "closed").when(leading, "leading").otherwise("trailing")
+    kept = timeline.where(closed | leading | trailing).select(
+        "id", "type", "object", "at", "event", "prev_at", "prev_event",
+        F.when(closed, "closed").when(leading, "leading").otherwise("trailing").alias("kind"),
     )
+    kept = with_device_parts(kept, device_types, config)
     is_closed = F.col("kind") == "closed"
 
     def closed_only(c: str):
@@ -153,7 +169,9 @@ def by_last_seen(timeline: DataFrame) -> DataFrame:
 
 __all__ = [
     "DEVICE_PARTS",
-    "prepare_events",
+    "classified_events",
+    "enriched_events",
+    "with_device_parts",
     "device_timeline",
     "outages",
     "closed_outages",

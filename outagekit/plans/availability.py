@@ -41,7 +41,7 @@ class Availability:
         device_types: DataFrame | None = None,
         config: AnalysisConfig = DEFAULT_CONFIG,
     ):
-        self.raw_events = events
+        self.raw_events = tables.as_event_log(events)
         self.vocabulary = vocabulary
         self.device_types = device_types
         self.config = config
@@ -59,15 +59,20 @@ class Availability:
     @cached_property
     def events(self) -> DataFrame:
         """Events with state, device-name parts, year and month."""
-        return O.prepare_events(self.raw_events, self.vocabulary, self.device_types, self.config)
+        return O.enriched_events(self.raw_events, self.vocabulary, self.device_types, self.config)
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Events with their state only: the input of the device timeline."""
+        return O.classified_events(self.raw_events, self.vocabulary, self.config)
 
     @cached_property
     def timeline(self) -> DataFrame:
-        return O.device_timeline(self.events, self.config)
+        return O.device_timeline(self.classified, self.config)
 
     @cached_property
     def outages(self) -> DataFrame:
-        return O.outages(self.timeline)
+        return O.outages(self.timeline, self.device_types, self.config)
 
     @cached_property
     def closed_outages(self) -> DataFrame:
