@@ -39,16 +39,19 @@ class EventClasses:
         return event.isin(list(self.disconnect))
 
 
-def _small(table: DataFrame, limit: int) -> bool:
-    return table.limit(limit + 1).count() <= limit
+def _collect_small(table: DataFrame, limit: int) -> list | None:
+    """The rows of ``table`` if it has at most ``limit`` rows, else None.
+    One job reads at most ``limit + 1`` rows."""
+    rows = table.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
 
 
 def event_classes(vocabulary: DataFrame, config: AnalysisConfig) -> EventClasses | None:
     """Classes from a vocabulary table (``event``, ``class``), or None when the
     table is too large to inline."""
-    if not _small(vocabulary, config.dimension_collect_limit):
+    rows = _collect_small(vocabulary.select("event", "class").where(F.col("event").isNotNull()), config.dimension_collect_limit)
+    if rows is None:
         return None
-    rows = vocabulary.select("event", "class").where(F.col("event").isNotNull()).collect()
     down = tuple(sorted({r["event"] for r in rows if r["class"] == "disconnect"}))
     up = tuple(sorted({r["event"] for r in rows if r["class"] == "connect"}))
     return EventClasses(down, up)
@@ -72,9 +75,9 @@ def with_state(events: DataFrame, vocabulary: DataFrame | None, config: Analysis
 
 
 def structured_types(device_types: DataFrame, config: AnalysisConfig) -> tuple[str, ...] | None:
-    if not _small(device_types, config.dimension_collect_limit):
+    rows = _collect_small(device_types.where(F.col("structured") & F.col("type").isNotNull()).select("type"), config.dimension_collect_limit)
+    if rows is None:
         return None
-    rows = device_types.where(F.col("structured") & F.col("type").isNotNull()).select("type").collect()
     return tuple(sorted({r["type"] for r in rows}))
 
 
