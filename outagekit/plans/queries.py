@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
+from outagekit.operators import fleet as FL
+from outagekit.operators import quality as QC
 from outagekit.operators import views as V
 from outagekit.plans.availability import Availability
+from outagekit.sources import tables
 
 DEFAULT_OBJECT = "X-0000-T2-M2-2"
 DEFAULT_TYPE = "RSMP traffic light"
@@ -129,3 +132,70 @@ def currently_offline_of_type(
 
 def device_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.device_summary(by_device(spark, data_dir))
+
+
+def fleet_uptime_all_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uptime per type over every device that logged an event of that type."""
+    a = analysis(spark, data_dir)
+    return FL.fleet_uptime_all_devices(a.raw_events, a.closed_outages, a.range, a.config)
+
+
+def repair_and_failure_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean time to repair and mean time between failures per device."""
+    a = analysis(spark, data_dir)
+    return FL.repair_and_failure_times(a.closed_outages, a.config)
+
+
+def outage_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of outage length per type."""
+    return FL.outage_duration_quantiles(analysis(spark, data_dir).closed_outages)
+
+
+def top_worst_devices_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten devices with the most counted downtime in each type."""
+    a = analysis(spark, data_dir)
+    return FL.top_worst_devices_per_type(a.closed_outages, a.config)
+
+
+def uptime_by_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uptime per road intersection over its devices with a counted outage."""
+    a = analysis(spark, data_dir)
+    return FL.uptime_by_intersection(a.closed_outages, a.range, a.config)
+
+
+def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each device's monthly uptime from the month before."""
+    return FL.month_over_month_change(by_device_and_month(spark, data_dir))
+
+
+def hourly_outage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted outages by type, weekday and hour of their start."""
+    a = analysis(spark, data_dir)
+    return FL.hourly_outage_profile(a.closed_outages, a.config)
+
+
+def flapping_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices with at least five outages starting within one clock hour."""
+    return FL.flapping_devices(analysis(spark, data_dir).closed_outages)
+
+
+def event_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event texts that are not in the vocabulary, with counts."""
+    return QC.event_vocabulary_audit(
+        tables.read_device_log(spark, data_dir), tables.read_event_vocabulary(spark, data_dir), DEFAULT_CONFIG
+    )
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records exported more than once under different line numbers."""
+    return QC.repeated_records(spark.read.parquet(tables.table_path(data_dir, "device_log")))
+
+
+def reception_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from event time to reception per type and month."""
+    return QC.reception_delay(tables.read_device_log(spark, data_dir))
+
+
+def active_devices_per_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting devices per type and month."""
+    return QC.active_devices_per_month_approx(tables.read_device_log(spark, data_dir))
