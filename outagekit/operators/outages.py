@@ -113,6 +113,14 @@ def outages(timeline: DataFrame, device_types: DataFrame | None, config: Analysi
     )
 
 
+def edge_rows(timeline: DataFrame) -> DataFrame:
+    """The timeline rows that outages and the offline list are built from:
+    ends of closed outages, leading and trailing open outages, and each
+    device's latest event. Far fewer than all events, so a batch can write
+    them once and build every later table from them."""
+    return timeline.where(_is_closed() | _is_leading() | _is_trailing() | F.col("next_id").isNull())
+
+
 def closed_outages(outage_rows: DataFrame) -> DataFrame:
     return outage_rows.where(F.col("kind") == "closed")
 
@@ -174,6 +182,7 @@ __all__ = [
     "with_device_parts",
     "device_timeline",
     "outages",
+    "edge_rows",
     "closed_outages",
     "downtime",
     "month_pieces",

@@ -14,8 +14,13 @@ from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
 from outagekit.operators import fleet as FL
 from outagekit.operators import quality as QC
 from outagekit.operators import views as V
+from outagekit.plans import batch
 from outagekit.plans.availability import Availability
+from outagekit.plans.batch import run_batch
+from outagekit.sinks.csv_reports import export_report
+from outagekit.sinks.output import join_path, output_root, write_table
 from outagekit.sources import tables
+from outagekit.sources.export_lines import parse_lines
 
 DEFAULT_OBJECT = "X-0000-T2-M2-2"
 DEFAULT_TYPE = "RSMP traffic light"
@@ -199,3 +204,65 @@ def reception_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_devices_per_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting devices per type and month."""
     return QC.active_devices_per_month_approx(tables.read_device_log(spark, data_dir))
+
+
+def _output_dir(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or output_root(spark)
+
+
+def _export(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, single_file: bool) -> DataFrame:
+    a = analysis(spark, data_dir)
+    out = _output_dir(spark, output_dir)
+    report = write_table(getattr(a, name), batch.table_dir(out, name))
+    return export_report(name, report, batch.export_path(out, name), a.config, single_file)
+
+
+def export_by_device(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True) -> DataFrame:
+    """Per-device report as ``by_device.csv``: sorted by type, manufacturer
+    and uptime, durations as text and seconds."""
+    return _export(spark, data_dir, "by_device", output_dir, single_file)
+
+
+def export_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True) -> DataFrame:
+    """Per-type report as ``by_type.csv``, sorted by type."""
+    return _export(spark, data_dir, "by_type", output_dir, single_file)
+
+
+def export_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True) -> DataFrame:
+    """Monthly type and manufacturer report as ``by_month.csv``."""
+    return _export(spark, data_dir, "by_month", output_dir, single_file)
+
+
+def export_by_device_and_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True
+) -> DataFrame:
+    """Monthly per-device report as ``by_device_and_month.csv``."""
+    return _export(spark, data_dir, "by_device_and_month", output_dir, single_file)
+
+
+def export_by_last_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True) -> DataFrame:
+    """Currently offline devices as ``by_last_seen.csv``, sorted by type and time."""
+    return _export(spark, data_dir, "by_last_seen", output_dir, single_file)
+
+
+def availability_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole batch: writes the ten tables and five exports, registers
+    the tables as views and returns the written per-device report."""
+    out = run_batch(analysis(spark, data_dir), _output_dir(spark, output_dir))
+    return out.tables["by_device"]
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the raw export lines (``log_lines``) into the event log; bad
+    lines go to a quarantine table with file, line number and reason."""
+    out = _output_dir(spark, output_dir)
+    parsed = parse_lines(tables.read_log_lines(spark, data_dir))
+    write_table(parsed.rejected, join_path(out, "tables", "quarantine"))
+    return write_table(parsed.events, join_path(out, "tables", "ingested_events"))
+
+
+def ingest_short_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the five-field export (``device_log_short``) into the event-log
+    layout and write it as a table."""
+    out = _output_dir(spark, output_dir)
+    return write_table(tables.read_short_log(spark, data_dir), join_path(out, "tables", "short_events"))
