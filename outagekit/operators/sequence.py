@@ -45,6 +45,60 @@ def hot_keys(df: DataFrame, key: str, time_col: str, rows_per_slot: int) -> Data
     return stats.select(_HOT_KEY, _LO, width.alias(_WIDTH))
 
 
+def _slotted(df: DataFrame, key: str, time_col: str, config: AnalysisConfig) -> DataFrame | None:
+    """``df`` with a ``_slot`` column cutting hot keys into time slots (0 for
+    other keys, last for rows without a time), or None when no key is hot."""
+    hot = hot_keys(df, key, time_col, config.rows_per_slot)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return None
+    side = F.broadcast(hot) if n_hot <= config.broadcast_row_limit else hot
+    joined = df.join(side, df[key].eqNullSafe(side[_HOT_KEY]), "left").drop(_HOT_KEY)
+    t = epoch_micros(F.col(time_col))
+    slot: Column = (
+        F.when(F.col(time_col).isNull(), F.lit(_LAST_SLOT))
+        .when(F.col(_WIDTH).isNull(), F.lit(0))
+        .otherwise(F.floor((t - F.col(_LO)) / F.col(_WIDTH)))
+        .cast("long")
+    )
+    return joined.withColumn(_SLOT, slot).drop(_LO, _WIDTH)
+
+
+def running_sum(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    ties: list[str],
+    value: str,
+    out: str,
+    config: AnalysisConfig,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over this and all earlier rows of
+    the same ``key``, rows ordered by ``time_col`` (NULLs last) then ``ties``.
+
+    For a hot key each time slot sums its own rows, and the totals of the
+    slots before it, taken from a table of one row per (key, slot), are added.
+    """
+    order = [F.col(time_col).asc_nulls_last(), *[F.col(c).asc() for c in ties]]
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    slotted = _slotted(df, key, time_col, config)
+    if slotted is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(*upto)
+        return df.withColumn(out, F.sum(value).over(w))
+    w1 = Window.partitionBy(key, _SLOT).orderBy(*order).rowsBetween(*upto)
+    local = slotted.withColumn(out, F.sum(value).over(w1))
+    totals = slotted.groupBy(key, _SLOT).agg(F.sum(value).alias("_slot_total"))
+    before = Window.partitionBy(key).orderBy(_SLOT).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col(key).alias("_offset_key"), F.col(_SLOT).alias("_offset_slot"),
+        F.coalesce(F.sum("_slot_total").over(before), F.lit(0)).alias("_offset"),
+    )
+    joined = local.join(
+        offsets, local[key].eqNullSafe(offsets["_offset_key"]) & (local[_SLOT] == offsets["_offset_slot"]), "left"
+    )
+    return joined.withColumn(out, F.col(out) + F.col("_offset")).drop("_offset_key", "_offset_slot", "_offset", _SLOT)
+
+
 def with_neighbours(
     df: DataFrame,
     key: str,
@@ -66,24 +120,12 @@ def with_neighbours(
     next_name = f"next_{tie_col}"
     prev_tie = f"prev_{tie_col}"
 
-    hot = hot_keys(df, key, time_col, config.rows_per_slot)
-    n_hot = hot.count()
-    if n_hot == 0:
+    slotted = _slotted(df, key, time_col, config)
+    if slotted is None:
         w = Window.partitionBy(key).orderBy(*order)
         cols = [F.lag(c).over(w).alias(p) for c, p in zip(carry, prev_names)]
         return df.select("*", *cols, F.lead(tie_col).over(w).alias(next_name))
 
-    side = F.broadcast(hot) if n_hot <= config.broadcast_row_limit else hot
-    joined = df.join(side, df[key].eqNullSafe(side[_HOT_KEY]), "left").drop(_HOT_KEY)
-    t = epoch_micros(F.col(time_col))
-    slot: Column = (
-        F.when(F.col(time_col).isNull(), F.lit(_LAST_SLOT))
-        .when(F.col(_WIDTH).isNull(), F.lit(0))
-        .otherwise(F.floor((t - F.col(_LO)) / F.col(_WIDTH)))
-        .cast("long")
-    )
-    slotted = joined.withColumn(_SLOT, slot).drop(_LO, _WIDTH)
-
     w1 = Window.partitionBy(key, _SLOT).orderBy(*order)
     stepped = slotted.select(
         "*",

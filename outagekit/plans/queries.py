@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
+from outagekit.operators import episodes as EP
 from outagekit.operators import fleet as FL
 from outagekit.operators import quality as QC
 from outagekit.operators import views as V
@@ -266,3 +267,15 @@ def ingest_short_log(spark: SparkSession, data_dir: str, output_dir: str | None
     layout and write it as a table."""
     out = _output_dir(spark, output_dir)
     return write_table(tables.read_short_log(spark, data_dir), join_path(out, "tables", "short_events"))
+
+
+def merged_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A device's outages less than ten minutes apart merged into episodes."""
+    a = analysis(spark, data_dir)
+    return EP.merged_episodes(a.closed_outages, a.config)
+
+
+def intersection_wide_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals when two or more devices of one intersection were down."""
+    a = analysis(spark, data_dir)
+    return EP.intersection_wide_outages(a.closed_outages, a.config)
