@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
 from outagekit.operators import episodes as EP
 from outagekit.operators import fleet as FL
+from outagekit.operators import models as MD
 from outagekit.operators import quality as QC
 from outagekit.operators import views as V
 from outagekit.plans import batch
@@ -279,3 +280,25 @@ def intersection_wide_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals when two or more devices of one intersection were down."""
     a = analysis(spark, data_dir)
     return EP.intersection_wide_outages(a.closed_outages, a.config)
+
+
+def _monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return MD.monthly_series(a.by_device_and_month, MD.device_month_grid(a.raw_events, a.range))
+
+
+def uptime_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device-months whose uptime lies far from the device's usual level."""
+    return MD.uptime_anomalies(_monthly_series(spark, data_dir))
+
+
+def outage_duration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's downtime per device from its monthly trend."""
+    return MD.downtime_forecast(_monthly_series(spark, data_dir))
+
+
+def event_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely class of every off-vocabulary event text in the log."""
+    vocabulary = tables.read_event_vocabulary(spark, data_dir)
+    unknown = QC.event_vocabulary_audit(tables.read_device_log(spark, data_dir), vocabulary, DEFAULT_CONFIG)
+    return MD.event_text_classifier(vocabulary, unknown, DEFAULT_CONFIG)
