@@ -302,3 +302,9 @@ def event_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = tables.read_event_vocabulary(spark, data_dir)
     unknown = QC.event_vocabulary_audit(tables.read_device_log(spark, data_dir), vocabulary, DEFAULT_CONFIG)
     return MD.event_text_classifier(vocabulary, unknown, DEFAULT_CONFIG)
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's chance of an outage on the day after its last day."""
+    a = analysis(spark, data_dir)
+    return MD.failure_risk(MD.device_days(a.raw_events, a.closed_outages, a.range, a.classified))

@@ -62,3 +62,10 @@ def test_classifier_on_misspellings(spark, data_root):
 
 def _normalized(text):
     return " ".join("".join(ch for ch in text.lower() if ch.isalnum() or ch == " ").split())
+
+
+def test_failure_risk_beats_chance(spark, data_root):
+    scores = Q.failure_risk_model(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert len({r["object"] for r in scores}) == len(scores) > 0
+    assert all(0.0 <= r["risk_next_day"] <= 1.0 for r in scores)
+    assert scores[0]["holdout_auc"] > 0.6
