@@ -30,7 +30,9 @@ from outagekit.sources.tables import EVENT_LOG_COLUMNS
 
 FIELD_SEPARATOR = ";"
 # One field: a quoted run (quotes doubled inside) or any text up to the next ';'.
-_FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+# The quoted run is written as an unrolled loop with possessive quantifiers so
+# that a field several kilobytes long does not recurse once per character.
+_FIELD_PATTERN = r'(?:^|;)("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
 _TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 FIELDS = ["at", "at_external", "type", "object", "category", "event", "user_name", "description"]
 TIME_FIELDS = ("at", "at_external")
