@@ -12,7 +12,7 @@ from outagekit.operators.reports import counted
 
 
 def _with_range_seconds(df: DataFrame, obs_range: DataFrame) -> DataFrame:
-    return df.crossJoin(F.broadcast(obs_range.select(F.col("seconds").alias("_range_seconds"))))
+    return df.withColumn("_range_seconds", obs_range.select("seconds").scalar())
 
 
 def fleet_uptime_all_devices(events: DataFrame, closed: DataFrame, obs_range: DataFrame, config: AnalysisConfig) -> DataFrame:

@@ -87,8 +87,9 @@ def device_totals(outage_rows: DataFrame, config: AnalysisConfig) -> DataFrame:
 
 
 def _with_capacity(df: DataFrame, obs_range: DataFrame) -> DataFrame:
-    """Attach the range's seconds; the range is one row, so it is broadcast."""
-    return df.crossJoin(F.broadcast(obs_range.select(F.col("seconds").alias("_range_seconds"))))
+    """Attach the range's seconds as a scalar subquery: the range is one
+    row, computed once and inlined into every row's expression."""
+    return df.withColumn("_range_seconds", obs_range.select("seconds").scalar())
 
 
 def by_device(totals: DataFrame, obs_range: DataFrame, config: AnalysisConfig) -> DataFrame:
