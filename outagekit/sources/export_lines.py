@@ -15,7 +15,8 @@ All parsing is done with Spark's own string and regex expressions. The
 numbering avoids one global window: lines are grouped in blocks of
 ``block_lines`` line numbers per file, good lines are counted per block (a
 small table), the running offsets of the blocks come from that table, and
-each line's id is its block offset plus its rank inside the block.
+each line's id is its block offset plus its rank inside the block. Lines
+are shuffled once, on the block key, for both the offset join and the rank.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
 from outagekit.sources.tables import EVENT_LOG_COLUMNS
 
 FIELD_SEPARATOR = ";"
@@ -62,18 +62,22 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_lines(lines: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG, block_lines: int = 1_000_000) -> ParsedLines:
+def parse_lines(lines: DataFrame, block_lines: int = 1_000_000) -> ParsedLines:
     """Split, type and number the record lines of ``lines``."""
     body = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", F.regexp_replace("line", "^﻿", "").alias("_line")
     )
-    split = body.select("file_name", "line_no", split_fields(F.col("_line")).alias("_raw"))
+    # The split array comes out of a one-element explode so that it is a plain
+    # column: the validity filter below is pushed under the projections, and
+    # without this it would inline and rerun the split regex for every field
+    # reference in the filter instead of once per line.
+    split = body.select("file_name", "line_no", F.explode(F.array(split_fields(F.col("_line")))).alias("_raw"))
     n_fields = F.size("_raw")
     values = split.select(
         "file_name",
         "line_no",
         n_fields.alias("_n"),
-        *[field_value(F.col("_raw")[i]).alias(f"_{name}") for i, name in enumerate(FIELDS)],
+        *[field_value(F.get(F.col("_raw"), i)).alias(f"_{name}") for i, name in enumerate(FIELDS)],
     )
     typed = values.select(
         "file_name",
@@ -96,9 +100,10 @@ def parse_lines(lines: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG, block
     counts = good.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_count"))
     running = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("file_name", "_block", F.coalesce(F.sum("_count").over(running), F.lit(0)).alias("_offset"))
-    n_blocks = offsets.count()
-    side = F.broadcast(offsets) if n_blocks <= config.broadcast_row_limit else offsets
-    numbered = good.join(side, ["file_name", "_block"])
+    # A plain join on the block key: the ranking window below partitions on
+    # the same key, so the lines are shuffled once for both, and the offsets
+    # table (one row per block) needs no size check of its own.
+    numbered = good.join(offsets, ["file_name", "_block"])
     rank = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no"))
     events = numbered.select(
         (F.col("_offset") + rank).cast("long").alias("id"),
