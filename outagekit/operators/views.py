@@ -61,30 +61,31 @@ def most_disconnects(by_device_and_month: DataFrame) -> DataFrame:
     return ordered(by_device_and_month, ("year", True), ("month", True), ("disconnects", True))
 
 
-def worst_in_month(by_device_and_month: DataFrame, year: int, month: int) -> DataFrame:
+def worst_in_month(by_device_and_month: DataFrame, year: int | Column, month: int | Column) -> DataFrame:
     """One month's devices, lowest uptime first."""
     df = by_device_and_month.where((F.col("year") == year) & (F.col("month") == month))
     return ordered(df, "up_percentage")
 
 
-def worst_of_type_in_month(by_device_and_month: DataFrame, type_: str, year: int, month: int) -> DataFrame:
+def worst_of_type_in_month(by_device_and_month: DataFrame, type_: str, year: int | Column, month: int | Column) -> DataFrame:
     """One month's devices of one type, lowest uptime first."""
     df = by_device_and_month.where((F.col("type") == F.lit(type_)) & (F.col("year") == year) & (F.col("month") == month))
     return ordered(df, "up_percentage")
 
 
-def offline_since(by_last_seen: DataFrame, as_of: str) -> DataFrame:
-    """Offline devices with ``offline_us`` = as_of − last disconnect time."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+def offline_since(by_last_seen: DataFrame, as_of: str | Column) -> DataFrame:
+    """Offline devices with ``offline_us`` = as_of − last disconnect time;
+    ``as_of`` is a time text or a timestamp column."""
+    as_of_ts = (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("timestamp_ntz")
     return by_last_seen.withColumn("offline_us", micros_between(F.col("at"), as_of_ts))
 
 
-def currently_offline(by_last_seen: DataFrame, as_of: str) -> DataFrame:
+def currently_offline(by_last_seen: DataFrame, as_of: str | Column) -> DataFrame:
     """Offline devices, longest offline first (earliest disconnect first)."""
     return ordered(offline_since(by_last_seen, as_of), "at")
 
 
-def currently_offline_of_type(by_last_seen: DataFrame, type_: str, as_of: str) -> DataFrame:
+def currently_offline_of_type(by_last_seen: DataFrame, type_: str, as_of: str | Column) -> DataFrame:
     """``currently_offline`` for one type."""
     return currently_offline(by_last_seen.where(F.col("type") == F.lit(type_)), as_of)
 

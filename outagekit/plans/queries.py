@@ -8,7 +8,8 @@ can be passed by keyword.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
 from outagekit.operators import episodes as EP
@@ -26,9 +27,6 @@ from outagekit.sources.export_lines import parse_lines
 
 DEFAULT_OBJECT = "X-0000-T2-M2-2"
 DEFAULT_TYPE = "RSMP traffic light"
-DEFAULT_YEAR = 2024
-DEFAULT_MONTH = 1
-DEFAULT_AS_OF = "2024-04-01 00:00:00"
 
 
 def analysis(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG) -> Availability:
@@ -113,28 +111,52 @@ def most_disconnects(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.most_disconnects(by_device_and_month(spark, data_dir))
 
 
-def worst_in_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
-    return V.worst_in_month(by_device_and_month(spark, data_dir), year, month)
+def _month_or_last(a: Availability, year: int | None, month: int | None) -> tuple[int | Column, int | Column]:
+    """The given month, or else the log's last calendar month (the one before
+    the observation range ends), as scalar subqueries over the range."""
+    last = a.range.select(F.add_months(F.col("ending"), -1).alias("m"))
+    return (
+        last.select(F.year("m")).scalar() if year is None else year,
+        last.select(F.month("m")).scalar() if month is None else month,
+    )
+
+
+def _as_of_or_end(a: Availability, as_of: str | None) -> str | Column:
+    """The given time, or else the end of the observation range."""
+    return a.range.select("ending").scalar() if as_of is None else as_of
+
+
+def worst_in_month(spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """One month's devices, lowest uptime first; the log's last month by default."""
+    a = analysis(spark, data_dir)
+    return V.worst_in_month(a.by_device_and_month, *_month_or_last(a, year, month))
 
 
 def worst_of_type_in_month(
     spark: SparkSession,
     data_dir: str,
     type_: str = DEFAULT_TYPE,
-    year: int = DEFAULT_YEAR,
-    month: int = DEFAULT_MONTH,
+    year: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
-    return V.worst_of_type_in_month(by_device_and_month(spark, data_dir), type_, year, month)
+    """One month's devices of one type, lowest uptime first; the log's last month by default."""
+    a = analysis(spark, data_dir)
+    return V.worst_of_type_in_month(a.by_device_and_month, type_, *_month_or_last(a, year, month))
 
 
-def currently_offline(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return V.currently_offline(by_last_seen(spark, data_dir), as_of)
+def currently_offline(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Offline devices with the time since their last disconnect, measured to
+    ``as_of`` (by default the end of the observation range)."""
+    a = analysis(spark, data_dir)
+    return V.currently_offline(a.by_last_seen, _as_of_or_end(a, as_of))
 
 
 def currently_offline_of_type(
-    spark: SparkSession, data_dir: str, type_: str = DEFAULT_TYPE, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, type_: str = DEFAULT_TYPE, as_of: str | None = None
 ) -> DataFrame:
-    return V.currently_offline_of_type(by_last_seen(spark, data_dir), type_, as_of)
+    """``currently_offline`` for one type."""
+    a = analysis(spark, data_dir)
+    return V.currently_offline_of_type(a.by_last_seen, type_, _as_of_or_end(a, as_of))
 
 
 def device_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import duckdb
 TABLES = ("device_log", "device_log_short", "event_vocabulary", "device_types", "log_lines")
 
 
-def _norm(v):
+def normalise_value(v):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -31,7 +31,7 @@ def _norm(v):
 
 
 def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+    return Counter(tuple(normalise_value(v) for v in r) for r in rows)
 
 
 def duckdb_rows(data_dir: str, sql: str, views: dict | None = None):

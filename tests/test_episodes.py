@@ -71,3 +71,25 @@ def test_intersection_wide_outages_match_brute_force(closed):
     got = [tuple(r) for r in intersection_wide_outages(df, config).collect()]
     assert sorted(got) == sorted(expected)
     assert got, "the sample should hold at least one overlap"
+
+
+def test_flapping_devices_on_hand_built_log(spark):
+    from outagekit.operators.fleet import flapping_devices
+    from tests.fixtures import make_device_types, make_log, make_vocabulary
+
+    records = []
+    # Five short outages starting inside 10:00-11:00, one more at 11:00 sharp.
+    for minute in (0, 10, 20, 30, 59):
+        records.append((f"2028-01-05 10:{minute:02d}:00", "Radar", "FLAP-1", "Disconnected", None))
+        records.append((f"2028-01-05 10:{minute:02d}:30", "Radar", "FLAP-1", "Connected", None))
+    records.append(("2028-01-05 11:00:00", "Radar", "FLAP-1", "Disconnected", None))
+    records.append(("2028-01-05 11:00:10", "Radar", "FLAP-1", "Connected", None))
+    # Only four outages in one hour: not flapping.
+    for minute in (0, 5, 10, 15):
+        records.append((f"2028-01-05 10:{minute:02d}:00", "Radar", "CALM-1", "Disconnected", None))
+        records.append((f"2028-01-05 10:{minute:02d}:01", "Radar", "CALM-1", "Connected", None))
+    a = Availability(make_log(spark, records), make_vocabulary(spark), make_device_types(spark))
+    rows = [tuple(r) for r in flapping_devices(a.closed_outages).collect()]
+    import datetime as dt
+
+    assert rows == [("FLAP-1", dt.datetime(2028, 1, 5, 10, 0), 5, 5 * 30 * S)]
