@@ -383,6 +383,19 @@ SELECT ag, min(t) AS starting, max(next_t) AS ending, CAST(max(down) AS BIGINT)
 FROM islands WHERE down >= 2 GROUP BY ag, island
 """
 
+EXPORT_BY_LAST_SEEN_SQL = OUTAGE_STEPS_SQL + f""", last_seen AS ({BY_LAST_SEEN_SELECT})
+SELECT type, object, event, description, "at" FROM last_seen
+""" + _order_by(["type", "object", "event", "description", "at"], "type", "at")
+
+# The whole batch run returns its per-device report.
+AVAILABILITY_BATCH_SQL = BY_DEVICE_SQL
+
+INGEST_SHORT_LOG_SQL = """
+SELECT line_no AS id, "at", CAST(NULL AS TIMESTAMP) AS at_external, type, object,
+       CAST(NULL AS VARCHAR) AS category, event, CAST(NULL AS VARCHAR) AS user_name, description
+FROM device_log_short
+"""
+
 VIEW_SQL = {
     "worst_devices": WORST_DEVICES_SQL,
     "worst_types": WORST_TYPES_SQL,
@@ -396,6 +409,7 @@ VIEW_SQL = {
     "device_summary": DEVICE_SUMMARY_SQL,
     "currently_offline": CURRENTLY_OFFLINE_SQL,
     "currently_offline_of_type": CURRENTLY_OFFLINE_OF_TYPE_SQL,
+    "export_by_last_seen": EXPORT_BY_LAST_SEEN_SQL,
 }
 
 ANALYSIS_SQL = {
@@ -411,6 +425,8 @@ ANALYSIS_SQL = {
     "repeated_records": REPEATED_RECORDS_SQL,
     "reception_delay": RECEPTION_DELAY_SQL,
     "intersection_wide_outages": INTERSECTION_WIDE_OUTAGES_SQL,
+    "availability_batch": AVAILABILITY_BATCH_SQL,
+    "ingest_short_log": INGEST_SHORT_LOG_SQL,
 }
 
 
