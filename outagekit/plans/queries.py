@@ -327,6 +327,12 @@ def event_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's chance of an outage on the day after its last day."""
+    """Each device's chance of an outage on the day after its last day.
+
+    The device-day table is written once and read back: model fitting,
+    evaluation and scoring each pass over it, and would otherwise rebuild
+    it from the event log every time."""
     a = analysis(spark, data_dir)
-    return MD.failure_risk(MD.device_days(a.raw_events, a.closed_outages, a.range, a.classified))
+    days = MD.device_days(a.raw_events, a.closed_outages, a.range, a.classified)
+    days = write_table(days, join_path(_output_dir(spark, None), "tables", "device_days"))
+    return MD.failure_risk(days)
