@@ -102,6 +102,11 @@ def joined_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def _by_id(table: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins a wide table with a stored table of ids, which is sent to all executors if its size allows."""
+    return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "id", how)
+
+
 def _links_in_cells(rows: DataFrame, percent: int) -> DataFrame:
     """Joins the rows (cell, id, shingles) of each cell; returns a spanning star of each connected group."""
 
@@ -128,7 +133,7 @@ def _links_in_cells(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links of the texts of large regions (pivot, id, n, shingles) to their pivots, and the cells that remain."""
+    """Links of the texts of large regions (pivot, id, n) to their pivots, and the cells (cell, id) that remain."""
 
     @F.pandas_udf("double")
     def distance(own, other):
@@ -142,8 +147,10 @@ def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
 
         return pd.Series([one(a, b) for a, b in zip(own, other)], dtype="float64")
 
-    centres = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("centre")).dropDuplicates(["pivot"])
-    measured = stored(rows.join(centres, "pivot").withColumn("distance", distance("shingles", "centre")).drop("centre"), "distances")
+    pivots = stored(rows.select(F.col("pivot").alias("id")).distinct(), "pivots")
+    centres = _by_id(sets.dropDuplicates(["id"]), pivots).select(F.col("id").alias("pivot"), F.col("shingles").alias("centre"))
+    near = _by_id(sets.select("id", "shingles"), rows).join(centres, "pivot")
+    measured = stored(near.select("pivot", "id", "n", distance("shingles", "centre").alias("distance")), "distances")
     links = measured.where("distance < 0 AND id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
     # Ring 0 is linked to the pivot as a whole; two texts whose rings are not neighbours are too far apart.
     ring = F.when(F.col("distance") < 0, 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("distance") / (1 - percent / 100) - 1e-9))).cast("int")
@@ -159,7 +166,7 @@ def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
             CASE WHEN blocks[ring - 1] > 0 THEN transform(sequence(0, blocks[ring - 1] - 1), x -> struct(pivot, ring - 1 AS r, x AS x, ring AS s, block AS y)) ELSE array() END)
     """)
     placed = placed.withColumn("at", F.explode(cells))
-    return links, placed.select(F.xxhash64("at").alias("cell"), "id", "shingles")
+    return links, placed.select(F.xxhash64("at").alias("cell"), "id")
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
@@ -205,11 +212,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
                 ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["key", "id"])
 
-    def among(ids: DataFrame, how: str) -> DataFrame:
-        """Rows of `docs` by a table of ids, which is sent to all executors if its size allows."""
-        return rows.where("id IS NOT NULL").join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "id", how)
-
-    pairs = stored(_shared_keys(among(spared, "left_anti").mapInArrow(search, "key long, id long")), "regions")
+    pairs = stored(_shared_keys(_by_id(rows.where("id IS NOT NULL"), spared, "left_anti").mapInArrow(search, "key long, id long")), "regions")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,13 +220,15 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(f) // 8 for f in found], pa.int64()), pa.array(found, pa.binary())], ["id", "n", "shingles"])
 
     members = pairs.unionAll(pairs.select("pivot", F.col("pivot").alias("id")).distinct())
-    sets = stored(among(stored(members.select("id").distinct(), "searched"), "left_semi").mapInArrow(pack, "id long, n long, shingles binary"), "searched-sets")
-    sizes = members.join(sets.select("id", "n"), "id").groupBy("pivot").agg(F.sum("n").alias("region"))
-    regions = members.join(sizes, "pivot").join(sets, "id")
-    to_pivots, cells = _split_regions(regions.where(F.col("region") > BLOCK_SHINGLES).drop("region"), sets, percent)
-    small = regions.where(F.col("region") <= BLOCK_SHINGLES).select(F.xxhash64("pivot").alias("cell"), "id", "shingles")
-
-    links = to_pivots.unionAll(_links_in_cells(small.unionAll(cells), percent))
+    searched = stored(members.select("id").distinct(), "searched")
+    sets = stored(_by_id(rows, searched, "left_semi").mapInArrow(pack, "id long, n long, shingles binary"), "searched-sets")
+    members = members.join(sets.select("id", "n"), "id")
+    regions = stored(members.join(members.groupBy("pivot").agg(F.sum("n").alias("region")), "pivot"), "region-members")
+    to_pivots, cells = _split_regions(stored(regions.where(F.col("region") > BLOCK_SHINGLES).drop("region"), "large-regions"), sets, percent)
+    small = regions.where(F.col("region") <= BLOCK_SHINGLES).select(F.xxhash64("pivot").alias("cell"), "id")
+    cells = stored(small.unionAll(cells), "cells")
+
+    links = to_pivots.unionAll(_links_in_cells(_by_id(sets.select("id", "shingles"), cells), percent))
     same = known.join(copies, ["n", "x", "y"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.unionAll(same))
     found = points.select("id", F.col("n").alias("n_shingles")).join(groups, "id", "left")
