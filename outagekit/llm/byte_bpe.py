@@ -26,7 +26,7 @@ from outagekit.llm.storage import id_and_bytes
 #: Contractions, then runs of letters, digits or other signs with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers at most.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 class PerfectHash:
@@ -148,8 +148,10 @@ def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(rank_file, pattern)
         for batch in batches:
-            ids = [bpe.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in batch.column("body")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids = [bpe.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in part.column("body")]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return id_and_bytes(docs, id_column, text_column).mapInArrow(encode, "id long, ids binary").withColumnRenamed("id", id_column)
 

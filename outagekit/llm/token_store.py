@@ -25,9 +25,9 @@ from outagekit.llm.storage import id_and_bytes
 from outagekit.llm.token_counts import load_tokenizer
 
 BLOCK_BITS = 512
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 18
 #: Words whose ids a worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 _SHARD = "part int, seq int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, levels array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -133,7 +133,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 codes = from_levels(row["levels"]).astype("<u4").tobytes()
                 ends = np.cumsum(row["doc_tokens"])
                 starts = ends - row["doc_tokens"]
