@@ -26,7 +26,7 @@ from outagekit.llm.storage import id_and_bytes
 #: Contractions, then runs of letters, digits or other signs with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers at most.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 
 class PerfectHash:
@@ -120,10 +120,11 @@ class ByteBpe:
     def encode(self, text: str) -> bytes:
         """Packed ids of a text."""
         pieces, known = self.split(text), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for piece in set(pieces).difference(known):
-            known[piece] = self.piece_ids(piece)
+        new = {piece: self.piece_ids(piece) for piece in set(pieces).difference(known)}
+        if len(known) < REMEMBERED:  # frequent pieces come early
+            known.update(new)
+        elif new:
+            return b"".join([known[p] if p in known else new[p] for p in pieces])
         return b"".join(map(known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:

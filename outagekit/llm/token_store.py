@@ -14,6 +14,7 @@ A null text counts as an empty one: it has the end id alone. Documents with equa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from outagekit.llm.token_counts import load_tokenizer
 BLOCK_BITS = 512
 SHARD_TOKENS = 1 << 18
 #: Words whose ids a worker remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 _SHARD = "part int, seq int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, levels array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -82,13 +83,21 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         words = [t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        here = set().union(*words)
+        new = list(here.difference(self.known))
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        codes = dict(zip(new, (np.array(f.ids, "<u4").tobytes() for f in found)))
+        if len(self.known) < REMEMBERED:  # frequent words come early
+            self.known.update(codes)
+        codes.update((w, self.known[w]) for w in here.difference(new))
+        return [b"".join(map(codes.__getitem__, w)) for w in words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """Kept by the worker, with the words it knows, for its later tasks."""
+    return WordEncoder(definition)
 
 
 def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -98,7 +107,7 @@ def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int,
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seq = WordEncoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, seq = word_encoder(definition), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         ids: list[int | None] = []
         codes: list[bytes] = []
