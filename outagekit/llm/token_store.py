@@ -73,25 +73,61 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
     return value
 
 
+class _Known(dict):
+    """Codes of words that stay, and beside them those of the texts at hand."""
+
+    passing: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        return self.passing[word]
+
+
 class WordEncoder:
     """Encodes with a tokenizer that drops white space and never joins words across it, so that each distinct
     word needs encoding only once."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
-        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        self.ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {mark: self._alone([mark])[0] for mark in (".", ",", "")}
+        self.known = _Known()
+
+    def _alone(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, words: list[str]) -> dict[str, bytes]:
+        """Codes of words of letters only. Many are encoded as one text and told apart by the word ends."""
+        codes: dict[str, bytes] = {}
+        runs = [words[at : at + 100] for at in range(0, len(words), 100)]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast([" ".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            packed = ids.tobytes()
+            whole = len(ends) == len(run)  # else a word has several ends
+            codes.update(zip(run, (packed[a:b] for a, b in zip([0, *ends], ends)) if whole else self._alone(run)))
+        return codes
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text."""
         words = [t.split() for t in texts]
-        here = set().union(*words)
-        new = list(here.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        codes = dict(zip(new, (np.array(f.ids, "<u4").tobytes() for f in found)))
+        parts, others = {}, []
+        for word in set().union(*words).difference(self.known):
+            text = word.decode("utf-8", "replace")
+            mark = text[-1] if text[-1] in ".," else ""  # a sign after a letter is a word of its own
+            stem = text[:-1] if mark else text
+            if stem.lower().isalpha():
+                parts[word] = (stem, mark)
+            else:
+                others.append(word)
+        stems = self._letters(list({stem for stem, _ in parts.values()}))
+        codes = {word: stems[stem] + self.marks[mark] for word, (stem, mark) in parts.items()}
+        codes.update(zip(others, self._alone([w.decode("utf-8", "replace") for w in others])))
         if len(self.known) < REMEMBERED:  # frequent words come early
             self.known.update(codes)
-        codes.update((w, self.known[w]) for w in here.difference(new))
-        return [b"".join(map(codes.__getitem__, w)) for w in words]
+        self.known.passing = codes
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
@@ -120,9 +156,9 @@ def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int,
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                texts = [t or b"" for t in batch.column("body").slice(at, 256).to_pylist()]
-                for doc, code in zip(batch.column("id").slice(at, 256).to_pylist(), encoder.encode(texts)):
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                for doc, code in zip(part.column("id").to_pylist(), encoder.encode([t or b"" for t in part.column("body").to_pylist()])):
                     ids.append(doc)
                     codes.append(code + end)
                     size += len(code) // 4 + 1
