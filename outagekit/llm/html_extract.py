@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from outagekit.llm.dom import Page, node_features, read_page
 from outagekit.llm.page_layouts import MARK, annotated_pages
+from outagekit.llm.storage import send_package
 
 DEPTH = 5
 BINS = 32
@@ -111,6 +112,7 @@ def article_texts(pages: list[Page], trees: Trees) -> list[str]:
 def extract_articles(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:
     """`id_column`, the columns `keep`, and the article's `text` for every page."""
     trees = article_model()
+    send_package(pages.sparkSession)
     rows = pages.select(F.col(id_column).alias("id"), *[F.col(c).alias(f"kept_{k}") for k, c in enumerate(keep)], F.col(html_column).cast("binary").alias("body"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

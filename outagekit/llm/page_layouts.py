@@ -1,7 +1,7 @@
 """Annotated page layouts from which the article extractor learns.
 
 The pages are made up: common arrangements of menus, headers, footers, sidebars, notices, adverts, forms and reader
-comments around an article, with random words, in semantic elements, in `div`s with telling class names or in
+comments around an article (a few pages have none), with random words, in semantic elements, in `div`s with telling class names or in
 plain `div`s. Every block of article text begins with MARK.
 """
 
@@ -54,7 +54,7 @@ class _Writer:
         inner = f"<h3>{' '.join(self.words(1, 3))}</h3>" * self.rng.randint(0, 1) + "".join(each)
         return f'<{self.rng.choice(["div", "section"])} {self.rng.choice(["id", "class"])}="{self.rng.choice(["comments", "discussion", "replies", "comment-list"])}">{inner}</div></section>'
 
-    def article(self) -> str:
+    def article(self, boxed: bool = True) -> str:
         rng, parts = self.rng, []
         if rng.random() < 0.8:
             parts.append(f"<h1>{MARK}{' '.join(self.words(2, 12))}</h1>")
@@ -80,12 +80,16 @@ class _Writer:
             else:
                 parts.append(self.box(self.links(2, 5), "aside", "related", "share", "more", "social"))
         inner = "".join(parts)
+        if not boxed:
+            return inner if rng.random() < 0.7 else MARK + self.prose()
         if rng.random() < 0.3:
             inner = f'<div class="{rng.choice(["content", "entry", "post-body", "text", "inner", "c1"])}">{inner}</div>'
         return self.box(inner, rng.choice(["article", "article", "main"]), "article", "content", "post", "entry-content", "story", "main")
 
     def page(self) -> str:
         rng = self.rng
+        if rng.random() < 0.08:  # nothing but text
+            return self.article(boxed=False)
 
         def some(chance: float, make) -> list[str]:
             return [make()] if rng.random() < chance else []
@@ -107,7 +111,7 @@ class _Writer:
         ]
         rng.shuffle(below)
         foot = some(0.85, lambda: self.box(rng.choice([f"&copy; {self.prose(1, 2)}", self.links(), f"<p>{self.prose(1, 3)}</p>", f"{self.links()}<p>{self.sentence()}</p>"]), "footer", "footer", "site-footer", "copyright", "legal"))
-        middle = "".join([self.article(), *below])
+        middle = "".join([*some(0.95, self.article), *below])
         if rng.random() < 0.4:
             middle = f'<div class="{rng.choice(["container", "wrapper", "page", "row", "layout"])}">{middle}</div>'
         return "<html><head><title>t</title></head><body>" + "".join([*above, middle, *foot]) + "</body></html>"

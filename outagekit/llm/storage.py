@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -10,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Makes this package importable in the session's Python workers, installed there or not."""
+    context = spark.sparkContext
+    if context.applicationId not in _sent_to:
+        _sent_to.add(context.applicationId)
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        archive = os.path.join(tempfile.mkdtemp(prefix="outagekit-"), "outagekit")
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors see: `spark.checkpoint.dir`. A session without that
     setting (a local one) gets a new temporary folder."""
@@ -31,6 +46,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def id_and_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The two columns that text jobs read, as `id` long and `body` binary (UTF-8); other columns of `docs`
     are pruned, so their names never clash."""
+    send_package(docs.sparkSession)
     return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("body"))
 
 

@@ -157,8 +157,8 @@ def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int,
 
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                for doc, code in zip(part.column("id").to_pylist(), encoder.encode([t or b"" for t in part.column("body").to_pylist()])):
+                rows = batch.slice(at, 1000)
+                for doc, code in zip(rows.column("id").to_pylist(), encoder.encode([t or b"" for t in rows.column("body").to_pylist()])):
                     ids.append(doc)
                     codes.append(code + end)
                     size += len(code) // 4 + 1
