@@ -38,7 +38,7 @@ def test_quality_keeps_clean_texts_and_rejects_junk(spark, docs_of, no_docs):
     texts = [*clean, *junk, None, "", "too short", "same words again " * 40, prose(rng, [f"{k:03x}" for k in range(4096)], 100_000)]
     labels = spark.createDataFrame([(k, int(k < 200)) for k in range(0, 240, 2)] + [(None, 1), (3, None), (2, 1)], "doc_id long, quality int")
     rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs_of(texts), labels).collect()}
-    assert sorted(k for k in rows if rows[k].kept) == [k for k in rows if k < 200 or k == 244]
+    assert sorted(k for k in rows if rows[k].kept) == [*range(200), 244]
     assert [rows[k].base_failed for k in (239, 240, 241, 242, 243, 244)] == [False, True, True, True, True, False]
     unlabelled = quality_rules.apply_quality_rules(docs_of(texts), labels.limit(0))
     assert unlabelled.where("kept <> NOT base_failed").count() == 0
