@@ -16,6 +16,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outagekit.llm.storage import stored
+
 #: Notices by which the licences are commonly stated.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -41,7 +43,7 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 #: Words too common in any text to tell a notice.
-COMMON_WORDS = frozenset("a and any are by for in into is of or terms the this to v with work form person free public under 0 1 2 3 4".split())
+COMMON_WORDS = frozenset("a and any are by for in into is of or the this to under use with without".split())
 LEAST_COSINE = 0.75
 LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice|copyright)([-_.].*)?$"
 
@@ -104,7 +106,8 @@ def find_licences(files: DataFrame, id_column: str = "doc_id", path_column: str
     """
     files = files.select(F.col(id_column).alias("id"), F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     telling = f"(?i)(?<![a-z0-9])(?:{'|'.join(_anchors(notices, least))})(?![a-z0-9])"
-    lines = files.where(F.col("text").rlike(telling)).select("id", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(telling))
+    telling_files = files.where(F.col("text").rlike(telling))
+    lines = stored(telling_files.select("id", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(telling)), "licence-lines")
     matched = lines.join(match_notices(lines.select("line").distinct(), notices, least), "line")
     own = matched.groupBy("id").agg(F.max(F.struct("cosine", "licence")).alias("own"))
     known = files.select("id", "path", _directory(F.col("path")).alias("directory")).join(own, "id", "left")

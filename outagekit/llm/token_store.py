@@ -28,8 +28,9 @@ from outagekit.llm.token_counts import load_tokenizer
 BLOCK_BITS = 512
 SHARD_TOKENS = 1 << 18
 #: Words whose ids a worker remembers at most.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
+_SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 _SHARD = "part int, seq int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, levels array<struct<chunks: binary, more: binary, ranks: binary>>"
 
@@ -83,8 +84,8 @@ class _Known(dict):
 
 
 class WordEncoder:
-    """Encodes with a tokenizer that drops white space and never joins words across it, so that each distinct
-    word needs encoding only once."""
+    """Encodes with a tokenizer that lower-cases, drops white space and never joins words across it, so that each
+    distinct word needs encoding only once."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
@@ -111,7 +112,8 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text."""
-        words = [t.split() for t in texts]
+        # Capitals do not count, but for the tokenizer's special strings.
+        words = [(t if b"<|" in t else t.translate(_SMALL)).split() for t in texts]
         parts, others = {}, []
         for word in set().union(*words).difference(self.known):
             text = word.decode("utf-8", "replace")
@@ -139,7 +141,7 @@ def word_encoder(definition: str) -> WordEncoder:
 def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encodes every text, appends `end_id` to each document and writes the store to the new folder `path`.
 
-    `definition` is the content of the JSON file of a tokenizer that drops white space (one with word ends).
+    `definition` is the content of the JSON file of a tokenizer that lower-cases and drops white space (one with word ends).
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

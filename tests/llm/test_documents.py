@@ -41,7 +41,7 @@ def test_quality_keeps_clean_texts_and_rejects_junk(spark, docs_of, no_docs):
     assert sorted(k for k in rows if rows[k].kept) == [*range(200), 244]
     assert [rows[k].base_failed for k in (239, 240, 241, 242, 243, 244)] == [False, True, True, True, True, False]
     unlabelled = quality_rules.apply_quality_rules(docs_of(texts), labels.limit(0))
-    assert unlabelled.where("kept <> NOT base_failed").count() == 0
+    assert unlabelled.where("kept = base_failed").count() == 0
     assert quality_rules.apply_quality_rules(no_docs, labels).count() == 0
 
 
