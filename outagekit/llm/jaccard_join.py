@@ -184,6 +184,11 @@ def _shared_keys(keys: DataFrame) -> DataFrame:
     return hot.unionAll(cold.select("pivot", "id")).where("id <> pivot").distinct()
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Parts of batches, so that a worker holds the shingles of few texts at once."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups texts that chains of links connect; two texts link when their shingle sets of `words` words share
     at least `percent` per cent of all their shingles.
@@ -193,9 +198,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     rows = id_and_bytes(docs, id_column, text_column)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.array([(len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)) for s in shingle_sets(batch.column("body").to_pylist(), words)], np.uint64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, found.view(np.int64).T)], ["id", "n", "x", "y"])
+        for part in _slices(batches):
+            found = np.array([(len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)) for s in shingle_sets(part.column("body").to_pylist(), words)], np.uint64)
+            yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, found.view(np.int64).T)], ["id", "n", "x", "y"])
 
     points = stored(rows.mapInArrow(measure, "id long, n long, x long, y long"), "shingle-sets")
     known = points.where("id IS NOT NULL AND n > 0")
@@ -205,19 +210,17 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     spared = stored(known.join(F.broadcast(many), ["n", "x", "y"]).where("id <> first").select("id"), "spared-copies")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                found = [part_keys(s, percent) for s in shingle_sets(part.column("body").to_pylist(), words)]
-                ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["key", "id"])
+        for part in _slices(batches):
+            found = [part_keys(s, percent) for s in shingle_sets(part.column("body").to_pylist(), words)]
+            ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["key", "id"])
 
     pairs = stored(_shared_keys(_by_id(rows.where("id IS NOT NULL"), spared, "left_anti").mapInArrow(search, "key long, id long")), "regions")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column("body").to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(f) // 8 for f in found], pa.int64()), pa.array(found, pa.binary())], ["id", "n", "shingles"])
+        for part in _slices(batches):
+            found = [s.tobytes() for s in shingle_sets(part.column("body").to_pylist(), words)]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(f) // 8 for f in found], pa.int64()), pa.array(found, pa.binary())], ["id", "n", "shingles"])
 
     members = pairs.unionAll(pairs.select("pivot", F.col("pivot").alias("id")).distinct())
     searched = stored(members.select("id").distinct(), "searched")

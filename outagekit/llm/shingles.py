@@ -13,7 +13,7 @@ import numpy as np
 
 from outagekit.llm.storage import portions
 
-PORTION = 1 << 20
+PORTION = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if b in b" \t\n\v\f\r" else b for b in range(256))
 _OF_BYTE = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
