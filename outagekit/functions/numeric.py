@@ -30,6 +30,12 @@ def round_half_up_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
+def capacity_us(seconds: Column, devices: Column) -> Column:
+    """Microseconds that so many devices could be up; wide, as a large fleet
+    exceeds a long."""
+    return seconds.cast(_WIDE) * F.lit(1_000_000).cast("decimal(7,0)") * devices.cast("decimal(19,0)")
+
+
 def uptime_percentage(downtime_us: Column, capacity_us: Column) -> Column:
     """``round(100 - 100 * downtime / capacity, 2)`` rounded half up, as
     ``decimal(9,2)``; NULL when the capacity is 0 or NULL."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagekit.config import MICROS_PER_SECOND, AnalysisConfig
-from outagekit.functions.numeric import uptime_percentage
+from outagekit.functions.numeric import capacity_us, uptime_percentage
 from outagekit.functions.time import epoch_micros, hour_start
 from outagekit.operators.reports import counted
 
@@ -28,7 +28,7 @@ def fleet_uptime_all_devices(events: DataFrame, closed: DataFrame, obs_range: Da
     down = counted(closed, config).where(F.col("type").isNotNull()).groupBy("type").agg(F.sum("duration_us").alias("_down"))
     joined = _with_range_seconds(devices.join(down, "type", "left"), obs_range)
     downtime = F.coalesce(F.col("_down"), F.lit(0).cast("long"))
-    cap = F.col("_range_seconds") * MICROS_PER_SECOND * F.col("devices")
+    cap = capacity_us(F.col("_range_seconds"), F.col("devices"))
     return joined.select("type", "devices", downtime.alias("downtime_us"), uptime_percentage(downtime, cap).alias("up_percentage"))
 
 
@@ -82,7 +82,7 @@ def uptime_by_intersection(closed: DataFrame, obs_range: DataFrame, config: Anal
     per_device = c.groupBy("ag", "object").agg(F.sum("duration_us").alias("_down"))
     g = per_device.groupBy("ag").agg(F.count("object").alias("devices"), F.sum("_down").alias("downtime_us"))
     joined = _with_range_seconds(g, obs_range)
-    cap = F.col("_range_seconds") * MICROS_PER_SECOND * F.col("devices")
+    cap = capacity_us(F.col("_range_seconds"), F.col("devices"))
     return joined.select("ag", "devices", "downtime_us", uptime_percentage(F.col("downtime_us"), cap).alias("up_percentage"))
 
 

@@ -57,7 +57,8 @@ def device_timeline(events: DataFrame, config: AnalysisConfig) -> DataFrame:
     Only the columns the pairing needs travel through the shuffle; name parts
     and calendar fields are derived afterwards from the far fewer outage rows.
     """
-    return with_neighbours(events, "object", "at", "id", ["id", "at", "event", "state"], config)
+    narrow = events.select("id", "at", "type", "object", "event", "state")
+    return with_neighbours(narrow, "object", "at", "id", ["id", "at", "event", "state"], config)
 
 
 def _is_closed():
@@ -114,11 +115,11 @@ def outages(timeline: DataFrame, device_types: DataFrame | None, config: Analysi
 
 
 def edge_rows(timeline: DataFrame) -> DataFrame:
-    """The timeline rows that outages and the offline list are built from:
-    ends of closed outages, leading and trailing open outages, and each
-    device's latest event. Far fewer than all events, so a batch can write
-    them once and build every later table from them."""
-    return timeline.where(_is_closed() | _is_leading() | _is_trailing() | F.col("next_id").isNull())
+    """The timeline rows that outages are built from:
+    ends of closed outages and leading and trailing open ones. Far fewer than
+    all events, so a batch can write them once and build every later table
+    from them."""
+    return timeline.where(_is_closed() | _is_leading() | _is_trailing())
 
 
 def closed_outages(outage_rows: DataFrame) -> DataFrame:
@@ -164,15 +165,18 @@ def downtime_periods(pieces: DataFrame) -> DataFrame:
     return pieces.select(*PERIOD_COLUMNS)
 
 
-def last_events(timeline: DataFrame) -> DataFrame:
+def last_events(events: DataFrame) -> DataFrame:
     """Each device's latest event: greatest time (no time counts as latest),
-    ties to the highest id."""
-    return timeline.where(F.col("next_id").isNull())
+    ties to the highest id. Candidates combine before the shuffle, so neither
+    a busy device nor long descriptions travel as a whole."""
+    columns = ["type", "object", "event", "description", "at", "state"]
+    latest = F.max_by(F.struct(*columns), F.struct(F.col("at").isNull(), F.col("at"), F.col("id")))
+    return events.groupBy("object").agg(latest.alias("_last")).select("_last.*")
 
 
-def by_last_seen(timeline: DataFrame) -> DataFrame:
+def by_last_seen(events: DataFrame) -> DataFrame:
     """Devices whose latest event is a disconnect, i.e. offline now."""
-    return last_events(timeline).where(F.col("state") == DOWN).select("type", "object", "event", "description", "at")
+    return last_events(events).where(F.col("state") == DOWN).select("type", "object", "event", "description", "at")
 
 
 __all__ = [

@@ -19,7 +19,7 @@ from outagekit.config import (
     SECONDS_PER_TEXT_MONTH,
     AnalysisConfig,
 )
-from outagekit.functions.numeric import int_div, uptime_percentage
+from outagekit.functions.numeric import capacity_us, int_div, uptime_percentage
 from outagekit.functions.time import month_seconds, month_start, next_month_start, seconds_between
 
 RANGE_COLUMNS = ["first_year", "first_month", "last_year", "last_month", "starting", "ending", "seconds"]
@@ -92,11 +92,12 @@ def _with_capacity(df: DataFrame, obs_range: DataFrame) -> DataFrame:
     return df.withColumn("_range_seconds", obs_range.select("seconds").scalar())
 
 
-def by_device(totals: DataFrame, obs_range: DataFrame, config: AnalysisConfig) -> DataFrame:
+def by_device(totals: DataFrame, obs_range: DataFrame, config: AnalysisConfig, text_years: bool = False) -> DataFrame:
     """Per device: outage count, uptime over the whole range, and the sum,
-    mean and maximum outage length."""
+    mean and maximum outage length. Downtime is the plain sum; with
+    ``text_years`` it gains 453,600 s per 12 whole 30-day months."""
     df = _with_capacity(totals, obs_range)
-    down = F.col("sum_us") + _text_year_bonus_us(F.col("_blocks"), config)
+    down = F.col("sum_us") + _text_year_bonus_us(F.col("_blocks"), config) if text_years else F.col("sum_us")
     cap = F.col("_range_seconds") * MICROS_PER_SECOND
     return df.select(
         "type", "object", "ag", "type_code", "manufacturer", "nr",
@@ -121,7 +122,7 @@ def _group_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
 
 def _fleet_uptime(df: DataFrame, config: AnalysisConfig) -> F.Column:
     down = F.col("sum_us") + _text_year_bonus_us(F.col("_blocks"), config)
-    cap = F.col("_range_seconds") * MICROS_PER_SECOND * F.col("devices")
+    cap = capacity_us(F.col("_range_seconds"), F.col("devices"))
     return uptime_percentage(down, cap)
 
 
@@ -187,7 +188,7 @@ def by_month(month_totals: DataFrame) -> DataFrame:
         F.sum("_n").alias("_n"),
         F.max("max_us").alias("max_us"),
     )
-    cap = month_seconds(F.col("year"), F.col("month")) * MICROS_PER_SECOND * F.col("devices")
+    cap = capacity_us(month_seconds(F.col("year"), F.col("month")), F.col("devices"))
     return g.select(
         "type", "manufacturer", "year", "month", "devices",
         uptime_percentage(F.col("sum_us"), cap).alias("up_percentage"),

@@ -102,6 +102,11 @@ class Availability:
     def by_device(self) -> DataFrame:
         return R.by_device(self.device_totals, self.range, self.config)
 
+    @cached_property
+    def by_device_text_years(self) -> DataFrame:
+        """The device report with downtime as spreadsheets of justified intervals add it up."""
+        return R.by_device(self.device_totals, self.range, self.config, text_years=True)
+
     @cached_property
     def by_type(self) -> DataFrame:
         return R.by_type(self.device_totals, self.range, self.config)
@@ -124,7 +129,7 @@ class Availability:
 
     @cached_property
     def by_last_seen(self) -> DataFrame:
-        return O.by_last_seen(self.timeline)
+        return O.by_last_seen(self.classified)
 
     @cached_property
     def outage_stddev(self) -> DataFrame:

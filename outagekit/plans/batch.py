@@ -63,7 +63,8 @@ def run_batch(
     tables["downtime_periods"] = write_table(a.downtime_periods, table_dir(output_dir, "downtime_periods"))
 
     for name in REPORTS:
-        tables[name] = write_table(getattr(a, name), table_dir(output_dir, name))
+        report = a.by_device_text_years if name == "by_device" else getattr(a, name)
+        tables[name] = write_table(report, table_dir(output_dir, name))
     for name, df in tables.items():
         df.createOrReplaceTempView(view_prefix + name)
 

@@ -112,15 +112,19 @@ DOWNTIME_PERIODS_SQL = OUTAGE_STEPS_SQL + """
 SELECT object, type, manufacturer, year, month, starting, ending, duration_us FROM pieces
 """
 
-BY_DEVICE_SELECT = f"""
+def _by_device(downtime: str) -> str:
+    return f"""
 SELECT type, object, ag, type_code, manufacturer, nr,
        count(duration_us) AS disconnects,
-       {_uptime(f"sum(duration_us) + {_BONUS}", _RANGE_US)} AS up_percentage,
+       {_uptime(downtime, _RANGE_US)} AS up_percentage,
        CAST(sum(duration_us) AS BIGINT) AS sum_us, avg(duration_us) AS avg_us, max(duration_us) AS max_us
 FROM outages WHERE duration_us >= 300000000
 GROUP BY type, object, ag, type_code, manufacturer, nr
 """
 
+
+BY_DEVICE_SELECT = _by_device("sum(duration_us)")
+
 BY_TYPE_SELECT = f"""
 SELECT type, count(DISTINCT object) AS devices,
        {_uptime(f"sum(duration_us) + {_BONUS}", f"{_RANGE_US} * count(DISTINCT object)")} AS up_percentage,
@@ -388,7 +392,7 @@ SELECT type, object, event, description, "at" FROM last_seen
 """ + _order_by(["type", "object", "event", "description", "at"], "type", "at")
 
 # The whole batch run returns its per-device report.
-AVAILABILITY_BATCH_SQL = BY_DEVICE_SQL
+AVAILABILITY_BATCH_SQL = OUTAGE_STEPS_SQL + _by_device(f"sum(duration_us) + {_BONUS}")
 
 INGEST_SHORT_LOG_SQL = """
 SELECT line_no AS id, "at", CAST(NULL AS TIMESTAMP) AS at_external, type, object,

@@ -2,7 +2,7 @@
 
 Input is one row per physical line (``file_name``, ``line_no``, ``line``).
 Line 1 of every file is the header (a byte-order mark may precede it) and
-gives no record. Fields split on ';' outside '"' quotes, and inside quotes
+gives no record; a mark on any other line belongs to its first field. Fields split on ';' outside '"' quotes, and inside quotes
 '""' stands for one '"'. An unquoted empty field is NULL, a quoted empty one
 is ''; quoted text keeps its spaces and unquoted text is kept as it is.
 Timestamps are ``YYYY-MM-DD HH:MM:SS`` with an optional fraction, no zone.
@@ -32,7 +32,11 @@ FIELD_SEPARATOR = ";"
 # One field: a quoted run (quotes doubled inside) or any text up to the next ';'.
 # The quoted run is written as an unrolled loop with possessive quantifiers so
 # that a field several kilobytes long does not recurse once per character.
-_FIELD_PATTERN = r'(?:^|;)("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
+# Lines are matched with a ';' put before them, so that every match takes a
+# character and an empty first field counts like any other. Text after a closing
+# quote stays part of the field.
+_FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"[^;]*+|[^;]*+)'
+_QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 _TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 FIELDS = ["at", "at_external", "type", "object", "category", "event", "user_name", "description"]
 TIME_FIELDS = ("at", "at_external")
@@ -46,15 +50,15 @@ class ParsedLines:
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a line, quotes still on, as an array of strings."""
-    return F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(FIELD_SEPARATOR), line), F.lit(_FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:
     """A raw field as a value: quoted fields lose their quotes and undouble
     inner quotes; an unquoted empty field is NULL."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
-    return F.when(quoted, inner).when(raw == "", F.lit(None)).otherwise(raw)
+    quoted = raw.startswith('"') & raw.rlike(_QUOTED_PATTERN)
+    inner = F.regexp_replace(F.regexp_extract(raw, _QUOTED_PATTERN, 1), '""', '"')
+    return F.when(quoted, F.concat(inner, F.regexp_extract(raw, _QUOTED_PATTERN, 2))).when(raw == "", F.lit(None)).otherwise(raw)
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -65,7 +69,7 @@ def parse_timestamp(text: Column) -> Column:
 def parse_lines(lines: DataFrame, block_lines: int = 1_000_000) -> ParsedLines:
     """Split, type and number the record lines of ``lines``."""
     body = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", F.regexp_replace("line", "^﻿", "").alias("_line")
+        "file_name", "line_no", F.col("line").alias("_line")
     )
     # The split array comes out of a one-element explode so that it is a plain
     # column: the validity filter below is pushed under the projections, and

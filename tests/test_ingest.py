@@ -62,3 +62,18 @@ def test_odd_table_parses(spark, odd_dir):
     assert good + bad == total - n_files
     ids = parsed.events.agg(F.min("id"), F.max("id"), F.countDistinct("id")).collect()[0]
     assert tuple(ids) == (1, good, good)
+
+
+def test_empty_first_field_stray_mark_and_text_after_quotes(spark):
+    # Made-up export lines for the test.
+    lines = [
+        HEADER,
+        ";2028-01-02 03:04:05;Radar;D;;Ok;;first",
+        "\ufeff2028-01-02 03:04:05;;Radar;D;;Ok;;marked",
+        '2028-01-02 03:04:05;;Radar;"D"x;;Ok;;"a ""b"";"c',
+        ";;;;;;;",
+    ]
+    parsed = parse_lines(_lines(spark, {"f.csv": lines}))
+    rows = parsed.events.orderBy("id").collect()
+    assert [(r["at"] is None, r["object"], r["description"]) for r in rows] == [(True, "D", "first"), (False, "Dx", 'a "b";c'), (True, None, None)]
+    assert [(r["line_no"], r["reason"]) for r in parsed.rejected.collect()] == [(3, "unreadable timestamp")]
