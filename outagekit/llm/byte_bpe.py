@@ -21,12 +21,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.llm.storage import id_and_bytes
+from outagekit.llm.storage import id_and_bytes, releasing
 
 #: Contractions, then runs of letters, digits or other signs with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 class PerfectHash:
@@ -154,7 +154,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN
                 ids = [bpe.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in part.column("body")]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
-    return id_and_bytes(docs, id_column, text_column).mapInArrow(encode, "id long, ids binary").withColumnRenamed("id", id_column)
+    return id_and_bytes(docs, id_column, text_column).mapInArrow(releasing(encode), "id long, ids binary").withColumnRenamed("id", id_column)
 
 
 def decode_ids(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:

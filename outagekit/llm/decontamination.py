@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.llm.storage import id_and_bytes
+from outagekit.llm.storage import id_and_bytes, releasing
 
 WINDOW_WORDS = 10
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -42,7 +42,7 @@ def benchmark_windows(texts: list[bytes], size: int = WINDOW_WORDS) -> dict[str,
     return found
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _automaton(texts: tuple[bytes, ...], size: int) -> ahocorasick.Automaton:
     """Kept by the worker, so that its later tasks need not build it again."""
     automaton = ahocorasick.Automaton()
@@ -121,4 +121,4 @@ def scan_for_benchmark(
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(v, k) for v, k in zip(out.values(), kinds))], ["id", *out])
 
     schema = "id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
-    return id_and_bytes(docs, id_column, text_column).mapInArrow(scan, schema).withColumnRenamed("id", id_column)
+    return id_and_bytes(docs, id_column, text_column).mapInArrow(releasing(scan), schema).withColumnRenamed("id", id_column)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from outagekit.llm.dom import Page, node_features, read_page
 from outagekit.llm.page_layouts import MARK, annotated_pages
-from outagekit.llm.storage import send_package
+from outagekit.llm.storage import releasing, send_package
 
 DEPTH = 5
 BINS = 32
@@ -124,4 +124,4 @@ def extract_articles(pages: DataFrame, id_column: str = "page_id", html_column:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*batch.schema.names[:-1], "text"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(extract, f"{schema}, text string").toDF(id_column, *keep, "text")
+    return rows.mapInArrow(releasing(extract), f"{schema}, text string").toDF(id_column, *keep, "text")

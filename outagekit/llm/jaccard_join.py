@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from outagekit.llm.components import connected_components
 from outagekit.llm.shingles import mixed, shingle_sets
-from outagekit.llm.storage import id_and_bytes, stored
+from outagekit.llm.storage import id_and_bytes, releasing, stored
 
 #: Shingles that one task compares at once, about; a larger region is split.
 BLOCK_SHINGLES = 400_000
@@ -112,7 +112,7 @@ def _links_in_cells(rows: DataFrame, percent: int) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def cells():
-            flat = (row for batch in batches for row in zip(batch.column("cell").to_pylist(), batch.column("id").to_pylist(), batch.column("shingles").to_pylist()))
+            flat = (row for batch in _slices(batches) for row in zip(batch.column("cell").to_pylist(), batch.column("id").to_pylist(), batch.column("shingles").to_pylist()))
             return groupby(flat, key=lambda row: row[0])
 
         a: list[int] = []
@@ -129,7 +129,7 @@ def _links_in_cells(rows: DataFrame, percent: int) -> DataFrame:
                 a, b = [], []
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return rows.select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell").mapInArrow(join, "a long, b long")
+    return rows.select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell").mapInArrow(releasing(join), "a long, b long")
 
 
 def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -148,7 +148,7 @@ def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
         return pd.Series([one(a, b) for a, b in zip(own, other)], dtype="float64")
 
     pivots = stored(rows.select(F.col("pivot").alias("id")).distinct(), "pivots")
-    centres = _by_id(sets.dropDuplicates(["id"]), pivots).select(F.col("id").alias("pivot"), F.col("shingles").alias("centre"))
+    centres = _by_id(sets, pivots).dropDuplicates(["id"]).select(F.col("id").alias("pivot"), F.col("shingles").alias("centre"))
     near = _by_id(sets.select("id", "shingles"), rows).join(centres, "pivot")
     measured = stored(near.select("pivot", "id", "n", distance("shingles", "centre").alias("distance")), "distances")
     links = measured.where("distance < 0 AND id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
@@ -202,7 +202,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
             found = np.array([(len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)) for s in shingle_sets(part.column("body").to_pylist(), words)], np.uint64)
             yield pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, found.view(np.int64).T)], ["id", "n", "x", "y"])
 
-    points = stored(rows.mapInArrow(measure, "id long, n long, x long, y long"), "shingle-sets")
+    points = stored(rows.mapInArrow(releasing(measure), "id long, n long, x long, y long"), "shingle-sets")
     known = points.where("id IS NOT NULL AND n > 0")
     copies = stored(known.groupBy("n", "x", "y").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1"), "copies")
     # Of the largest groups of copies only the first text is searched for; the copies of the others join as near ones do.
@@ -215,7 +215,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
             ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["key", "id"])
 
-    pairs = stored(_shared_keys(_by_id(rows.where("id IS NOT NULL"), spared, "left_anti").mapInArrow(search, "key long, id long")), "regions")
+    pairs = stored(_shared_keys(_by_id(rows.where("id IS NOT NULL"), spared, "left_anti").mapInArrow(releasing(search), "key long, id long")), "regions")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
@@ -224,7 +224,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
 
     members = pairs.unionAll(pairs.select("pivot", F.col("pivot").alias("id")).distinct())
     searched = stored(members.select("id").distinct(), "searched")
-    sets = stored(_by_id(rows, searched, "left_semi").mapInArrow(pack, "id long, n long, shingles binary"), "searched-sets")
+    sets = stored(_by_id(rows, searched, "left_semi").mapInArrow(releasing(pack), "id long, n long, shingles binary"), "searched-sets")
     members = members.join(sets.select("id", "n"), "id")
     regions = stored(members.join(members.groupBy("pivot").agg(F.sum("n").alias("region")), "pivot"), "region-members")
     to_pivots, cells = _split_regions(stored(regions.where(F.col("region") > BLOCK_SHINGLES).drop("region"), "large-regions"), sets, percent)

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.llm.storage import id_and_bytes, portions
+from outagekit.llm.storage import id_and_bytes, portions, releasing
 
 WINDOW = 256
 FILTERS = 16
@@ -178,11 +178,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_column: str = "d
         for batch in batches:
             names: list[str] = []
             scores: list[float] = []
-            for texts in portions(batch.column("body").to_pylist(), 4 << 20):
+            for texts in portions((t.as_py() for t in batch.column("body")), 1 << 20):
                 found = predictor.predict(texts) if predictor else ([UNKNOWN] * len(texts), [0.0] * len(texts))
                 names += found[0]
                 scores += found[1]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
 
-    found = id_and_bytes(docs, id_column, text_column).mapInArrow(score, "id long, lang_pred string, score double")
+    found = id_and_bytes(docs, id_column, text_column).mapInArrow(releasing(score), "id long, lang_pred string, score double")
     return found.withColumnRenamed("id", id_column)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.llm.storage import id_and_bytes, stored
+from outagekit.llm.storage import id_and_bytes, releasing, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -67,7 +67,7 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id", text_column:
             rows = np.array([text_statistics(t.as_py() or b"") for t in batch.column("body")], np.int64).reshape(-1, len(_STATISTICS))
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, rows.T)], ["id", *_STATISTICS])
 
-    found = id_and_bytes(docs, id_column, text_column).mapInArrow(measure, "id long, " + ", ".join(f"{s} long" for s in _STATISTICS))
+    found = id_and_bytes(docs, id_column, text_column).mapInArrow(releasing(measure), "id long, " + ", ".join(f"{s} long" for s in _STATISTICS))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return found.withColumn("base_failed", failed)
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 _sent_to: set[str] = set()
 
 
@@ -25,6 +26,17 @@ def send_package(spark: SparkSession) -> None:
         context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
 
 
+def releasing(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """`function` for `mapInArrow`, giving memory back after each task; workers live on between tasks."""
+
+    @functools.wraps(function)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors see: `spark.checkpoint.dir`. A session without that
     setting (a local one) gets a new temporary folder."""

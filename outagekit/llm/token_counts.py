@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.llm.storage import id_and_bytes
+from outagekit.llm.storage import id_and_bytes, releasing
 
 PIECE_CHARS = 50_000
 OVERLAP_CHARS = 200
@@ -95,5 +95,5 @@ def count_tokens(docs: DataFrame, definition: str, limit: int, id_column: str =
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
     rows = id_and_bytes(docs, id_column, text_column).withColumn("n_bytes", F.coalesce(F.length("body"), F.lit(0)).cast("long"))
-    found = rows.mapInArrow(count, "id long, n_bytes long, n_tokens long")
+    found = rows.mapInArrow(releasing(count), "id long, n_bytes long, n_tokens long")
     return found.withColumn("over_limit", F.col("n_tokens") > limit).withColumnRenamed("id", id_column)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outagekit.llm.storage import id_and_bytes
+from outagekit.llm.storage import id_and_bytes, releasing
 from outagekit.llm.token_counts import load_tokenizer
 
 BLOCK_BITS = 512
@@ -171,7 +171,7 @@ def write_token_store(docs: DataFrame, definition: str, path: str, end_id: int,
             yield shard()
 
     ordered = id_and_bytes(docs, id_column, text_column).repartitionByRange("id").sortWithinPartitions("id", "body")
-    ordered.mapInArrow(shards, _SHARD).write.parquet(path)
+    ordered.mapInArrow(releasing(shards), _SHARD).write.parquet(path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -193,7 +193,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     store = spark.read.schema(_SHARD).parquet(path)
-    return store.select("part", "seq", "doc_ids", "doc_tokens", "levels").mapInArrow(documents, "doc_id long, part int, seq int, place long, ids binary")
+    return store.select("part", "seq", "doc_ids", "doc_tokens", "levels").mapInArrow(releasing(documents), "doc_id long, part int, seq int, place long, ids binary")
 
 
 def shard_starts(spark: SparkSession, path: str) -> DataFrame:
