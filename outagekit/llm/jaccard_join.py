@@ -3,11 +3,12 @@
 1. Texts with equal sets are one point of the space.
 2. Regions. Unrelated texts are all at distance 1 from each other, so pivots are chosen where texts lie close:
    the hash range is cut into more parts than two linked sets can differ in, so that linked sets agree on a
-   whole part. Texts that agree on a part share a region around the smallest id among them; a text on the
-   boundary of several regions is copied to each. No link leaves a region.
+   whole part. Texts that agree on a part share a region around the smallest id among them; regions with a
+   text in common become one. No link leaves a region.
 3. A large region is split again: each text's distance to the pivot is measured, texts within reach are linked
    to it, and by the triangle inequality only texts in the same or a neighbouring ring of distances can still
-   be linked. Rings are cut into blocks, and pairs of blocks go to separate tasks.
+   be linked, so a text is copied to its neighbouring rings. Rings are cut into blocks, and pairs of blocks go
+   to separate tasks.
 4. A task joins its texts exactly, pivot after pivot, and skips a pivot when every text within its window is
    already connected to it. Only a spanning star of each connected group leaves the task.
 
@@ -222,7 +223,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
             found = [s.tobytes() for s in shingle_sets(part.column("body").to_pylist(), words)]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(f) // 8 for f in found], pa.int64()), pa.array(found, pa.binary())], ["id", "n", "shingles"])
 
-    members = pairs.unionAll(pairs.select("pivot", F.col("pivot").alias("id")).distinct())
+    # Regions that share a text become one, so that each text is sent to one place only.
+    joined = connected_components(pairs.select(F.col("id").alias("a"), F.col("pivot").alias("b"))).select(F.col("component_id").alias("pivot"), "id")
+    members = joined.unionAll(joined.select("pivot", F.col("pivot").alias("id")).distinct())
     searched = stored(members.select("id").distinct(), "searched")
     sets = stored(_by_id(rows, searched, "left_semi").mapInArrow(releasing(pack), "id long, n long, shingles binary"), "searched-sets")
     members = members.join(sets.select("id", "n"), "id")
