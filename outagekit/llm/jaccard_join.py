@@ -30,7 +30,9 @@ from outagekit.llm.shingles import mixed, shingle_sets
 from outagekit.llm.storage import id_and_bytes, releasing, stored
 
 #: Shingles that one task compares at once, about; a larger region is split.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 1_000_000
+#: Shingles of all pivots that may be sent to every executor (8 bytes each).
+CENTRE_SHINGLES = 4_000_000
 #: Rows of a table that may be sent to every executor (some 40 bytes each).
 BROADCAST_ROWS = 500_000
 
@@ -147,9 +149,10 @@ def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
 
         return pd.Series([one(a, b) for a, b in zip(own, other)], dtype="float64")
 
-    pivots = stored(rows.select(F.col("pivot").alias("id")).distinct(), "pivots")
-    centres = _by_id(sets, pivots).dropDuplicates(["id"]).select(F.col("id").alias("pivot"), F.col("shingles").alias("centre"))
-    near = _by_id(sets.select("id", "shingles"), rows).join(centres, "pivot")
+    pivots = stored(rows.where("id = pivot").select("id", "n").dropDuplicates(["id"]), "pivots")
+    centres = _by_id(sets.select("id", "shingles"), pivots.select("id")).dropDuplicates(["id"]).select(F.col("id").alias("pivot"), F.col("shingles").alias("centre"))
+    few = (pivots.agg(F.sum("n")).first()[0] or 0) <= CENTRE_SHINGLES
+    near = _by_id(sets.select("id", "shingles"), rows).join(F.broadcast(centres) if few else centres, "pivot")
     measured = stored(near.select("pivot", "id", "n", distance("shingles", "centre").alias("distance")), "distances")
     links = measured.where("distance < 0 AND id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
     # Ring 0 is linked to the pivot as a whole; two texts whose rings are not neighbours are too far apart.
