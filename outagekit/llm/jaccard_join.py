@@ -33,6 +33,8 @@ from outagekit.llm.storage import id_and_bytes, releasing, stored
 BLOCK_SHINGLES = 1_000_000
 #: Shingles of all pivots that may be sent to every executor (8 bytes each).
 CENTRE_SHINGLES = 4_000_000
+#: Bytes of sets that a task hands over at once, about.
+SENT_BYTES = 1 << 22
 #: Rows of a table that may be sent to every executor (some 40 bytes each).
 BROADCAST_ROWS = 500_000
 
@@ -109,12 +111,31 @@ def _by_id(table: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
     return table.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "id", how)
 
 
+def _sets_for(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """`at`, `id` and packed `shingles` for every row (at, id) of `wanted`, computed from the texts of `rows`.
+
+    Sets take more room than texts, so they are made where they are sent from and never written to a table.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches, 32):
+            found = [s.tobytes() for s in shingle_sets(part.column("body").to_pylist(), words)]
+            for own, places, shingles in zip(part.column("id").to_pylist(), part.column("places").to_pylist(), found):
+                step = max(1, SENT_BYTES // max(1, len(shingles)))
+                for k in range(0, len(places), step):
+                    to = places[k : k + step]
+                    yield pa.RecordBatch.from_arrays([pa.array(to, pa.int64()), pa.array([own] * len(to), pa.int64()), pa.array([shingles] * len(to), pa.binary())], ["at", "id", "shingles"])
+
+    places = stored(wanted.groupBy("id").agg(F.collect_list("at").alias("places")), "destinations")
+    return _by_id(rows, places).mapInArrow(releasing(pack), "at long, id long, shingles binary")
+
+
 def _links_in_cells(rows: DataFrame, percent: int) -> DataFrame:
-    """Joins the rows (cell, id, shingles) of each cell; returns a spanning star of each connected group."""
+    """Joins the rows (at, id, shingles) of each cell `at`; returns a spanning star of each connected group."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def cells():
-            flat = (row for batch in _slices(batches) for row in zip(batch.column("cell").to_pylist(), batch.column("id").to_pylist(), batch.column("shingles").to_pylist()))
+            flat = (row for batch in _slices(batches) for row in zip(batch.column("at").to_pylist(), batch.column("id").to_pylist(), batch.column("shingles").to_pylist()))
             return groupby(flat, key=lambda row: row[0])
 
         a: list[int] = []
@@ -131,11 +152,11 @@ def _links_in_cells(rows: DataFrame, percent: int) -> DataFrame:
                 a, b = [], []
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return rows.select("cell", "id", "shingles").repartition("cell").sortWithinPartitions("cell").mapInArrow(releasing(join), "a long, b long")
+    return rows.repartition("at").sortWithinPartitions("at").mapInArrow(releasing(join), "a long, b long")
 
 
-def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links of the texts of large regions (pivot, id, n) to their pivots, and the cells (cell, id) that remain."""
+def _split_regions(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links of the texts of large regions (pivot, id, n) to their pivots, and the cells (at, id) that remain."""
 
     @F.pandas_udf("double")
     def distance(own, other):
@@ -150,10 +171,11 @@ def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
         return pd.Series([one(a, b) for a, b in zip(own, other)], dtype="float64")
 
     pivots = stored(rows.where("id = pivot").select("id", "n").dropDuplicates(["id"]), "pivots")
-    centres = _by_id(sets.select("id", "shingles"), pivots.select("id")).dropDuplicates(["id"]).select(F.col("id").alias("pivot"), F.col("shingles").alias("centre"))
+    centres = _sets_for(texts, pivots.select("id", F.col("id").alias("at")), words).dropDuplicates(["id"]).select(F.col("id").alias("pivot"), F.col("shingles").alias("centre"))
     few = (pivots.agg(F.sum("n")).first()[0] or 0) <= CENTRE_SHINGLES
-    near = _by_id(sets.select("id", "shingles"), rows).join(F.broadcast(centres) if few else centres, "pivot")
-    measured = stored(near.select("pivot", "id", "n", distance("shingles", "centre").alias("distance")), "distances")
+    near = _sets_for(texts, rows.select("id", F.col("pivot").alias("at")), words).withColumnRenamed("at", "pivot")
+    near = near.join(F.broadcast(centres) if few else centres, "pivot")
+    measured = stored(near.select("pivot", "id", (F.length("shingles") / 8).cast("long").alias("n"), distance("shingles", "centre").alias("distance")), "distances")
     links = measured.where("distance < 0 AND id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
     # Ring 0 is linked to the pivot as a whole; two texts whose rings are not neighbours are too far apart.
     ring = F.when(F.col("distance") < 0, 0).otherwise(F.greatest(F.lit(1), F.floor(F.col("distance") / (1 - percent / 100) - 1e-9))).cast("int")
@@ -169,7 +191,7 @@ def _split_regions(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
             CASE WHEN blocks[ring - 1] > 0 THEN transform(sequence(0, blocks[ring - 1] - 1), x -> struct(pivot, ring - 1 AS r, x AS x, ring AS s, block AS y)) ELSE array() END)
     """)
     placed = placed.withColumn("at", F.explode(cells))
-    return links, placed.select(F.xxhash64("at").alias("cell"), "id")
+    return links, placed.select(F.xxhash64("at").alias("at"), "id")
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
@@ -199,6 +221,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     Returns `id_column`, `n_shingles` and `component_id`, the smallest id of the group, for each row of `docs`.
     """
     rows = id_and_bytes(docs, id_column, text_column)
+    texts = rows.where("id IS NOT NULL")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
@@ -218,23 +241,14 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
             ids = np.repeat(part.column("id").to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["key", "id"])
 
-    pairs = stored(_shared_keys(_by_id(rows.where("id IS NOT NULL"), spared, "left_anti").mapInArrow(releasing(search), "key long, id long")), "regions")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            found = [s.tobytes() for s in shingle_sets(part.column("body").to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(f) // 8 for f in found], pa.int64()), pa.array(found, pa.binary())], ["id", "n", "shingles"])
+    pairs = stored(_shared_keys(_by_id(texts, spared, "left_anti").mapInArrow(releasing(search), "key long, id long")), "regions")
 
     members = pairs.unionAll(pairs.select("pivot", F.col("pivot").alias("id")).distinct())
-    searched = stored(members.select("id").distinct(), "searched")
-    sets = stored(_by_id(rows, searched, "left_semi").mapInArrow(releasing(pack), "id long, n long, shingles binary"), "searched-sets")
-    members = members.join(sets.select("id", "n"), "id")
+    members = members.join(known.groupBy("id").agg(F.max("n").alias("n")), "id")
     regions = stored(members.join(members.groupBy("pivot").agg(F.sum("n").alias("region")), "pivot"), "region-members")
-    to_pivots, cells = _split_regions(stored(regions.where(F.col("region") > BLOCK_SHINGLES).drop("region"), "large-regions"), sets, percent)
-    small = regions.where(F.col("region") <= BLOCK_SHINGLES).select(F.xxhash64("pivot").alias("cell"), "id")
-    cells = stored(small.unionAll(cells), "cells")
-
-    links = to_pivots.unionAll(_links_in_cells(_by_id(sets.select("id", "shingles"), cells), percent))
+    to_pivots, cells = _split_regions(stored(regions.where(F.col("region") > BLOCK_SHINGLES).drop("region"), "large-regions"), texts, words, percent)
+    small = regions.where(F.col("region") <= BLOCK_SHINGLES).select(F.xxhash64("pivot").alias("at"), "id")
+    links = to_pivots.unionAll(_links_in_cells(_sets_for(texts, small.unionAll(cells), words), percent))
     same = known.join(copies, ["n", "x", "y"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.unionAll(same))
     found = points.select("id", F.col("n").alias("n_shingles")).join(groups, "id", "left")
