@@ -165,6 +165,25 @@ def downtime_periods(pieces: DataFrame) -> DataFrame:
     return pieces.select(*PERIOD_COLUMNS)
 
 
+def offline_runs(events: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Spans from a device's first disconnect to its next connect, whatever other events lie between; the last
+    span has no end if no connect followed. What a span shows up to some moment never depends on later events.
+
+    ``events`` has a ``state`` column. Returns object, type, down_at, reconnected_at and down_event."""
+    carry = ["id", "at", "state", "type", "event"]
+    known = events.where(F.col("state").isNotNull() & F.col("at").isNotNull()).select("object", *carry)
+    first = with_neighbours(known, "object", "at", "id", ["state"], config)
+    first = first.where(~F.col("state").eqNullSafe(F.col("prev_state"))).select("object", *carry)
+    turns = with_neighbours(first, "object", "at", "id", carry, config)
+    closed = turns.where((F.col("state") == UP) & (F.col("prev_state") == DOWN)).select(
+        "object", F.col("prev_type").alias("type"), F.col("prev_at").alias("down_at"), F.col("at").alias("reconnected_at"), F.col("prev_event").alias("down_event")
+    )
+    still = turns.where((F.col("state") == DOWN) & F.col("next_id").isNull()).select(
+        "object", "type", F.col("at").alias("down_at"), F.lit(None).cast("timestamp_ntz").alias("reconnected_at"), F.col("event").alias("down_event")
+    )
+    return closed.unionByName(still)
+
+
 def last_events(events: DataFrame) -> DataFrame:
     """Each device's latest event: greatest time (no time counts as latest),
     ties to the highest id. Candidates combine before the shuffle, so neither
@@ -191,6 +210,7 @@ __all__ = [
     "downtime",
     "month_pieces",
     "downtime_periods",
+    "offline_runs",
     "last_events",
     "by_last_seen",
 ]

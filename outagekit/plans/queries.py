@@ -17,6 +17,7 @@ from outagekit.operators import fleet as FL
 from outagekit.operators import models as MD
 from outagekit.operators import quality as QC
 from outagekit.operators import views as V
+from outagekit.operators.outages import offline_runs
 from outagekit.plans import batch
 from outagekit.plans.availability import Availability
 from outagekit.plans.batch import run_batch
@@ -306,7 +307,7 @@ def intersection_wide_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     a = analysis(spark, data_dir)
-    return MD.monthly_series(a.by_device_and_month, MD.device_month_grid(a.raw_events, a.range))
+    return MD.monthly_series(a.outages, a.raw_events, MD.device_month_grid(a.raw_events, a.range), a.config)
 
 
 def uptime_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +328,12 @@ def event_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's chance of an outage on the day after its last day.
+    """Each device's chance of going offline on the day after the log's last day.
 
     The device-day table is written once and read back: model fitting,
     evaluation and scoring each pass over it, and would otherwise rebuild
     it from the event log every time."""
     a = analysis(spark, data_dir)
-    days = MD.device_days(a.raw_events, a.closed_outages, a.range, a.classified)
+    days = MD.device_days(a.classified, offline_runs(a.classified, a.config))
     days = write_table(days, join_path(_output_dir(spark, None), "tables", "device_days"))
     return MD.failure_risk(days)

@@ -1,14 +1,9 @@
-"""An event log kept batch by batch, with outages and device-month reports
-that are recomputed only where a batch changes them.
+"""An event log kept batch by batch, with outages, alerts and the device-month report.
 
-Events are stored partitioned by batch id and by a hash bucket of the device
-name. A late row can re-pair a device's events anywhere in its history, so
-after each batch the outages of every touched bucket are rebuilt from the
-stored events of that bucket and replace the bucket's earlier outages. The
-device-month report is partitioned by month: the months that the touched
-devices had rows in before or have now are rewritten, each from the other
-devices' stored rows plus the touched devices' new ones. Every write replaces
-whole partitions, so replaying a batch gives the same tables.
+A late row can re-pair its device's events anywhere in its history, so after each batch the tables are worked
+out anew for the devices that the batch names, from all their stored events; other devices' events are
+filtered out before anything is shuffled. Only rows that differ from the stored ones are written, as a new
+version beside the old ones (see `versions`).
 """
 
 from __future__ import annotations
@@ -17,95 +12,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
+from outagekit.operators.outages import offline_runs
 from outagekit.plans.availability import Availability
 from outagekit.sinks.output import join_path
-from outagekit.streaming.runner import read_if_exists, replace_partitions
-from outagekit.streaming.status import DEFAULT_BUCKETS, bucket_of
+from outagekit.streaming.versions import VersionedTable, read_batches, same, write_batch
 
+EVENTS = "id bigint, at timestamp_ntz, type string, object string, event string"
+OUTAGES = "id bigint, type string, object string, starting timestamp_ntz, ending timestamp_ntz, duration_us bigint, prev_event string, event string"
+RUNS = "object string, type string, down_at timestamp_ntz, reconnected_at timestamp_ntz, down_event string"
+MONTHS = (
+    "type string, manufacturer string, ag string, object string, year int, month int, up_percentage decimal(9,2), "
+    "disconnects bigint, sum_us bigint, avg_us double, max_us bigint"
+)
 OUTAGE_COLUMNS = ["id", "type", "object", "starting", "ending", "duration_us", "prev_event", "event"]
-ALERT_COLUMNS = ["object", "type", "down_at", "alert_at", "reconnected_at", "down_event"]
+
+
+def alerts(runs: DataFrame, log_end: DataFrame, delay_minutes: int = 30) -> DataFrame:
+    """One alert for every offline run that lasted ``delay_minutes`` without a connect, once the log (its last
+    time is ``log_end``'s only value) has reached that moment."""
+    due = F.col("down_at") + F.expr(f"INTERVAL {delay_minutes} MINUTES")
+    late = runs.join(log_end.toDF("_log_end")).withColumn("alert_at", due)
+    late = late.where((F.col("alert_at") <= F.col("_log_end")) & (F.col("reconnected_at").isNull() | (F.col("reconnected_at") > F.col("alert_at"))))
+    return late.select("object", "type", "down_at", "alert_at", "reconnected_at", "down_event")
 
 
 class OutageStore:
-    def __init__(
-        self,
-        root: str,
-        vocabulary: DataFrame,
-        device_types: DataFrame | None = None,
-        config: AnalysisConfig = DEFAULT_CONFIG,
-        n_buckets: int = DEFAULT_BUCKETS,
-    ):
-        self.root = root
+    def __init__(self, root: str, vocabulary: DataFrame, device_types: DataFrame | None = None, config: AnalysisConfig = DEFAULT_CONFIG):
+        self.spark = vocabulary.sparkSession
         self.vocabulary = vocabulary
         self.device_types = device_types
         self.config = config
-        self.n_buckets = n_buckets
         self.events_path = join_path(root, "events")
-        self.outages_path = join_path(root, "outages")
-        self.alerts_path = join_path(root, "alerts")
-        self.report_path = join_path(root, "by_device_and_month")
-
-    def add(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Store a batch of events (event-log layout); return the touched buckets."""
-        rows = batch.withColumns({"bucket": bucket_of(F.col("object"), self.n_buckets), "batch_id": F.lit(batch_id)})
-        replace_partitions(rows, self.events_path, ["batch_id", "bucket"])
-        stored = batch.sparkSession.read.parquet(self.events_path)
-        return [r["bucket"] for r in stored.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
-
-    def analysis(self, buckets: list[int]) -> Availability:
-        spark = self.vocabulary.sparkSession
-        events = spark.read.parquet(self.events_path).where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
-        return Availability(events, self.vocabulary, self.device_types, self.config)
+        self.outages = VersionedTable(self.spark, join_path(root, "outages"), OUTAGES, ["object", "id"])
+        self.runs = VersionedTable(self.spark, join_path(root, "offline_runs"), RUNS, ["object", "down_at"])
+        self.months = VersionedTable(self.spark, join_path(root, "by_device_and_month"), MONTHS, ["object", "year", "month"])
 
-    def refresh_outages(self, buckets: list[int]) -> None:
-        if buckets:
-            closed = self.analysis(buckets).closed_outages.select(*OUTAGE_COLUMNS)
-            replace_partitions(closed.withColumn("bucket", bucket_of(F.col("object"), self.n_buckets)), self.outages_path, ["bucket"])
+    def events(self) -> DataFrame:
+        return read_batches(self.spark, self.events_path, EVENTS)
 
-    def refresh_alerts(self, buckets: list[int], delay_minutes: int = 30) -> None:
-        """Disconnects not followed by a connect within ``delay_minutes`` of
-        event time: closed outages longer than that and trailing open ones."""
-        if not buckets:
-            return
-        rows = self.analysis(buckets).outages
-        late = F.col("starting") + F.expr(f"INTERVAL {delay_minutes} MINUTES")
-        alerts = rows.where(
-            ((F.col("kind") == "closed") & (F.col("ending") > late)) | (F.col("kind") == "trailing")
-        ).select(
-            "object",
-            "type",
-            F.col("starting").alias("down_at"),
-            late.alias("alert_at"),
-            F.col("ending").alias("reconnected_at"),
-            F.coalesce("prev_event", "event").alias("down_event"),
-        )
-        replace_partitions(alerts.withColumn("bucket", bucket_of(F.col("object"), self.n_buckets)), self.alerts_path, ["bucket"])
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Availability]:
+        """Store a batch of events (event-log layout). Returns its devices and the analysis of all their events."""
+        write_batch(batch.select("id", "at", "type", "object", "event"), self.events_path, batch_id)
+        stored = self.events().where(F.col("batch_id") <= batch_id)
+        devices = stored.where(F.col("batch_id") == batch_id).select("object").distinct().checkpoint()
+        theirs = stored.join(devices, same(stored, devices, ["object"]), "left_semi").drop("batch_id")
+        layout = theirs.select("*", *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in batch.columns if c not in theirs.columns])
+        return devices, Availability(layout, self.vocabulary, self.device_types, self.config)
 
-    def refresh_month_report(self, buckets: list[int]) -> None:
-        if not buckets:
-            return
-        spark = self.vocabulary.sparkSession
-        fresh = self.analysis(buckets).by_device_and_month
-        fresh = fresh.withColumn("bucket", bucket_of(F.col("object"), self.n_buckets)).checkpoint()
-        stored = read_if_exists(spark, self.report_path)
-        months = fresh.select("year", "month")
-        if stored is not None:
-            months = months.unionByName(stored.where(F.col("bucket").isin(buckets)).select("year", "month"))
-        affected = [(r["year"], r["month"]) for r in months.distinct().collect()]
-        if not affected:
-            return
-        in_affected = F.struct("year", "month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in affected])
-        out = fresh.where(in_affected)
-        if stored is not None:
-            kept = stored.where(~F.col("bucket").isin(buckets) & in_affected)
-            out = kept.unionByName(out.select(*kept.columns))
-        replace_partitions(out.checkpoint(), self.report_path, ["year", "month"])
+    def refresh_outages(self, batch: DataFrame, batch_id: int) -> None:
+        devices, analysis = self.add(batch, batch_id)
+        self.outages.merge(analysis.closed_outages, batch_id, devices)
 
-    def outages(self) -> DataFrame:
-        return self.vocabulary.sparkSession.read.parquet(self.outages_path).select(*OUTAGE_COLUMNS)
+    def refresh_alerts(self, batch: DataFrame, batch_id: int) -> None:
+        devices, analysis = self.add(batch, batch_id)
+        self.runs.merge(offline_runs(analysis.classified, self.config), batch_id, devices)
 
-    def alerts(self) -> DataFrame:
-        return self.vocabulary.sparkSession.read.parquet(self.alerts_path).select(*ALERT_COLUMNS)
+    def refresh_month_report(self, batch: DataFrame, batch_id: int) -> None:
+        devices, analysis = self.add(batch, batch_id)
+        self.months.merge(analysis.by_device_and_month, batch_id, devices)
 
-    def month_report(self, columns: list[str]) -> DataFrame:
-        return self.vocabulary.sparkSession.read.parquet(self.report_path).select(*columns)
+    def alerts(self, delay_minutes: int = 30) -> DataFrame:
+        return alerts(self.runs.current(), self.events().agg(F.max("at")), delay_minutes)

@@ -2,9 +2,8 @@
 
 The event log is read with ``readStream`` from a folder (or glob) of Parquet
 files; each new file is new input. Work is done per micro-batch in
-``foreachBatch`` and every write there is idempotent (it replaces the
-partitions named by the batch or by the devices it touched), so when a stopped
-job restarts from its checkpoint and replays the last batch, nothing is
+``foreachBatch`` and every write there is idempotent (a batch writes folders
+named by its number), so when a stopped job restarts from its checkpoint and replays the last batch, nothing is
 counted twice.
 """
 
@@ -51,22 +50,3 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` at ``path``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as error:  # a table not written yet
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise

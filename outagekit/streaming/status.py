@@ -1,11 +1,10 @@
-"""Device status: every device's latest event, merged batch by batch.
+"""Device status: every device's latest event, kept batch by batch.
 
 The latest event is the one with the greatest time, where no time counts as
 latest, ties to the highest line number. Picking it is a ``max_by``, which
-combines map-side and gives the same answer whatever the order or repetition
-of the batches, so merging is a plain re-aggregation of the stored status of
-the touched devices with the new batch. The status table is partitioned by a
-hash bucket of the device name and only touched buckets are rewritten.
+gives the same answer whatever the order or repetition of the batches. So a
+batch only adds its own devices' latest events, and reading the status picks
+the latest among the batches; nothing stored is read or rewritten by a batch.
 """
 
 from __future__ import annotations
@@ -13,15 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.streaming.runner import read_if_exists, replace_partitions
+from outagekit.streaming.versions import read_batches, write_batch
 
+STATUS = "object string, type string, event string, description string, at timestamp_ntz, line_no bigint"
 STATUS_COLUMNS = ["object", "type", "event", "description", "at", "line_no"]
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(obj, n_buckets: int):
-    """Hash bucket of a device name (NULL names share one bucket)."""
-    return F.pmod(F.xxhash64(F.coalesce(obj, F.lit("\u0000null"))), F.lit(n_buckets)).cast("int")
 
 
 def latest_per_device(events: DataFrame) -> DataFrame:
@@ -31,26 +25,13 @@ def latest_per_device(events: DataFrame) -> DataFrame:
     return latest.select("_s.*")
 
 
-def merge_status(status_path: str, batch: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_status(status_path: str, batch: DataFrame, batch_id: int) -> None:
     """Merge a batch of events (event-log layout with ``line_no`` or ``id``)
     into the status table at ``status_path``."""
-    spark = batch.sparkSession
     if "line_no" not in batch.columns:
         batch = batch.withColumnRenamed("id", "line_no")
-    fresh = latest_per_device(batch.select(*STATUS_COLUMNS)).withColumn("bucket", bucket_of(F.col("object"), n_buckets))
-    fresh = fresh.checkpoint()
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = read_if_exists(spark, status_path)
-    merged = fresh
-    if stored is not None:
-        old = stored.where(F.col("bucket").isin(touched)).select(*STATUS_COLUMNS, "bucket")
-        combined = old.unionByName(fresh)
-        merged = latest_per_device(combined.drop("bucket")).withColumn("bucket", bucket_of(F.col("object"), n_buckets))
-        merged = merged.checkpoint()
-    replace_partitions(merged, status_path, ["bucket"])
+    write_batch(latest_per_device(batch.select(*STATUS_COLUMNS)), status_path, batch_id)
 
 
 def read_status(status_path: str, spark) -> DataFrame:
-    return spark.read.parquet(status_path).select(*STATUS_COLUMNS)
+    return latest_per_device(read_batches(spark, status_path, STATUS).drop("batch_id"))

@@ -1,6 +1,6 @@
 """Disconnect counts in event-time windows, kept exact under late rows.
 
-Each micro-batch counts its own down events per key and window (a partial
+Each micro-batch counts its own down events per key and hour (a partial
 aggregate that combines map-side) and stores these partial counts under its
 batch id, replacing them if the batch is replayed. The final count of a
 window is the sum of its partial counts, so a row arriving days late still
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagekit.config import AnalysisConfig
+from outagekit.functions.time import hour_start
 from outagekit.operators.classify import DOWN, with_state
-from outagekit.streaming.runner import replace_partitions
 
 
 def down_events(events: DataFrame, vocabulary: DataFrame, config: AnalysisConfig) -> DataFrame:
@@ -23,22 +23,26 @@ def down_events(events: DataFrame, vocabulary: DataFrame, config: AnalysisConfig
     return with_state(events, vocabulary, config).where((F.col("state") == DOWN) & F.col("at").isNotNull())
 
 
-def hourly_counts(down: DataFrame) -> DataFrame:
-    """Down events per type and one-hour window [start, start + 1 h)."""
-    w = F.window("at", "1 hour")
-    return down.groupBy("type", w.start.alias("window_start")).agg(F.count(F.lit(1)).alias("disconnects"))
+def hourly_counts(down: DataFrame, key: str = "type") -> DataFrame:
+    """Down events per ``key`` and one-hour window [start, start + 1 h)."""
+    return down.groupBy(key, hour_start(F.col("at")).alias("window_start")).agg(F.count(F.lit(1)).alias("disconnects"))
 
 
-def sliding_counts(down: DataFrame, length: str = "24 hours", step: str = "1 hour") -> DataFrame:
-    """Down events per device and sliding window of ``length`` starting on
-    every ``step``; each event counts in every window that holds it."""
-    w = F.window("at", length, step)
-    return down.groupBy("object", w.start.alias("window_start")).agg(F.count(F.lit(1)).alias("disconnects"))
-
-
-def store_partials(counts: DataFrame, path: str, batch_id: int) -> None:
-    replace_partitions(counts.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+def sliding_counts(hourly: DataFrame, key: str = "object", hours: int = 24) -> DataFrame:
+    """Sums over windows of ``hours`` that start on every hour, from hourly
+    counts; an hour counts in every window that holds it."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
+    spread = hourly.select(key, "window_start", "disconnects", back.alias("_back"))
+    start = F.col("window_start") - F.make_dt_interval(hours=F.col("_back"))
+    return window_totals(spread.withColumn("window_start", start), [key, "window_start"])
 
 
 def window_totals(partials: DataFrame, keys: list[str]) -> DataFrame:
     return partials.groupBy(*keys).agg(F.sum("disconnects").alias("disconnects"))
+
+
+def begun_later(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The finished windows (a later one has begun) and the open ones."""
+    last = totals.agg(F.max("window_start").alias("_last"))
+    marked = totals.join(last)
+    return marked.where(F.col("window_start") < F.col("_last")).drop("_last"), marked.where(F.col("window_start") == F.col("_last")).drop("_last")

@@ -8,13 +8,16 @@ import pytest
 
 from outagekit.config import DEFAULT_CONFIG
 from outagekit.operators import models as MD
+from outagekit.operators.outages import offline_runs
 from outagekit.plans import queries as Q
+from outagekit.plans.availability import Availability
+from tests.fixtures import TL, make_device_types, make_log, make_vocabulary
 
 
 @pytest.fixture(scope="module")
 def series(spark, data_root):
     a = Q.analysis(spark, os.path.join(data_root, "sf0.01"))
-    return MD.monthly_series(a.by_device_and_month, MD.device_month_grid(a.raw_events, a.range)).cache()
+    return MD.monthly_series(a.outages, a.raw_events, MD.device_month_grid(a.raw_events, a.range), a.config).cache()
 
 
 def test_grid_is_complete(series):
@@ -69,3 +72,48 @@ def test_failure_risk_beats_chance(spark, data_root):
     assert len({r["object"] for r in scores}) == len(scores) > 0
     assert all(0.0 <= r["risk_next_day"] <= 1.0 for r in scores)
     assert scores[0]["holdout_auc"] > 0.6
+
+
+#: Made-up events: one device offline since 2 May, one that was down for an hour in March.
+OFFLINE = [
+    ("2028-03-01 00:00:00", TL, "X-0101-TL-AAA-01", "Connected", None),
+    ("2028-05-02 00:00:00", TL, "X-0101-TL-AAA-01", "Disconnected", None),
+    ("2028-03-05 10:00:00", TL, "X-0101-TL-AAA-02", "Disconnected", None),
+    ("2028-03-05 11:00:00", TL, "X-0101-TL-AAA-02", "Connected", None),
+    ("2028-05-31 23:00:00", TL, "X-0101-TL-AAA-02", "Status report", None),
+]
+
+
+def test_a_device_still_offline_counts_as_down(spark):
+    a = Availability(make_log(spark, OFFLINE), make_vocabulary(spark), make_device_types(spark))
+    series = MD.monthly_series(a.outages, a.raw_events, MD.device_month_grid(a.raw_events, a.range), a.config).cache()
+    found = {(r["object"][-1], r["month"]): r for r in series.collect()}
+    assert found["1", 5]["downtime_s"] == 30 * 86400 - 3600
+    assert found["1", 5]["up_percentage"] < 4 and found["1", 4]["up_percentage"] == 100
+    assert found["2", 3]["downtime_s"] == 3600
+    assert {(r["object"][-1], r["month"]) for r in MD.uptime_anomalies(series).where("anomaly").collect()} == {("1", 5)}
+    forecast = {r["object"][-1]: r["forecast_downtime_s"] for r in MD.downtime_forecast(series).collect()}
+    assert forecast["1"] > 30 * 86400 - 3600 > forecast["2"] == 0
+
+
+def test_later_events_leave_a_day_as_it_was(spark):
+    def days(records):
+        a = Availability(make_log(spark, records), make_vocabulary(spark), make_device_types(spark))
+        rows = MD.device_days(a.classified, offline_runs(a.classified, a.config)).collect()
+        return {(r["object"], str(r["day"])): tuple(r[c] for c in ("events", "down_events", "outage_starts", "downtime_s")) for r in rows}
+
+    later = [("2028-06-03 12:00:00", TL, "X-0101-TL-AAA-01", "Status report", None), ("2028-06-09 12:00:00", TL, "X-0101-TL-AAA-01", "Connected", None)]
+    before, after = days(OFFLINE), days(OFFLINE + later)
+    assert before["X-0101-TL-AAA-01", "2028-05-02"] == (1, 1, 1, 86400.0)
+    assert before["X-0101-TL-AAA-01", "2028-05-20"] == (0, 0, 0, 86400.0)
+    assert {k: v for k, v in before.items() if k[1] < "2028-05-31"} == {k: v for k, v in after.items() if k[1] < "2028-05-31"}
+    assert after["X-0101-TL-AAA-01", "2028-06-09"] == (1, 0, 0, 43200.0)
+
+
+def test_classifier_on_unseen_texts(spark):
+    # Made-up texts that equal no vocabulary entry, whatever the case and punctuation.
+    texts = {"Disconected": "disconnect", "Device disconnected again": "disconnect", "Connectd": "connect", "Status reports": "other", "The door open": "other"}
+    unknown = spark.createDataFrame([(t, 1) for t in texts], "event string, rows long")
+    got = MD.event_text_classifier(make_vocabulary(spark), unknown, DEFAULT_CONFIG).collect()
+    assert {r["method"] for r in got} == {"model"}
+    assert {r["event"]: r["predicted_class"] for r in got} == texts

@@ -14,6 +14,7 @@ from outagekit.plans.availability import Availability
 from outagekit.streaming import status as ST
 from outagekit.streaming.outage_store import OUTAGE_COLUMNS
 from outagekit.streaming.windows import down_events, hourly_counts, sliding_counts
+from tests.fixtures import TL, make_log, make_vocabulary, ts
 
 PARTS = 3
 
@@ -91,15 +92,84 @@ def test_window_streams_count_every_late_row(spark, sf, split_log, batch):
     assert _rows(hourly, ["type", "window_start", "disconnects"]) == _rows(hourly_counts(down), ["type", "window_start", "disconnects"])
     sliding = STR.sliding_disconnect_rate_stream(spark, sf, out, source=inbox, max_files_per_trigger=1)
     cols = ["object", "window_start", "disconnects"]
-    assert _rows(sliding, cols) == _rows(sliding_counts(down), cols)
+    assert _rows(sliding, cols) == _rows(sliding_counts(hourly_counts(down, "object")), cols)
     # Every down event falls in 24 hourly-started windows.
     assert sliding.agg(F.sum("disconnects")).collect()[0][0] == 24 * down.count()
 
 
 def test_status_merge_any_order_and_replay(spark, sf, split_log):
     path = os.path.join(tempfile.mkdtemp(prefix="outagekit-status-"), "status")
-    for part in [split_log[2], split_log[0], split_log[2], split_log[1]]:
-        ST.merge_status(path, spark.read.parquet(part))
+    for batch_id, part in enumerate([split_log[2], split_log[0], split_log[2], split_log[1]]):
+        ST.merge_status(path, spark.read.parquet(part), batch_id)
+    ST.merge_status(path, spark.read.parquet(split_log[0]), 1)
     log = spark.read.parquet(f"{sf}/device_log.parquet")
     expected = ST.latest_per_device(log.select(*ST.STATUS_COLUMNS))
     assert _rows(ST.read_status(path, spark), ST.STATUS_COLUMNS) == _rows(expected, ST.STATUS_COLUMNS)
+
+
+@pytest.fixture()
+def arriving(spark):
+    """A folder of tables, and a function that adds a file of made-up events to the log."""
+    home = tempfile.mkdtemp(prefix="outagekit-arriving-")
+    make_vocabulary(spark).write.parquet(f"{home}/event_vocabulary.parquet")
+    spark.createDataFrame([(TL, True)], "type string, structured boolean").write.parquet(f"{home}/device_types.parquet")
+    count = 0
+
+    def add(*records):
+        nonlocal count
+        log = make_log(spark, [(at, TL, device, event, None) for at, device, event in records])
+        log = log.withColumn("line_no", F.col("line_no") + count).coalesce(1)
+        log.write.mode("append").parquet(f"{home}/log")
+        count += len(records)
+
+    return home, add
+
+
+def test_a_late_event_cancels_an_outage(spark, arriving):
+    home, add = arriving
+    run = {job: lambda job=job: getattr(STR, job)(spark, home, f"{home}/out", source=f"{home}/log") for job in ("outage_stream", "monthly_refresh")}
+    add(("2028-03-01 08:00:00", "A", "Disconnected"), ("2028-03-01 10:00:00", "A", "Connected"))
+    assert [job().count() for job in run.values()] == [1, 1]
+    add(("2028-03-01 09:00:00", "A", "Status report"))
+    assert run["outage_stream"]().count() == 0
+    log = spark.read.parquet(f"{home}/log")
+    left = Availability(log, make_vocabulary(spark), spark.read.parquet(f"{home}/device_types.parquet")).by_device_and_month
+    assert _rows(run["monthly_refresh"](), BY_DEVICE_AND_MONTH_COLUMNS) == _rows(left, BY_DEVICE_AND_MONTH_COLUMNS) == []
+
+
+def test_streams_over_a_log_without_disconnects(spark, arriving):
+    home, add = arriving
+    add(("2028-03-01 08:00:00", "A", "Status report"))
+    for job in (STR.outage_stream, STR.monthly_refresh, STR.offline_alert_stream, STR.hourly_disconnects_stream, STR.sliding_disconnect_rate_stream):
+        assert job(spark, home, f"{home}/out", source=f"{home}/log").count() == 0
+
+
+def test_alerts_once_the_log_reaches_them(spark, arriving):
+    home, add = arriving
+
+    def alerted():
+        found = STR.offline_alert_stream(spark, home, f"{home}/out", source=f"{home}/log").collect()
+        assert {r["type"] for r in found} <= {TL}
+        return {r["object"]: (r["alert_at"], r["reconnected_at"]) for r in found}
+
+    add(
+        ("2028-03-01 08:00:00", "twice", "Disconnected"), ("2028-03-01 09:00:00", "twice", "Disconnected"), ("2028-03-01 09:05:00", "twice", "Connected"),
+        ("2028-03-01 08:00:00", "reporting", "Disconnected"), ("2028-03-01 08:10:00", "reporting", "Status report"),
+        ("2028-03-01 08:00:00", "brief", "Disconnected"), ("2028-03-01 08:30:00", "brief", "Connected"),
+        ("2028-03-01 09:59:00", "recent", "Disconnected"), ("2028-03-01 10:00:00", "clock", "Status report"),
+    )
+    first = {"twice": (ts("2028-03-01 08:30:00"), ts("2028-03-01 09:05:00")), "reporting": (ts("2028-03-01 08:30:00"), None)}
+    assert alerted() == first
+    add(("2028-03-01 10:29:00", "clock", "Status report"))
+    assert alerted() == first | {"recent": (ts("2028-03-01 10:29:00"), None)}
+
+
+def test_finished_windows_are_appended(spark, arriving):
+    home, add = arriving
+    add(("2028-03-01 08:10:00", "A", "Disconnected"), ("2028-03-01 09:10:00", "B", "Disconnected"))
+    STR.hourly_disconnects_stream(spark, home, f"{home}/out", source=f"{home}/log")
+    add(("2028-03-01 08:20:00", "C", "Disconnected"), ("2028-03-01 11:00:00", "A", "Disconnected"))
+    got = STR.hourly_disconnects_stream(spark, home, f"{home}/out", source=f"{home}/log")
+    assert {(r["window_start"].hour, r["disconnects"]) for r in got.collect()} == {(8, 2), (9, 1), (11, 1)}
+    job = STR.job_dir(spark, "hourly_disconnects_stream", f"{home}/log", f"{home}/out")
+    assert {r["window_start"].hour for r in STR._finished_windows(spark, job).current().collect()} == {8, 9}
