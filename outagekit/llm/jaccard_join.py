@@ -40,13 +40,13 @@ BROADCAST_ROWS = 500_000
 
 
 @lru_cache(maxsize=8)
-def _size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """Classes of set sizes as (first size, differing shingles that a linked pair can have at most, parts)."""
+def _size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
+    """Classes of set sizes as (first size, parts); parts outnumber the shingles in which a linked pair can differ."""
     classes, first = [], 1
     while first <= largest:
         beyond = max(int(first * max(1.5, 100 / percent)) + 1, first + 1)
         differ = 2 * (beyond - 1) * (100 - percent) // (100 + percent)
-        classes.append((first, differ, differ * 6 // 5 + 1))
+        classes.append((first, differ * 6 // 5 + 1))
         first = beyond
     return classes
 
@@ -55,25 +55,29 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two linked sets share at least one.
 
     A pair belongs to the size class of its larger set, so a set also has keys in the next class if a set of
-    that class can still be linked to it. In a class, at most `differ` parts of the hash range hold a difference;
-    a set with shingles in more parts agrees with its partner on one of them. For a set that chance put
-    into few parts, the first shingles in hash order serve besides: two linked sets share one of those.
+    that class can still be linked to it. A set of n shingles and a linked one differ in at most `reach` shingles,
+    so at most so many parts of the hash range hold a difference. If parts are ranked alike in all sets, the first
+    `reach` + 1 of each set therefore include one that both share. Parts with most shingles rank first, as chance
+    or a common passage hardly fills those alike. For a set that chance put into few parts, the first shingles in
+    hash order serve besides: two linked sets share one of those.
     """
     n = len(shingles)
     if not n:
         return shingles
     classes = _size_classes(percent, 1 << (2 * n).bit_length())
+    reach = n * (100 - percent) // percent
     own = max(k for k, c in enumerate(classes) if c[0] <= n)
     keys = []
     for k in (own, own + 1):
-        first, differ, parts = classes[k]
+        first, parts = classes[k]
         if k > own and 100 * n < percent * first:
             break
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.add.reduceat(mixed(shingles), starts)
-        keys.append(mixed(sums + part[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(2 * k)))
-        if len(starts) <= differ:
+        found = mixed(sums + part[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(2 * k))
+        keys.append(found[np.lexsort((found, -np.diff(starts, append=n)))[: reach + 1]])
+        if len(starts) <= reach:
             keys.append(mixed(shingles[: n - -(-percent * n // 100) + 1] + np.uint64(2 * k + 1)))
     return np.concatenate(keys)
 
