@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,14 @@ def test_components_of_long_chains_and_hubs(spark):
     links = spark.createDataFrame(chain + hub + hub[:3] + [(5, 5)], "a long, b long").select(F.col("b").alias("a"), F.col("a").alias("b"))
     found = {r.id: r.component_id for r in connected_components(links).collect()}
     assert found == {k: 100 for k in range(101, 161)} | {k: 7 for k in range(200, 400)}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_linked_sets_share_a_region_key(percent):
+    rng = np.random.default_rng(percent)
+    for size in np.exp(rng.uniform(0, 7, 1000)).astype(int):
+        one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        lost = rng.integers(0, size * (100 - percent) // 100 + 1)
+        added = rng.integers(0, 100 * (size - lost) // percent - size + 1)
+        other = np.unique(np.concatenate([rng.permutation(one)[lost:], rng.integers(0, 2**64, added, dtype=np.uint64)]))
+        assert len(np.intersect1d(jaccard_join.part_keys(one, percent), jaccard_join.part_keys(other, percent)))
