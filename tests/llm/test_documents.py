@@ -68,6 +68,60 @@ def test_benchmark_passages_with_their_places(spark, docs_of, no_docs):
     assert decontamination.scan_for_benchmark(no_docs, benchmark).count() == 0
 
 
+def licences_of(spark, texts):
+    files = spark.createDataFrame([(k, None, text) for k, text in enumerate(texts)], "doc_id long, path string, text string")
+    rows = {r.doc_id: r.licence for r in license_scan.find_licences(files).collect()}
+    return [rows[k] for k in range(len(texts))]
+
+
+def test_licences_from_whole_texts(spark):
+    texts = license_scan.licence_texts()
+    owner = "Copyright (c) 2020 Some One and others\n\n"
+    found = licences_of(spark, [owner + text for _, text in texts] + [" ".join(text.split()) for _, text in texts])
+    assert found == 2 * [name for name, _ in texts]
+
+
+def test_licences_from_headers_and_tags(spark):
+    code = "\n\nimport os\n\ndef size(path):\n    return os.stat(path).st_size\n"
+    gpl = """# This file is part of Sizes.
+#
+# Sizes is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# Sizes is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+#
+# You should have received a copy of the GNU General Public License
+# along with Sizes.  If not, see <https://www.gnu.org/licenses/>."""
+    apache = """/*
+ * Copyright 2019 Some One
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */"""
+    cases = {
+        gpl + code: "GPL-3.0",
+        gpl.replace("version 3", "version 2") + code: "GPL-2.0",
+        gpl.replace("GNU General", "GNU Lesser General") + code: "LGPL-3.0",
+        gpl.replace("GNU General", "GNU Affero General") + code: "AGPL-3.0",
+        apache + code: "Apache-2.0",
+        "// SPDX-License-Identifier: MIT" + code: "MIT",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */" + code: "GPL-2.0",
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)" + code: "(MIT OR Apache-2.0)",
+        "The tool reads sizes of files. Released under the MIT License. Reports and patches are welcome at any time.": "MIT",
+        "The tool reads files and is compatible with the MIT license of its parts, as the lawyers say.": None,
+        "She got a driving license in 1991 and drove all the way to the sea with her general practitioner." + code: None,
+    }
+    assert licences_of(spark, list(cases)) == list(cases.values())
+
+
 def test_licences_from_notices_and_directories(spark):
     files = [
         (1, "lib/LICENSE", "Licensed under the Apache License, Version 2.0."),
