@@ -1,7 +1,7 @@
 """A light reader for web pages: block elements and their text, with the features that tell articles from the rest.
 
 Unclosed paragraphs and list items, stray end tags and mark-up that breaks off are read as browsers read them.
-Scripts, styles, comments and the page head hold no text.
+Scripts, styles, comments, drawings, controls and the page head hold no text.
 """
 
 from __future__ import annotations
@@ -12,13 +12,24 @@ from typing import NamedTuple
 
 import numpy as np
 
+_ATTRIBUTES = r"""((?:[^>"']|"[^"]*"|'[^']*')*+)"""
+#: Elements whose content is read as plain characters up to their end tag, or else up to the end of the page.
+_RAW = "script|style|noscript|iframe|textarea|title"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
+    rf"|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*){_ATTRIBUTES}>"
     r"|</?[a-zA-Z!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
+#: Elements left out as a whole, if they are closed.
+_LEFT_OUT = frozenset("svg template select button".split())
+_LEFT_OUT_TAG = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<(/?)({'|'.join(sorted(_LEFT_OUT))})(?=[\s/>]){_ATTRIBUTES}>",
+    re.S | re.I,
+)
+#: What can stand in the page head; anything else ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta template".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: An element that the start of one of these tags closes if it is still open.
@@ -72,6 +83,23 @@ def _attribute_kinds(attributes: str) -> int:
     return found
 
 
+def _ends_of_left_out(html: str) -> dict[int, int]:
+    """Where the closed elements that are left out start and end. An end tag belongs to the last open start tag of its
+    name, so an element that is never closed takes no text with it."""
+    ends: dict[int, int] = {}
+    starts: dict[str, list[int]] = {tag: [] for tag in _LEFT_OUT}
+    for token in _LEFT_OUT_TAG.finditer(html):
+        if token[3] is None:
+            continue
+        tag = token[3].lower()
+        if not token[2]:
+            if tag != "svg" or not token[4].endswith("/"):
+                starts[tag].append(token.start())
+        elif starts[tag]:
+            ends[starts[tag].pop()] = token.end()
+    return ends
+
+
 def read_page(html: str) -> Page:
     parents, kinds, texts, linked = [-1], [0], {}, {}
     open_tags: list[tuple[str, int]] = [("#root", 0)]  # with the block node that text below belongs to
@@ -97,21 +125,36 @@ def read_page(html: str) -> Page:
         in_link -= sum(tag == "a" for tag, _ in open_tags[depth:])
         del open_tags[depth:]
 
+    def end_head() -> None:
+        nonlocal in_head
+        in_head = False
+        _close_open(open_tags, "head", frozenset(), close)
+
     def add(text: str) -> None:
         nonlocal link_chars
+        if in_head and text.strip():
+            end_head()
         if text and not in_head:
             text = unescape(text) if "&" in text else text
             pieces.append(text)
             link_chars += len(text) if in_link else 0
 
     at = 0
-    for token in _TOKEN.finditer(html):
+    left_out: dict[int, int] | None = None
+    while token := _TOKEN.search(html, at):
         add(html[at : token.start()])
         at = token.end()
         name = token[3]
         if name is None:
             continue
         tag = name.lower()
+        if tag in _LEFT_OUT:
+            if not token[2]:
+                left_out = _ends_of_left_out(html) if left_out is None else left_out
+                at = left_out.get(token.start(), at)
+            continue
+        if in_head and not token[2] and tag not in _IN_HEAD:
+            end_head()
         if tag == "br":
             pieces.append(" ")
         if tag in _VOID:
@@ -134,8 +177,6 @@ def read_page(html: str) -> Page:
             continue
         if tag == "head":
             in_head = True
-        elif tag == "body":
-            in_head = False
         end_text()
         if tag not in _KEEPS_PARAGRAPH:
             _close_open(open_tags, "p", _LISTS | {"td", "th", "div", "section", "article"}, close)

@@ -23,6 +23,20 @@ def test_article_without_what_surrounds_it(spark):
     assert html_extract.extract_articles(pages.limit(0)).count() == 0
 
 
+def test_text_after_unclosed_and_custom_elements():
+    def text(html):
+        return " ".join(" ".join(read_page(html).texts.values()).split())
+
+    assert text('<p>one <svg width="1"/> two</p><p>three</p><svg><title/><path d=""/></svg>four') == "one two three four"
+    assert text("<p>one <svg-icon></svg-icon> two</p><title-card>three</title-card><p>four") == "one two three four"
+    assert text("<p>one<svg><text>no</text><svg>no</svg>no</svg></p><button>no</button><select><option>no</select>two") == "one two"
+    assert text("<div><button></div><p>one</p><template><p>two</p><button>no</button><p>three") == "one two three"
+    assert text("<p>one</p><script>'</p><svg>'</script><p>two</p><textarea>no") == "one two"
+    assert text("<html><head><title>no</title><meta charset=utf-8><style>no</style><h1>one</h1><p>two") == "one two"
+    assert text("<head><title>no</title>\none<p>two</p>") == "one two"
+    assert text("<head><title>no</title></head><body>one") == "one"
+
+
 def test_unseen_layouts():
     model = html_extract.article_model()
     right = wrong = missed = 0
