@@ -1,7 +1,8 @@
 """From raw documents to token ids: languages, quality, near duplicates, test questions, tokens.
 
 Each stage is a function `(spark, docs, data_dir) -> DataFrame` that removes what it rejects from `docs` and
-keeps its columns; the last one gives the token ids. `run` applies all stages to the table `documents`.
+keeps its columns; the last one gives the token ids. Decisions apply to rows, by a key that the first stage adds as
+the column `row_key`, so documents without an id or with a repeated one are judged like all others. `run` applies all stages to the table `documents`.
 """
 
 from __future__ import annotations
@@ -23,29 +24,42 @@ BROADCAST_ROWS = 500_000
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rejected = stored(rejected.select("doc_id").where("doc_id IS NOT NULL").distinct(), "rejected")
-    return docs.join(F.broadcast(rejected) if rejected.count() <= BROADCAST_ROWS else rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = stored(rejected.select("row_key").distinct(), "rejected")
+    return docs.join(F.broadcast(rejected) if rejected.count() <= BROADCAST_ROWS else rejected, "row_key", "left_anti").select(docs.columns)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a key for each row. New keys are written, as they would differ when computed again."""
+    return docs if "row_key" in docs.columns else stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes documents without letters and those that resemble no labelled language."""
-    found = identify_languages(docs, docs)
+    docs = _keyed(docs)
+    found = identify_languages(docs, docs.select(F.col("doc_id").alias("row_key"), "text", "lang"), id_column="row_key")
     return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.4)))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes documents that the quality rules reject."""
-    return _without(docs, apply_quality_rules(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).where("NOT kept"))
+    docs = _keyed(docs)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").join(docs.select("doc_id", "row_key"), "doc_id")
+    return _without(docs, apply_quality_rules(docs, labels, id_column="row_key").where("NOT kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicate_classes(docs, words=5, percent=80).where("component_id <> doc_id"))
+    """Keeps the document with the smallest id of each group of near duplicates, and one row of it if it is repeated."""
+    docs = _keyed(docs)
+    groups = stored(near_duplicate_classes(docs, words=5, percent=80, id_column="row_key").select("row_key", "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("kept")).select("kept.row_key")
+    return _without(docs, groups.join(kept, "row_key", "left_anti"))
 
 
 def without_test_questions(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes documents that hold passages of the benchmark."""
-    return _without(docs, scan_for_benchmark(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("n_hit > 0"))
+    docs = _keyed(docs)
+    return _without(docs, scan_for_benchmark(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column="row_key").where("n_hit > 0"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
