@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outagekit.llm import byte_bpe, chat_format, decontamination, html_extract, jaccard_join, language_id, quality_rules, token_counts, token_store
+from outagekit.llm import byte_bpe, chat_format, decontamination, html_extract, jaccard_join, language_id, quality_rules, sharding, token_counts, token_store
 from outagekit.llm.storage import shared_folder
 
 
@@ -90,3 +90,9 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training text for every conversation that no longer one begins with."""
     return chat_format.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place in one of 16 shards for every document; the shards' numbers of documents differ by one at most."""
+    found = sharding.assign_shards(_table(spark, data_dir, "documents"), shards=16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
