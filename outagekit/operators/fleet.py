@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagekit.config import MICROS_PER_SECOND, AnalysisConfig
 from outagekit.functions.numeric import capacity_us, uptime_percentage
-from outagekit.functions.time import epoch_micros, hour_start
+from outagekit.functions.time import epoch_micros, hour_start, month_seconds
+from outagekit.operators.outages import with_device_parts
 from outagekit.operators.reports import counted
 
 
@@ -32,6 +36,42 @@ def fleet_uptime_all_devices(events: DataFrame, closed: DataFrame, obs_range: Da
     return joined.select("type", "devices", downtime.alias("downtime_us"), uptime_percentage(downtime, cap).alias("up_percentage"))
 
 
+def device_list(events: DataFrame, device_types: DataFrame | None, config: AnalysisConfig) -> DataFrame:
+    """Every device of the log with its type, that of its latest typed event, and its manufacturer."""
+    last_type = F.max_by("type", F.when(F.col("type").isNotNull() & F.col("at").isNotNull(), F.struct("at", "id")))
+    devices = events.where(F.col("object").isNotNull()).groupBy("object").agg(last_type.alias("type"))
+    return with_device_parts(devices, device_types, config).select("object", "type", "manufacturer")
+
+
+def availability_cube(devices: DataFrame, pieces: DataFrame, obs_range: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Uptime per type, manufacturer and month of the observation range, and for every combination of the three taken
+    as totals (``all_types``, ``all_manufacturers``, ``all_months``).
+
+    Every device of ``devices`` counts in every month, under its own type and manufacturer. ``pieces`` are the outages
+    cut at month starts. A device has one row a month and one for all months, so that counting rows counts devices.
+    """
+    span = obs_range.select("starting", "ending", F.explode(F.sequence(F.col("starting").cast("date"), F.add_months(F.col("ending").cast("date"), -1), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    months = span.select(F.lit(False).alias("all_months"), F.year("month_start").alias("year"), F.month("month_start").alias("month"), month_seconds(F.year("month_start"), F.month("month_start")).alias("seconds"))
+    whole = obs_range.where(F.col("seconds").isNotNull()).select(F.lit(True).alias("all_months"), F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"), "seconds")
+    months = months.unionByName(whole)
+
+    def totals(df: DataFrame, keys: list[str], *sums: Column) -> DataFrame:
+        flags = F.grouping("type").cast("boolean").alias("all_types"), F.grouping("manufacturer").cast("boolean").alias("all_manufacturers")
+        sets = [[*keys, *group] for group in (["type", "manufacturer"], ["type"], ["manufacturer"], [])]
+        return df.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in [*keys, "type", "manufacturer"]]).agg(*flags, *sums)
+
+    monthly = counted(pieces, config).where(F.col("object").isNotNull()).groupBy("object", "year", "month").agg(F.sum("duration_us").alias("us"))
+    each = monthly.withColumn("all_months", F.lit(False)).unionByName(
+        monthly.groupBy("object").agg(F.sum("us").alias("us")).withColumn("all_months", F.lit(True)), allowMissingColumns=True
+    )
+    down = totals(each.join(devices, "object"), ["all_months", "year", "month"], F.count(F.lit(1)).alias("devices_down"), F.sum("us").alias("downtime_us"))
+    fleet = totals(devices, [], F.count(F.lit(1)).alias("devices")).join(months)
+    keys = ["all_types", "all_manufacturers", "all_months", "type", "manufacturer", "year", "month"]
+    same = reduce(and_, [fleet[c].eqNullSafe(down[c]) for c in keys])
+    joined = fleet.join(down, same, "left").select(*[fleet[c] for c in keys], "devices", "seconds", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("devices_down", "downtime_us")])
+    return joined.select(*keys, "devices", "devices_down", "downtime_us", uptime_percentage(F.col("downtime_us"), capacity_us(F.col("seconds"), F.col("devices"))).alias("up_percentage"))
+
+
 def repair_and_failure_times(closed: DataFrame, config: AnalysisConfig) -> DataFrame:
     """Mean time to repair and mean time between failures per device.
 

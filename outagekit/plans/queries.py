@@ -16,15 +16,17 @@ from outagekit.operators import episodes as EP
 from outagekit.operators import fleet as FL
 from outagekit.operators import models as MD
 from outagekit.operators import quality as QC
+from outagekit.operators import survival as SV
 from outagekit.operators import views as V
 from outagekit.operators.outages import offline_runs
-from outagekit.plans import batch
 from outagekit.plans.availability import Availability
 from outagekit.plans.batch import run_batch
 from outagekit.sinks.csv_reports import export_report
 from outagekit.sinks.output import join_path, output_root, write_table
 from outagekit.sources import tables
-from outagekit.sources.export_lines import parse_lines
+from outagekit.sources.combine import first_copies, in_order
+from outagekit.sources.export_files import read_export_files
+from outagekit.sources.export_lines import check_lines, number_lines
 
 DEFAULT_OBJECT = "X-0000-T2-M2-2"
 DEFAULT_TYPE = "RSMP traffic light"
@@ -170,6 +172,22 @@ def fleet_uptime_all_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.fleet_uptime_all_devices(a.raw_events, a.closed_outages, a.range, a.config)
 
 
+def fleet_availability_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Monthly uptime over every device that ever logged an event, with all totals across type, manufacturer and month.
+
+    The device list is written as a table."""
+    a = analysis(spark, data_dir)
+    home = join_path(_output_dir(spark, output_dir), "fleet_availability_cube")
+    devices = write_table(FL.device_list(a.raw_events, a.device_types, a.config), join_path(home, "devices"))
+    return FL.availability_cube(devices, a.pieces, a.range, a.config)
+
+
+def time_to_failure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long devices of each type and manufacturer stay up after an outage."""
+    a = analysis(spark, data_dir)
+    return SV.survival_curves(SV.uptime_spells(a.closed_outages, a.by_last_seen, a.raw_events, a.config))
+
+
 def repair_and_failure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean time to repair and mean time between failures per device."""
     a = analysis(spark, data_dir)
@@ -236,10 +254,11 @@ def _output_dir(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def _export(spark: SparkSession, data_dir: str, name: str, output_dir: str | None, single_file: bool) -> DataFrame:
+    """Each export has a folder of its own, so that it never touches the tables and files of the batch run."""
     a = analysis(spark, data_dir)
-    out = _output_dir(spark, output_dir)
-    report = write_table(getattr(a, name), batch.table_dir(out, name))
-    return export_report(name, report, batch.export_path(out, name), a.config, single_file)
+    home = join_path(_output_dir(spark, output_dir), f"export_{name}")
+    report = write_table(getattr(a, name), join_path(home, "report"))
+    return export_report(name, report, join_path(home, f"{name}.csv"), a.config, single_file)
 
 
 def export_by_device(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = True) -> DataFrame:
@@ -280,10 +299,39 @@ def availability_batch(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ingest_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the raw export lines (``log_lines``) into the event log; bad
     lines go to a quarantine table with file, line number and reason."""
-    out = _output_dir(spark, output_dir)
-    parsed = parse_lines(tables.read_log_lines(spark, data_dir))
-    write_table(parsed.rejected, join_path(out, "tables", "quarantine"))
-    return write_table(parsed.events, join_path(out, "tables", "ingested_events"))
+    lines = tables.read_log_lines(spark, data_dir).where(F.col("line_no") > 1)
+    return _write_parsed(lines, join_path(_output_dir(spark, output_dir), "ingest_export_files"))
+
+
+def _write_parsed(records: DataFrame, home: str) -> DataFrame:
+    """Parse record lines once, write the good ones as an event log and the bad ones to quarantine, all under ``home``."""
+    parsed = number_lines(write_table(check_lines(records), join_path(home, "parsed_lines")))
+    write_table(parsed.rejected, join_path(home, "quarantine"))
+    return write_table(parsed.events, join_path(home, "events"))
+
+
+def all_exports_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Uptime per device over every export at hand: raw lines, the full log and the short log, in this order.
+
+    They become one event log without repeated records, written as a table, so a device's timeline may come from
+    several exports. The report is also written as ``by_device.csv``. A rerun replaces all of it."""
+    home = join_path(_output_dir(spark, output_dir), "all_exports_batch")
+    lines = _write_parsed(tables.read_log_lines(spark, data_dir).where(F.col("line_no") > 1), home)
+    log = first_copies(in_order([lines, tables.read_device_log(spark, data_dir), tables.read_short_log(spark, data_dir)]))
+    log = write_table(log, join_path(home, "combined_events"))
+    a = Availability(log, tables.read_event_vocabulary(spark, data_dir), tables.read_device_types(spark, data_dir))
+    report = write_table(a.by_device, join_path(home, "report"))
+    export_report("by_device", report, join_path(home, "by_device.csv"), a.config)
+    return report
+
+
+def import_export_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Import all CSV export files of ``folder``, in the long or the short layout, into one event log.
+
+    Records are numbered by file name, then by their place in the file. Bad ones go to a quarantine table with file,
+    record number and reason."""
+    home = join_path(_output_dir(spark, output_dir), "import_export_folder")
+    return _write_parsed(read_export_files(spark, folder, home), home)
 
 
 def ingest_short_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

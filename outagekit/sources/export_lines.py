@@ -11,6 +11,9 @@ A line with other than eight fields, or with a non-empty timestamp field
 that is not a valid time, is set aside with its file, line number and reason.
 Good lines are numbered from 1 in order of file name, then line number.
 
+Parsing (`check_lines`) and numbering (`number_lines`) are separate steps, so that a
+job can write the parsed lines once and take both good and bad ones from there.
+
 All parsing is done with Spark's own string and regex expressions. The
 numbering avoids one global window: lines are grouped in blocks of
 ``block_lines`` line numbers per file, good lines are counted per block (a
@@ -37,8 +40,9 @@ FIELD_SEPARATOR = ";"
 # quote stays part of the field.
 _FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"[^;]*+|[^;]*+)'
 _QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
-_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 FIELDS = ["at", "at_external", "type", "object", "category", "event", "user_name", "description"]
+SHORT_FIELDS = ["at", "type", "object", "event", "description"]
 TIME_FIELDS = ("at", "at_external")
 
 
@@ -66,40 +70,42 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_lines(lines: DataFrame, block_lines: int = 1_000_000) -> ParsedLines:
-    """Split, type and number the record lines of ``lines``."""
-    body = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", F.col("line").alias("_line")
-    )
+def check_lines(records: DataFrame) -> DataFrame:
+    """Split and type record lines (``file_name``, ``line_no``, ``line``).
+
+    Returns file_name, line_no, the eight fields and ``reason``: why the line is bad, or NULL. Lines have eight
+    fields, or the five of `SHORT_FIELDS` where the column ``layout`` says 5; the fields they lack are NULL.
+    """
+    layout = F.col("layout") if "layout" in records.columns else F.lit(len(FIELDS))
     # The split array comes out of a one-element explode so that it is a plain
     # column: the validity filter below is pushed under the projections, and
     # without this it would inline and rerun the split regex for every field
     # reference in the filter instead of once per line.
-    split = body.select("file_name", "line_no", F.explode(F.array(split_fields(F.col("_line")))).alias("_raw"))
-    n_fields = F.size("_raw")
-    values = split.select(
-        "file_name",
-        "line_no",
-        n_fields.alias("_n"),
-        *[field_value(F.get(F.col("_raw"), i)).alias(f"_{name}") for i, name in enumerate(FIELDS)],
-    )
-    typed = values.select(
-        "file_name",
-        "line_no",
-        "_n",
-        *[F.col(f"_{c}") for c in TIME_FIELDS],
-        *[parse_timestamp(F.col(f"_{c}")).alias(c) for c in TIME_FIELDS],
-        *[F.col(f"_{c}").alias(c) for c in FIELDS if c not in TIME_FIELDS],
-    )
+    split = records.select("file_name", "line_no", layout.alias("_layout"), F.explode(F.array(split_fields(F.col("line")))).alias("_raw"))
+
+    def raw(name: str) -> Column:
+        short = F.get(F.col("_raw"), SHORT_FIELDS.index(name)) if name in SHORT_FIELDS else F.lit(None)
+        return F.when(F.col("_layout") == len(SHORT_FIELDS), short).otherwise(F.get(F.col("_raw"), FIELDS.index(name)))
+
+    values = split.select("file_name", "line_no", "_layout", F.size("_raw").alias("_n"), *[field_value(raw(c)).alias(f"_{c}") for c in FIELDS])
+    typed = values.withColumns({c: parse_timestamp(F.col(f"_{c}")) if c in TIME_FIELDS else F.col(f"_{c}") for c in FIELDS})
     bad_time = F.lit(False)
     for c in TIME_FIELDS:
         bad_time = bad_time | (F.col(f"_{c}").isNotNull() & (F.col(f"_{c}") != "") & F.col(c).isNull())
-    reason = F.when(F.col("_n") != len(FIELDS), F.concat(F.lit("expected 8 fields, found "), F.col("_n").cast("string"))).when(
-        bad_time, F.lit("unreadable timestamp")
-    )
-    checked = typed.withColumn("_reason", reason)
-    rejected = checked.where(F.col("_reason").isNotNull()).select("file_name", "line_no", F.col("_reason").alias("reason"))
-    good = checked.where(F.col("_reason").isNull()).withColumn("_block", F.floor(F.col("line_no") / block_lines))
+    wrong_length = F.concat(F.lit("expected "), F.col("_layout").cast("string"), F.lit(" fields, found "), F.col("_n").cast("string"))
+    reason = F.when(F.col("_n") != F.col("_layout"), wrong_length).when(bad_time, F.lit("unreadable timestamp"))
+    return typed.select("file_name", "line_no", *FIELDS, reason.alias("reason"))
+
+
+def parse_lines(lines: DataFrame, block_lines: int = 1_000_000) -> ParsedLines:
+    """Split, type and number the record lines of ``lines``."""
+    return number_lines(check_lines(lines.where(F.col("line_no") > 1)), block_lines)
+
+
+def number_lines(checked: DataFrame, block_lines: int = 1_000_000) -> ParsedLines:
+    """Number the good lines of `check_lines` and set the bad ones apart."""
+    rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    good = checked.where(F.col("reason").isNull()).withColumn("_block", F.floor(F.col("line_no") / block_lines))
 
     counts = good.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_count"))
     running = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
