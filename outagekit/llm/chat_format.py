@@ -45,11 +45,11 @@ def format_conversations(
 ) -> DataFrame:
     """One text for every maximal conversation: each turn between `<|im_start|>` with its role and `<|im_end|>`.
 
-    A space breaks up such markers inside a turn. Returns `id_column`, `n_turns`, `n_logs` and `text`.
+    A space breaks up such markers inside a role or a turn. Returns `id_column`, `n_turns`, `n_logs` and `text`.
     """
     turns = _turns(conversations, id_column, turn_column, role_column, text_column)
-    plain = F.regexp_replace("text", r"<\|im_(start|end)\|>", "< |im_$1|>")
-    rendered = F.concat(F.lit("<|im_start|>"), F.col("role"), F.lit("\n"), plain, F.lit("<|im_end|>\n"))
+    role, text = (F.regexp_replace(c, r"<\|im_(start|end)\|>", "< |im_$1|>") for c in ("role", "text"))
+    rendered = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
     kept = turns.join(maximal_conversations(turns), "id").select("id", "n_turns", "n_logs", F.struct("turn", "x", "y", rendered.alias("text")).alias("piece")).distinct()
     pieces = F.array_sort(F.collect_list("piece"))
     texts = kept.groupBy("id").agg(F.first("n_turns").cast("long").alias("n_turns"), F.first("n_logs").alias("n_logs"), F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text"))

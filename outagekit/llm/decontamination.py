@@ -12,16 +12,28 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.llm.storage import id_and_bytes, releasing
+from outagekit.llm.storage import id_and_bytes, releasing, stored
 
 WINDOW_WORDS = 10
+#: A run of hit words: its words [first, end) and its characters [from, to).
+_RUN = ("first", "end", "from", "to")
+_RUN_TYPE = "struct<" + ", ".join(f"`{name}`: bigint" for name in _RUN) + ">"
+#: Sorted runs, with those that meet joined.
+_UNITED = """
+    aggregate(runs, slice(runs, 1, 0), (done, run) -> IF(
+        size(done) > 0 AND done[size(done) - 1].end >= run.first,
+        concat(slice(done, 1, size(done) - 1), array(named_struct(
+            'first', done[size(done) - 1].first, 'end', greatest(done[size(done) - 1].end, run.end),
+            'from', done[size(done) - 1].from, 'to', greatest(done[size(done) - 1].to, run.to)))),
+        concat(done, array(run))))
+"""
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _WORD = re.compile(rb"[^ ]+")
 
@@ -89,36 +101,52 @@ def original_spans(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int,
     return spans
 
 
-def scan_for_benchmark(
-    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", window_words: int = WINDOW_WORDS, automaton_bytes: int = 32 << 20
-) -> DataFrame:
-    """Reads every document once against all benchmark items.
-
-    Returns `id_column`, `n_words`, `n_hit` (words inside any occurrence of a window), `items` (sorted ids, as
-    text, of the items with occurring windows) and `spans` (character offsets of the hits in the original text).
-
-    Every task holds the automaton, so a benchmark of more than `automaton_bytes` of text is refused; scan it
-    in several calls.
-    """
-    size = benchmark.select(F.sum(F.length(F.col(text_column).cast("binary"))).alias("n")).first()["n"] or 0
-    if size > automaton_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than automaton_bytes={automaton_bytes}")
-    rows = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("binary").alias("body")).where("body IS NOT NULL").distinct().orderBy("item", "body").collect()
-    names, texts = [r["item"] for r in rows], tuple(bytes(r["body"]) for r in rows)
+def _scan(rows: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """Reads every row (row, id, body) once against `items` (item, body), which become one automaton in each worker."""
+    found = items.orderBy("item", "body").collect()
+    names, texts = [r["item"] for r in found], tuple(bytes(r["body"]) for r in found)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(texts, window_words)
         for batch in batches:
-            out: dict[str, list] = {"n_words": [], "n_hit": [], "items": [], "spans": []}
+            out: dict[str, list] = {"n_words": [], "items": [], "runs": []}
             for value in batch.column("body"):
                 text = value.as_py() or b""
-                n, runs, items = find_windows(text, automaton)
+                n, runs, places = find_windows(text, automaton)
                 out["n_words"].append(n)
-                out["n_hit"].append(sum(b - a for a, b in runs))
-                out["items"].append(sorted({names[i] for i in items if names[i] is not None}))
-                out["spans"].append([{"start": a, "end": b} for a, b in original_spans(text, runs)])
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(v, k) for v, k in zip(out.values(), kinds))], ["id", *out])
-
-    schema = "id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
-    return id_and_bytes(docs, id_column, text_column).mapInArrow(releasing(scan), schema).withColumnRenamed("id", id_column)
+                out["items"].append(sorted({names[i] for i in places if names[i] is not None}))
+                out["runs"].append([dict(zip(_RUN, (*run, *span))) for run, span in zip(runs, original_spans(text, runs))])
+            kinds = (pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct([(name, pa.int64()) for name in _RUN])))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), *(pa.array(v, k) for v, k in zip(out.values(), kinds))], ["row", "id", *out])
+
+    return rows.mapInArrow(releasing(scan), f"row long, id long, n_words long, items array<string>, runs array<{_RUN_TYPE}>")
+
+
+def scan_for_benchmark(
+    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", window_words: int = WINDOW_WORDS, automaton_bytes: int = 1 << 20
+) -> DataFrame:
+    """Reads every document against all benchmark items.
+
+    Returns `id_column`, `n_words`, `n_hit` (words inside any occurrence of a window), `longest_hit` (the most such words
+    in a row), `items` (sorted ids, as text, of the items with occurring windows) and `spans` (character offsets of the
+    hits in the original text).
+
+    An automaton takes some 400 times the room of its texts, so each holds about `automaton_bytes` of them. A larger
+    benchmark is dealt to several automata, and documents are read once with each; what they find is united.
+    """
+    rows = id_and_bytes(docs, id_column, text_column).withColumn("row", F.monotonically_increasing_id()).select("row", "id", "body")
+    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("binary").alias("body")).where("body IS NOT NULL").distinct()
+    parts = -(-(items.select(F.sum(F.length("body"))).first()[0] or 0) // automaton_bytes)
+    if parts <= 1:
+        found = _scan(rows, items, window_words)
+    else:
+        rows = stored(rows, "numbered-texts")
+        items = stored(items.withColumn("part", F.pmod(F.xxhash64("item", "body"), F.lit(parts))), "benchmark-parts")
+        first, *others = (stored(_scan(rows, items.where(F.col("part") == part), window_words).where(F.lit(part == 0) | (F.size("runs") > 0)), "hits") for part in range(parts))
+        found = reduce(DataFrame.unionAll, others, first).groupBy("row").agg(
+            F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs")
+        ).withColumn("runs", F.expr(_UNITED))
+    words = F.transform("runs", lambda r: r["end"] - r["first"])
+    spans = F.transform("runs", lambda r: F.struct(r["from"].alias("start"), r["to"].alias("end")))
+    n_hit = F.aggregate(words, F.lit(0).cast("long"), lambda total, n: total + n)
+    return found.select(F.col("id").alias(id_column), "n_words", n_hit.alias("n_hit"), F.coalesce(F.array_max(words), F.lit(0)).alias("longest_hit"), "items", spans.alias("spans"))

@@ -12,20 +12,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ATTRIBUTES = r"""((?:[^>"']|"[^"]*"|'[^']*')*+)"""
+#: Quotes hold a value only right behind its equals sign.
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))"
 #: Elements whose content is read as plain characters up to their end tag, or else up to the end of the page.
 _RAW = "script|style|noscript|iframe|textarea|title"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    rf"|<(/?)([a-zA-Z][^\s/>]*){_ATTRIBUTES}>"
+    rf"{_COMMENT}|<({_RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>"
     r"|</?[a-zA-Z!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 #: Elements left out as a whole, if they are closed.
 _LEFT_OUT = frozenset("svg template select button".split())
 _LEFT_OUT_TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<(/?)({'|'.join(sorted(_LEFT_OUT))})(?=[\s/>]){_ATTRIBUTES}>",
+    rf"{_COMMENT}|<({_RAW})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<(/?)({'|'.join(sorted(_LEFT_OUT))})(?=[\s/>])({_ATTRIBUTES})>",
     re.S | re.I,
 )
 #: What can stand in the page head; anything else ends it.

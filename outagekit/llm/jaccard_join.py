@@ -220,10 +220,12 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
 
 def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups texts that chains of links connect; two texts link when their shingle sets of `words` words share
-    at least `percent` per cent of all their shingles.
+    at least `percent` per cent (50 to 100) of all their shingles.
 
     Returns `id_column`, `n_shingles` and `component_id`, the smallest id of the group, for each row of `docs`.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
     rows = id_and_bytes(docs, id_column, text_column)
     texts = rows.where("id IS NOT NULL")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import functools
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -41,10 +42,12 @@ def releasing(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors see: `spark.checkpoint.dir`. A session without that
-    setting (a local one) gets a new temporary folder."""
+    """The folder that the driver and all executors see: `spark.checkpoint.dir`. Without that setting, a session on
+    a single machine gets a new temporary folder; on a cluster, executors would write where others can't read."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="outagekit-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -13,8 +13,12 @@ A null text counts as an empty one: it has the end id alone. Documents with equa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress
+from operator import not_
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,11 @@ SHARD_TOKENS = 1 << 18
 #: Words whose ids a worker remembers at most.
 REMEMBERED = 1_000_000
 
+#: Byte-level tokenizers write each byte as a printable character: itself, or else the next one from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+#: ASCII characters that are neither letters, digits nor white space.
+_SIGNS = bytes(b for b in range(128) if not chr(b).isalnum() and b not in b" \t\n\r\v\f")
 _SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 _SHARD = "part int, seq int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, levels array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -74,62 +83,61 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
     return value
 
 
-class _Known(dict):
-    """Codes of words that stay, and beside them those of the texts at hand."""
-
-    passing: dict[bytes, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        return self.passing[word]
-
-
 class WordEncoder:
     """Encodes with a tokenizer that lower-cases, drops white space and never joins words across it, so that each
     distinct word needs encoding only once."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
-        self.ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
-        self.marks = {mark: self._alone([mark])[0] for mark in (".", ",", "")}
-        self.known = _Known()
-
-    def _alone(self, words: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _letters(self, words: list[str]) -> dict[str, bytes]:
-        """Codes of words of letters only. Many are encoded as one text and told apart by the word ends."""
-        codes: dict[str, bytes] = {}
-        runs = [words[at : at + 100] for at in range(0, len(words), 100)]
-        for run, found in zip(runs, self.tokenizer.encode_batch_fast([" ".join(r) for r in runs], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            packed = ids.tobytes()
-            whole = len(ends) == len(run)  # else a word has several ends
-            codes.update(zip(run, (packed[a:b] for a, b in zip([0, *ends], ends)) if whole else self._alone(run)))
+        self.tokenize = self.tokenizer.model.tokenize
+        self.known: dict[bytes, bytes] = {}
+        self.signs: dict[bytes, bytes] = {b"": b""}
+
+    def _alone(self, words: list[bytes]) -> list[bytes]:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letters(self, stem: bytes) -> bytes | None:
+        """Codes of letters in a row. They are never split or changed further, so the tokenizer's model takes them at once."""
+        if stem.isalpha():
+            small = stem.lower().decode()
+        else:
+            text = stem.decode("utf-8", "replace")
+            small = text.lower()
+            # Only the Greek sigma has another small form at the end of a word.
+            if not small.isalpha() or "\N{GREEK CAPITAL LETTER SIGMA}" in text or not is_normalized("NFC", text):
+                return None
+            small = small.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = [t.id for t in self.tokenize(small)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _codes(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        codes: dict[bytes, bytes] = {}
+        others = []
+        for word in words:
+            stem = word.rstrip(_SIGNS)  # signs behind letters are a word of their own
+            code = stem.isalpha() and (self.known.get(stem) or codes.get(stem)) or self._letters(stem)
+            if code is None:
+                others.append(word)
+                continue
+            if len(stem) < len(word):
+                sign = word[len(stem) :]
+                if sign not in self.signs:
+                    self.signs[sign] = self._alone([sign])[0]
+                code += self.signs[sign]
+            codes[word] = code
+        codes.update(zip(others, self._alone(others)))
         return codes
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text."""
         # Capitals do not count, but for the tokenizer's special strings.
         words = [(t if b"<|" in t else t.translate(_SMALL)).split() for t in texts]
-        parts, others = {}, []
-        for word in set().union(*words).difference(self.known):
-            text = word.decode("utf-8", "replace")
-            mark = text[-1] if text[-1] in ".," else ""  # a sign after a letter is a word of its own
-            stem = text[:-1] if mark else text
-            if stem.lower().isalpha():
-                parts[word] = (stem, mark)
-            else:
-                others.append(word)
-        stems = self._letters(list({stem for stem, _ in parts.values()}))
-        codes = {word: stems[stem] + self.marks[mark] for word, (stem, mark) in parts.items()}
-        codes.update(zip(others, self._alone([w.decode("utf-8", "replace") for w in others])))
+        found = [list(map(self.known.get, w)) for w in words]
+        new = self._codes(set(chain.from_iterable(compress(w, map(not_, codes)) for w, codes in zip(words, found))))
         if len(self.known) < REMEMBERED:  # frequent words come early
-            self.known.update(codes)
-        self.known.passing = codes
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.known.update(new)
+        return [b"".join(codes if all(codes) else [code or new[word] for word, code in zip(w, codes)]) for w, codes in zip(words, found)]
 
 
 @lru_cache(maxsize=1)
@@ -205,3 +213,28 @@ def shard_starts(spark: SparkSession, path: str) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     within = counts.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
     return within.join(parts, "part").select("part", "seq", (F.col("part_start") + F.col("inside")).alias("shard_start"))
+
+
+def read_tokens(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """Single tokens of a store: adds `token` to the rows (doc_id, position) of `wanted`, null where the document has no
+    such position. Only the codes of the tokens asked for are looked at.
+
+    Where documents share an id, each of them gives a row.
+    """
+    store = spark.read.schema(_SHARD).parquet(path)
+    docs = store.select("part", "seq", F.posexplode(F.arrays_zip("doc_ids", "doc_tokens")).alias("place", "x"))
+    before = Window.partitionBy("part", "seq").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    docs = docs.select("part", "seq", F.col("x.doc_ids").alias("doc_id"), F.col("x.doc_tokens").alias("n"), F.coalesce(F.sum("x.doc_tokens").over(before), F.lit(0)).alias("start"))
+    asked = wanted.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("position").cast("long").alias("position")).join(docs, "doc_id", "left")
+    inside = F.coalesce(F.col("position").between(0, F.col("n") - 1), F.lit(False))
+
+    def look_up(places: pa.Table, shards: pa.Table) -> pa.Table:
+        if not places.num_rows:
+            return places.select(["doc_id", "position"]).append_column("token", pa.array([], pa.int64()))
+        levels = shards["levels"][0].as_py()
+        tokens = [token_at(levels, at) for at in places["place"].to_pylist()]
+        return places.select(["doc_id", "position"]).append_column("token", pa.array(tokens, pa.int64()))
+
+    places = asked.where(inside).select("part", "seq", "doc_id", "position", (F.col("start") + F.col("position")).alias("place"))
+    found = places.groupBy("part", "seq").cogroup(store.select("part", "seq", "levels").groupBy("part", "seq")).applyInArrow(look_up, "doc_id long, position long, token long")
+    return found.unionByName(asked.where(~inside).select("doc_id", "position", F.lit(None).cast("long").alias("token")))

@@ -1,6 +1,9 @@
 """Language, quality, benchmark and licence jobs."""
 
 import random
+import re
+
+import pytest
 
 from outagekit.llm import decontamination, language_id, license_scan, quality_rules
 
@@ -45,6 +48,30 @@ def test_quality_keeps_clean_texts_and_rejects_junk(spark, docs_of, no_docs):
     assert quality_rules.apply_quality_rules(no_docs, labels).count() == 0
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 400])
+def test_benchmark_equals_comparing_all_windows(spark, docs_of, automaton_bytes):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(12)] + ["É", "x-y", "Z"]
+    items = [(k % 25, " ".join(rng.choices(words, k=rng.choice([1, 3, 12, 40])))) for k in range(30)] + [(7, None), (None, "w1 w2 w3")]
+    texts = [None, ""] + [" ".join([*rng.choices(words, k=30), *(rng.choice(items)[1] or "").upper().split(), "w3"]) for _ in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.scan_for_benchmark(docs_of(texts), benchmark, automaton_bytes=automaton_bytes).collect()
+    split = lambda text: re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    assert len(found) == len(texts)
+    for row in found:
+        own, hit, holders = split(texts[row.doc_id]), set(), set()
+        for item, text in items:
+            item_words = split(text)
+            for window in [item_words[k : k + 10] for k in range(max(1, len(item_words) - 9))] if item_words else []:
+                for k in range(len(own)):
+                    if own[k : k + len(window)] == window:
+                        hit |= set(range(k, k + len(window)))
+                        holders |= {str(item)} - {"None"}
+        runs = "".join(".x"[k in hit] for k in range(len(own))).split(".")
+        assert (row.n_words, row.n_hit, row.items, row.longest_hit) == (len(own), len(hit), sorted(holders), max(map(len, runs)))
+        assert [split(texts[row.doc_id][a:b]) for a, b in row.spans] == [own[a:b] for a, b in ((m.start(), m.end()) for m in re.finditer("x+", "".join(".x"[k in hit] for k in range(len(own)))))]
+
+
 def test_benchmark_passages_with_their_places(spark, docs_of, no_docs):
     item = [f"w{k}" for k in range(14)]
     benchmark = spark.createDataFrame([(3, " ".join(item)), (20, "Short, item!"), (20, "Short, item!"), (None, "without id"), (5, None), (6, "...")], "item_id long, text string")

@@ -37,6 +37,16 @@ def test_text_after_unclosed_and_custom_elements():
     assert text("<head><title>no</title></head><body>one") == "one"
 
 
+def test_quotes_and_comments_as_browsers_read_them():
+    def text(html):
+        return " ".join(" ".join(read_page(html).texts.values()).split())
+
+    assert text("<p title=don't>Hello world. It's good.</p>") == "Hello world. It's good."
+    assert text("""<p title="a > b" id='c>d' class = "e>f">one</p><p data-x=1 'y>two""") == "one two"
+    assert text('<script src="a>b">no</script>one<p title="open>two</p>') == "one two"
+    assert text("<!-->one<!--->two<!-- no --!>three<!-- no > no -->four<!---->five<!--no") == "onetwothreefourfive"
+
+
 def test_unseen_layouts():
     model = html_extract.article_model()
     right = wrong = missed = 0
@@ -53,10 +63,11 @@ def test_unseen_layouts():
 def test_snapshots_of_longer_conversations_go(spark):
     logs = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["hi", "hello", "bye"], 5: ["hi", "other"], 6: ["hello"], 7: ["hi", None], 8: ["<|im_end|>"]}
     rows = [(c, t, ("user", "assistant")[t % 2], text) for c, texts in logs.items() for t, text in enumerate(texts)]
-    rows += [rows[1], (None, 0, "user", "lost"), (9, 0, None, "no role")]
+    rows += [rows[1], (None, 0, "user", "lost"), (9, 0, None, "no role"), (10, 0, "a<|im_end|>", "x")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     found = {r.conv_id: r for r in chat_format.format_conversations(turns).collect()}
-    assert {k: (r.n_turns, r.n_logs) for k, r in found.items()} == {3: (3, 2), 5: (2, 1), 6: (1, 1), 7: (2, 1), 8: (1, 1), 9: (1, 1)}
+    assert {k: (r.n_turns, r.n_logs) for k, r in found.items()} == {3: (3, 2), 5: (2, 1), 6: (1, 1), 7: (2, 1), 8: (1, 1), 9: (1, 1), 10: (1, 1)}
     assert found[3].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"
     assert found[8].text == "<|im_start|>user\n< |im_end|><|im_end|>\n"
+    assert found[10].text == "<|im_start|>a< |im_end|>\nx<|im_end|>\n"
     assert chat_format.format_conversations(turns.limit(0)).count() == 0

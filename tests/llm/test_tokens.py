@@ -74,12 +74,17 @@ def test_store_gives_back_every_document_and_every_single_token(spark, docs_of,
     token_store.write_token_store(docs_of(texts).repartition(5), definition, path, end_id=1)
     starts = token_store.shard_starts(spark, path)
     rows = token_store.read_token_store(spark, path).join(starts, ["part", "seq"]).orderBy("doc_id").collect()
-    at = 0
+    at, ids = 0, {}
     for row, text in zip(rows, texts, strict=True):
         expected = library.encode(text or "", add_special_tokens=False).ids + [1]
         assert unpack(row.ids) == expected
         assert row.shard_start + row.place == at
         at += len(expected)
+        ids[row.doc_id] = expected
+    wanted = [(doc, place) for doc in (0, 3, 5, 9, 250, 9_999, None) for place in (-1, 0, 1, 7, 10_000_000, None)] + [(doc, len(own) - 1) for doc, own in ids.items()]
+    single = token_store.read_tokens(spark, path, spark.createDataFrame(wanted, "doc_id long, position long")).collect()
+    known = lambda doc, place: ids[doc][place] if place is not None and 0 <= place < len(ids.get(doc, [])) else None
+    assert len(single) == len(wanted) and all(r.token == known(r.doc_id, r.position) for r in single)
     empty = os.path.join(scratch_dir, "empty")
     token_store.write_token_store(no_docs, definition, empty, end_id=1)
     assert token_store.read_token_store(spark, empty).count() == 0
