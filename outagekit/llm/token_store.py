@@ -236,5 +236,6 @@ def read_tokens(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
         return places.select(["doc_id", "position"]).append_column("token", pa.array(tokens, pa.int64()))
 
     places = asked.where(inside).select("part", "seq", "doc_id", "position", (F.col("start") + F.col("position")).alias("place"))
-    found = places.groupBy("part", "seq").cogroup(store.select("part", "seq", "levels").groupBy("part", "seq")).applyInArrow(look_up, "doc_id long, position long, token long")
+    codes = spark.read.schema(_SHARD).parquet(path).select("part", "seq", "levels").groupBy("part", "seq")
+    found = places.groupBy("part", "seq").cogroup(codes).applyInArrow(look_up, "doc_id long, position long, token long")
     return found.unionByName(asked.where(~inside).select("doc_id", "position", F.lit(None).cast("long").alias("token")))
