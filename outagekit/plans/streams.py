@@ -20,7 +20,7 @@ from outagekit.streaming import status as ST
 from outagekit.streaming import windows as W
 from outagekit.streaming.outage_store import OutageStore
 from outagekit.streaming.runner import event_stream, job_dir, run_available
-from outagekit.streaming.versions import VersionedTable, read_batches, write_batch
+from outagekit.streaming.versions import VersionedTable, merge_batches, read_batches, write_batch
 
 
 def _source(data_dir: str, source: str | None) -> str:
@@ -121,6 +121,7 @@ def _hourly_partials(spark, data_dir, name, key, output_dir, source, max_files_p
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(W.hourly_counts(W.down_events(batch, vocabulary, DEFAULT_CONFIG), key), partials, batch_id)
+        merge_batches(spark, partials, schema, batch_id, lambda rows, first: W.window_totals(rows, [key, "window_start"]))
         if after:
             after(totals(), home, batch_id)
 

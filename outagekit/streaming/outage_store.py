@@ -15,7 +15,7 @@ from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
 from outagekit.operators.outages import offline_runs
 from outagekit.plans.availability import Availability
 from outagekit.sinks.output import join_path
-from outagekit.streaming.versions import VersionedTable, read_batches, same, write_batch
+from outagekit.streaming.versions import VersionedTable, merge_batches, read_batches, same, write_batch
 
 EVENTS = "id bigint, at timestamp_ntz, type string, object string, event string"
 OUTAGES = "id bigint, type string, object string, starting timestamp_ntz, ending timestamp_ntz, duration_us bigint, prev_event string, event string"
@@ -53,7 +53,8 @@ class OutageStore:
     def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Availability]:
         """Store a batch of events (event-log layout). Returns its devices and the analysis of all their events."""
         write_batch(batch.select("id", "at", "type", "object", "event"), self.events_path, batch_id)
-        stored = self.events().where(F.col("batch_id") <= batch_id)
+        merge_batches(self.spark, self.events_path, EVENTS, batch_id)
+        stored = read_batches(self.spark, self.events_path, EVENTS, before=batch_id + 1)
         devices = stored.where(F.col("batch_id") == batch_id).select("object").distinct().checkpoint()
         theirs = stored.join(devices, same(stored, devices, ["object"]), "left_semi").drop("batch_id")
         layout = theirs.select("*", *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in batch.columns if c not in theirs.columns])

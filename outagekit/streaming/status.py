@@ -4,7 +4,7 @@ The latest event is the one with the greatest time, where no time counts as
 latest, ties to the highest line number. Picking it is a ``max_by``, which
 gives the same answer whatever the order or repetition of the batches. So a
 batch only adds its own devices' latest events, and reading the status picks
-the latest among the batches; nothing stored is read or rewritten by a batch.
+the latest among the batches. Every ten batches are merged, so few are left to read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.streaming.versions import read_batches, write_batch
+from outagekit.streaming.versions import merge_batches, read_batches, write_batch
 
 STATUS = "object string, type string, event string, description string, at timestamp_ntz, line_no bigint"
 STATUS_COLUMNS = ["object", "type", "event", "description", "at", "line_no"]
@@ -31,6 +31,7 @@ def merge_status(status_path: str, batch: DataFrame, batch_id: int) -> None:
     if "line_no" not in batch.columns:
         batch = batch.withColumnRenamed("id", "line_no")
     write_batch(latest_per_device(batch.select(*STATUS_COLUMNS)), status_path, batch_id)
+    merge_batches(batch.sparkSession, status_path, STATUS, batch_id, lambda rows, first: latest_per_device(rows))
 
 
 def read_status(status_path: str, spark) -> DataFrame:

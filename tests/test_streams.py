@@ -12,6 +12,7 @@ from outagekit.operators.reports import BY_DEVICE_AND_MONTH_COLUMNS
 from outagekit.plans import streams as STR
 from outagekit.plans.availability import Availability
 from outagekit.streaming import status as ST
+from outagekit.streaming import versions
 from outagekit.streaming.outage_store import OUTAGE_COLUMNS
 from outagekit.streaming.windows import down_events, hourly_counts, sliding_counts
 from tests.fixtures import TL, make_log, make_vocabulary, ts
@@ -173,3 +174,33 @@ def test_finished_windows_are_appended(spark, arriving):
     assert {(r["window_start"].hour, r["disconnects"]) for r in got.collect()} == {(8, 2), (9, 1), (11, 1)}
     job = STR.job_dir(spark, "hourly_disconnects_stream", f"{home}/log", f"{home}/out")
     assert {r["window_start"].hour for r in STR._finished_windows(spark, job).current().collect()} == {8, 9}
+
+
+def test_merged_batches_give_the_same_table(spark, scratch_dir, monkeypatch):
+    """Made-up tables over 27 batches, merged three at a time, with batches that run again and a merge that breaks off."""
+    monkeypatch.setattr(versions, "MERGED_AT_ONCE", 3)
+    table = versions.VersionedTable(spark, scratch_dir, "object string, n long", ["object"])
+    rows = {}
+    for batch_id in range(27):
+        changes = {f"d{batch_id % 5}": batch_id, f"d{batch_id}": None if batch_id % 4 == 0 else 1}
+        rows = {k: v for k, v in (rows | changes).items() if v is not None}
+        fresh = spark.createDataFrame(list(rows.items()), "object string, n long").coalesce(1)
+        for _ in range(1 + (batch_id in (8, 17, 20))):  # a batch can run again after a stop
+            table.merge(fresh, batch_id)
+        if batch_id == 11:
+            os.remove(f"{table.rows_path}/_merged/{9:09d}-{11:09d}/_SUCCESS")  # as if the job had stopped while merging
+        if batch_id in (7, 11, 20, 26):
+            assert {r.object: r.n for r in table.current().collect()} == rows
+            assert len(versions.folders_of(spark, table.rows_path)) <= 6
+    assert [os.path.basename(f) for f in versions.folders_of(spark, table.keys_path)] == [f"{0:09d}-{26:09d}"]
+
+
+def test_streams_over_merged_batches(spark, arriving, monkeypatch):
+    monkeypatch.setattr(versions, "MERGED_AT_ONCE", 2)
+    home, add = arriving
+    for hour in range(5):
+        add((f"2028-03-01 0{hour}:00:00", "A", "Disconnected"), (f"2028-03-01 0{hour}:20:00", "A", "Connected"), (f"2028-03-01 0{hour}:30:00", f"B{hour}", "Disconnected"))
+    found = {job: getattr(STR, job)(spark, home, f"{home}/out", source=f"{home}/log", max_files_per_trigger=1) for job in ("outage_stream", "last_seen_stream", "hourly_disconnects_stream")}
+    assert sorted((r.object, r.starting.hour) for r in found["outage_stream"].collect()) == [("A", hour) for hour in range(5)]
+    assert sorted(r.object for r in found["last_seen_stream"].collect()) == [f"B{hour}" for hour in range(5)]
+    assert sorted((r.window_start.hour, r.disconnects) for r in found["hourly_disconnects_stream"].collect()) == [(hour, 2) for hour in range(5)]
