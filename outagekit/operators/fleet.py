@@ -12,7 +12,7 @@ from outagekit.config import MICROS_PER_SECOND, AnalysisConfig
 from outagekit.functions.numeric import capacity_us, uptime_percentage
 from outagekit.functions.time import epoch_micros, hour_start, month_seconds
 from outagekit.operators.outages import with_device_parts
-from outagekit.operators.reports import counted
+from outagekit.operators.reports import counted, months_of
 
 
 def _with_range_seconds(df: DataFrame, obs_range: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def availability_cube(devices: DataFrame, pieces: DataFrame, obs_range: DataFram
     Every device of ``devices`` counts in every month, under its own type and manufacturer. ``pieces`` are the outages
     cut at month starts. A device has one row a month and one for all months, so that counting rows counts devices.
     """
-    span = obs_range.select("starting", "ending", F.explode(F.sequence(F.col("starting").cast("date"), F.add_months(F.col("ending").cast("date"), -1), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    months = span.select(F.lit(False).alias("all_months"), F.year("month_start").alias("year"), F.month("month_start").alias("month"), month_seconds(F.year("month_start"), F.month("month_start")).alias("seconds"))
+    year, month = F.year("month_start"), F.month("month_start")
+    months = months_of(obs_range).select(F.lit(False).alias("all_months"), year.alias("year"), month.alias("month"), month_seconds(year, month).alias("seconds"))
     whole = obs_range.where(F.col("seconds").isNotNull()).select(F.lit(True).alias("all_months"), F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"), "seconds")
     months = months.unionByName(whole)
 

@@ -3,12 +3,13 @@ than once, and how late events reach the central system."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagekit.config import AnalysisConfig
-from outagekit.functions.time import micros_between
+from outagekit.functions.time import hour_start, micros_between, month_start, next_month_start
 from outagekit.operators.classify import _collect_small
+from outagekit.operators.reports import months_of
 
 
 def event_vocabulary_audit(events: DataFrame, vocabulary: DataFrame, config: AnalysisConfig) -> DataFrame:
@@ -57,10 +58,38 @@ def reception_delay(events: DataFrame) -> DataFrame:
     )
 
 
-def active_devices_per_month_approx(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def active_devices_per_month_approx(events: DataFrame, relative_sd: float = 0.005) -> DataFrame:
     """Approximate distinct reporting devices per type and month (HyperLogLog++,
     mergeable partial sketches)."""
     timed = events.where(F.col("at").isNotNull())
     return timed.groupBy("type", F.year("at").alias("year"), F.month("at").alias("month")).agg(
         F.approx_count_distinct("object", rsd=relative_sd).alias("devices_approx")
     )
+
+
+def log_coverage(events: DataFrame, obs_range: DataFrame) -> DataFrame:
+    """For every type and calendar month of the observation range: its events, the days without any and the longest
+    stretch without any.
+
+    Events are first put together by time, then by hour with the longest gap inside each, so that no step holds more
+    than an hour's times or a month's hours of a type, however many events there are.
+    """
+    times = events.where(F.col("at").isNotNull()).groupBy("type", "at").agg(F.count(F.lit(1)).alias("n")).withColumn("hour", hour_start(F.col("at")))
+    earlier = F.lag("at").over(Window.partitionBy("type", "hour").orderBy("at"))
+    hours = times.withColumn("gap", micros_between(earlier, F.col("at"))).groupBy("type", "hour").agg(
+        F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap")
+    )
+    before = F.lag("last").over(Window.partitionBy("type", month_start(F.col("hour"))).orderBy("hour"))
+    hours = hours.withColumn("silence", F.greatest("gap", micros_between(F.coalesce(before, month_start(F.col("hour"))), F.col("first"))))
+    heard = hours.groupBy("type", month_start(F.col("hour")).alias("month")).agg(
+        F.sum("n").alias("n"), F.countDistinct(F.col("hour").cast("date")).alias("days"), F.max("silence").alias("silence"), F.max("last").alias("last")
+    )
+    months = months_of(obs_range).select(F.col("month_start").cast("timestamp_ntz").alias("start"))
+    grid = heard.select(F.col("type").alias("of_type")).distinct().join(months)
+    joined = grid.join(heard, grid["of_type"].eqNullSafe(heard["type"]) & (grid["start"] == heard["month"]), "left")
+    start, end = F.col("start"), next_month_start(F.col("start"))
+    return joined.select(
+        F.col("of_type").alias("type"), F.year(start).alias("year"), F.month(start).alias("month"), F.coalesce("n", F.lit(0).cast("long")).alias("events"),
+        (F.datediff(end, start) - F.coalesce("days", F.lit(0))).cast("int").alias("silent_days"),
+        F.greatest("silence", micros_between(F.coalesce("last", start), end)).alias("longest_silence_us"),
+    )

@@ -62,6 +62,12 @@ def observation_range(events: DataFrame) -> DataFrame:
     )
 
 
+def months_of(obs_range: DataFrame) -> DataFrame:
+    """The calendar months of the observation range, by their first day (``month_start``)."""
+    last = F.add_months(F.col("ending").cast("date"), -1)
+    return obs_range.select(F.explode(F.sequence(F.col("starting").cast("date"), last, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+
+
 def counted(df: DataFrame, config: AnalysisConfig) -> DataFrame:
     """Outages or pieces long enough to count (inclusive); NULL lengths drop."""
     return df.where(F.col("duration_us") >= F.lit(config.minimum_outage_us))

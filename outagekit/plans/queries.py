@@ -244,6 +244,12 @@ def reception_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return QC.reception_delay(tables.read_device_log(spark, data_dir))
 
 
+def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, silent days and the longest silence of every type and month: does the log cover whole months?"""
+    a = analysis(spark, data_dir)
+    return QC.log_coverage(a.raw_events, a.range)
+
+
 def active_devices_per_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reporting devices per type and month."""
     return QC.active_devices_per_month_approx(tables.read_device_log(spark, data_dir))
