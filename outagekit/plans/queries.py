@@ -15,6 +15,7 @@ from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
 from outagekit.operators import episodes as EP
 from outagekit.operators import fleet as FL
 from outagekit.operators import models as MD
+from outagekit.operators import precursors as PR
 from outagekit.operators import quality as QC
 from outagekit.operators import survival as SV
 from outagekit.operators import views as V
@@ -188,6 +189,12 @@ def time_to_failure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.survival_curves(SV.uptime_spells(a.closed_outages, a.by_last_seen, a.raw_events, a.config))
 
 
+def outage_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much oftener an outage follows a warning or other event within a day than is usual for the same devices."""
+    a = analysis(spark, data_dir)
+    return PR.outage_precursors(a.raw_events, a.vocabulary, PR.times_before_outages(a.closed_outages, a.config), a.range)
+
+
 def repair_and_failure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean time to repair and mean time between failures per device."""
     a = analysis(spark, data_dir)

@@ -108,3 +108,31 @@ def test_combined_log_counts_each_record_once(spark, odd_dir, scratch_dir):
     assert first == normalise(Q.by_device(spark, f"{scratch_dir}/tables").collect())
     assert first == normalise(Q.all_exports_batch(spark, odd_dir, scratch_dir).collect())  # a rerun replaces its output
     assert os.path.isfile(f"{scratch_dir}/all_exports_batch/by_device.csv")
+
+
+@pytest.mark.parametrize("rows_per_slot", [4_000_000, 7])
+def test_precursors_equal_a_plain_version(spark, odd_dir, rows_per_slot, monkeypatch):
+    monkeypatch.setattr(Q, "analysis", lambda s, d: Availability.from_tables(s, d, AnalysisConfig(rows_per_slot=rows_per_slot)))
+    starts = defaultdict(list)
+    for r in Q.analysis(spark, odd_dir).closed_outages.collect():
+        if r.object is not None and r.duration_us >= 5 * MINUTES:
+            starts[r.object].append(r.starting)
+    span = Q.observation_range(spark, odd_dir).first()
+    share = {}
+    for obj, own in starts.items():
+        covered, read = dt.timedelta(0), span.starting
+        for start in sorted(own):
+            since = max(start - DAY, read)
+            covered += max(start - since, dt.timedelta(0))
+            read = max(read, start)
+        share[obj] = covered / (span.ending - span.starting)
+    other = {e for (e,) in rows_of(odd_dir, "SELECT event FROM event_vocabulary WHERE class = 'other'")}
+    signs = defaultdict(list)
+    for type_, event, obj, at in rows_of(odd_dir, 'SELECT type, event, object, "at" FROM device_log WHERE "at" IS NOT NULL AND object IS NOT NULL'):
+        if event in other:
+            signs[type_, event].append((obj, any(at < s <= at + DAY for s in starts[obj])))
+    expected = {k: (len(own), len({obj for obj, _ in own}), sum(hit for _, hit in own), sum(share.get(obj, 0) for obj, _ in own)) for k, own in signs.items()}
+    found = {(r.type, r.event): r for r in Q.outage_precursors(spark, odd_dir).collect()}
+    assert {k: (r.signs, r.devices, r.followed) for k, r in found.items()} == {k: v[:3] for k, v in expected.items()}
+    for k, (_, _, followed, usual) in expected.items():
+        assert found[k].expected == pytest.approx(usual) and found[k].lift == (pytest.approx(followed / usual) if usual else None)
