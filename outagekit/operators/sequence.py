@@ -2,7 +2,8 @@
 
 The plain form is one window partitioned by the key. A single busy key (one
 device can hold a large share of a fleet's events) would then land in one
-task, so keys with more than ``rows_per_slot`` rows are cut into time slots:
+task, so keys with more than ``rows_per_slot`` rows are cut into time slots of
+about that many rows each, however unevenly they are spread over time:
 the window runs per (key, slot), and only the first and last row of every
 slot go through a second, much smaller window per key that links each slot
 to its neighbours. The result is the same as the plain window; the work for a
@@ -19,30 +20,45 @@ from outagekit.functions.time import epoch_micros
 
 _SLOT = "_slot"
 _HOT_KEY = "_hot_key"
-_LO = "_slot_origin"
-_WIDTH = "_slot_width"
+_CUTS = "_slot_starts"
 _FIRST = "_slot_first"
 _LAST = "_slot_last"
 _LAST_SLOT = 2**62  # slot of rows without a time; they sort after every timed row
 
 
 def hot_keys(df: DataFrame, key: str, time_col: str, rows_per_slot: int) -> DataFrame:
-    """Keys with more than ``rows_per_slot`` timed rows, with the origin and
-    width (µs) of their time slots.
+    """Keys with more than ``rows_per_slot`` timed rows, at most ``rows / rows_per_slot`` of them. Counts combine
+    map-side, also those of the hot key itself."""
+    counts = df.where(F.col(time_col).isNotNull()).groupBy(F.col(key).alias(_HOT_KEY)).count()
+    return counts.where(F.col("count") > rows_per_slot).select(_HOT_KEY)
 
-    Each key is counted with a partial aggregate, so the hot key itself is
-    combined map-side. The result has at most ``rows / rows_per_slot`` rows.
-    """
-    t = epoch_micros(F.col(time_col))
-    stats = (
-        df.where(F.col(time_col).isNotNull())
-        .groupBy(F.col(key).alias(_HOT_KEY))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias(_LO), F.max(t).alias("_hi"))
-        .where(F.col("_n") > rows_per_slot)
-    )
-    slots = F.ceil(F.col("_n") / F.lit(rows_per_slot))
-    width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col(_LO) + 1) / slots).cast("long"))
-    return stats.select(_HOT_KEY, _LO, width.alias(_WIDTH))
+
+def slot_starts(df: DataFrame, hot: DataFrame, key: str, time_col: str, rows_per_slot: int) -> DataFrame:
+    """The seconds at which the time slots of the ``hot`` keys start, as a sorted array.
+
+    Their rows are counted by second, and a slot ends with the second that fills it. All starts together number at
+    most ``rows / rows_per_slot`` and one for each key."""
+    timed = df.where(F.col(time_col).isNotNull()).select(F.col(key).alias("_key"), _second(time_col).alias("_second"))
+    seconds = timed.join(hot, timed["_key"].eqNullSafe(hot[_HOT_KEY])).groupBy(_HOT_KEY, "_second").count()
+    before = Window.partitionBy(_HOT_KEY).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    slot = F.floor(F.coalesce(F.sum("count").over(before), F.lit(0)) / rows_per_slot)
+    starts = seconds.withColumn(_SLOT, slot).groupBy(_HOT_KEY, _SLOT).agg(F.min("_second").alias("_second"))
+    return starts.groupBy(_HOT_KEY).agg(F.sort_array(F.collect_list("_second")).alias(_CUTS))
+
+
+def _second(time_col: str) -> Column:
+    return F.floor(epoch_micros(F.col(time_col)) / 1_000_000)
+
+
+def _slot_of(second: Column) -> Column:
+    """The last slot that starts at or before ``second``, by bisection: every step tries half the stride of the one before."""
+    strides = F.array(*[F.lit(1 << k) for k in range(24, -1, -1)])
+
+    def step(slot: Column, stride: Column) -> Column:
+        further = slot + stride
+        return F.when((further < F.size(_CUTS)) & (F.get(F.col(_CUTS), further) <= second), further).otherwise(slot)
+
+    return F.aggregate(strides, F.lit(0), step)
 
 
 def _slotted(df: DataFrame, key: str, time_col: str, config: AnalysisConfig) -> DataFrame | None:
@@ -52,16 +68,18 @@ def _slotted(df: DataFrame, key: str, time_col: str, config: AnalysisConfig) ->
     n_hot = hot.count()
     if n_hot == 0:
         return None
-    side = F.broadcast(hot) if n_hot <= config.broadcast_row_limit else hot
+    side = slot_starts(df, hot, key, time_col, config.rows_per_slot)
+    if n_hot <= config.broadcast_row_limit:
+        # As plain rows, so that chained steps don't repeat the whole plan of `df` for them.
+        side = F.broadcast(df.sparkSession.createDataFrame(side.collect(), side.schema))
     joined = df.join(side, df[key].eqNullSafe(side[_HOT_KEY]), "left").drop(_HOT_KEY)
-    t = epoch_micros(F.col(time_col))
     slot: Column = (
         F.when(F.col(time_col).isNull(), F.lit(_LAST_SLOT))
-        .when(F.col(_WIDTH).isNull(), F.lit(0))
-        .otherwise(F.floor((t - F.col(_LO)) / F.col(_WIDTH)))
+        .when(F.col(_CUTS).isNull(), F.lit(0))
+        .otherwise(_slot_of(_second(time_col)))
         .cast("long")
     )
-    return joined.withColumn(_SLOT, slot).drop(_LO, _WIDTH)
+    return joined.withColumn(_SLOT, slot).drop(_CUTS)
 
 
 def running_sum(
