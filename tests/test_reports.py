@@ -6,9 +6,12 @@ import os
 from pyspark.sql import functions as F
 
 from outagekit.config import DEFAULT_CONFIG
+from outagekit.functions.text import duration_seconds, duration_text
 from outagekit.operators import outages as O
 from outagekit.operators import reports as R
 from outagekit.plans import queries as Q
+from outagekit.plans.availability import TABLE_NAMES
+from outagekit.sinks.csv_reports import EXPORT_ORDER
 
 DAY_US = 86_400_000_000
 
@@ -48,3 +51,24 @@ def test_offline_list_reads_no_ordered_timeline(spark):
         F.when(F.col("event") == "Connected", "up").otherwise("down").alias("state"),
     )
     assert [r["object"] for r in O.by_last_seen(events).collect()] == ["b"]
+
+
+def test_batch_tables_stay_readable_after_every_export(spark, odd_dir, scratch_dir):
+    report = Q.availability_batch(spark, odd_dir, scratch_dir)
+    before = sorted(map(str, report.collect()))
+    for name in EXPORT_ORDER:
+        rows = getattr(Q, f"export_{name}")(spark, odd_dir, scratch_dir).collect()
+        with open(f"{scratch_dir}/export_{name}/{name}.csv", encoding="utf-8", newline="") as file:
+            found = list(csv.DictReader(file))
+        assert [r["type"] for r in found] == [r["type"] or "" for r in rows] and list(found[0]) == list(rows[0].asDict())
+    assert all(spark.table(name).count() > 0 for name in TABLE_NAMES)
+    assert sorted(map(str, report.collect())) == before
+
+
+def test_durations_as_text_and_seconds(spark):
+    expected = {
+        0: ("00:00:00", 0), 4_380: ("01:13:00", 4_380), 86_400: ("1 day", 86_400), 43 * 86_400 + 4_380: ("1 mon 13 days 01:13:00", 43 * 86_400 + 4_380),
+        810 * 86_400: ("2 years 3 mons", 810 * 86_400 + 2 * 453_600), 1.25: ("00:00:01.25", 1), 1.5: ("00:00:01.5", 2),
+    }
+    rows = spark.createDataFrame([(s, int(s * 1_000_000)) for s in map(float, expected)], "s double, us long")
+    assert {r.s: (r.text, r.seconds) for r in rows.select("s", duration_text(F.col("us")).alias("text"), duration_seconds(F.col("us")).alias("seconds")).collect()} == expected
