@@ -6,6 +6,8 @@ the session time zone or daylight-saving changes.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
+def order_number(ts: Column, tie: Column) -> Column:
+    """One number that orders rows by time, no time last, then by the long ``tie``. Its greatest and least values are
+    found by a hash aggregate, those of a struct only after a sort."""
+    micros = F.coalesce(epoch_micros(ts), F.lit(10**18)).cast("decimal(19,0)")
+    return micros * F.lit(Decimal(2 * 10**19)) + tie.cast("decimal(19,0)")
+
+
 def month_seconds(year: Column, month: Column) -> Column:
     """Length in seconds of calendar month ``year``-``month``."""
     days = F.day(F.last_day(F.make_date(year, month, F.lit(1))))

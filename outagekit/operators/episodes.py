@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outagekit.config import MICROS_PER_SECOND, AnalysisConfig
+from outagekit.config import MICROS_PER_SECOND
 from outagekit.functions.time import micros_between
-from outagekit.operators.sequence import running_sum, with_neighbours
+from outagekit.operators.sequence import TimeSlots, running_sum, with_neighbours
 
 
-def merged_episodes(closed: DataFrame, config: AnalysisConfig, max_gap_seconds: int = 600) -> DataFrame:
+def merged_episodes(closed: DataFrame, slots: TimeSlots, max_gap_seconds: int = 600) -> DataFrame:
     """Per device, outages (ordered by start, then id) join one episode while
     each starts less than ``max_gap_seconds`` after the previous one ends.
 
@@ -24,11 +24,11 @@ def merged_episodes(closed: DataFrame, config: AnalysisConfig, max_gap_seconds:
     summed outage length.
     """
     rows = closed.select("id", "object", "starting", "ending", "duration_us")
-    linked = with_neighbours(rows, "object", "starting", "id", ["id", "ending"], config)
+    linked = with_neighbours(rows, "object", "starting", "id", ["id", "ending"], slots)
     gap = micros_between(F.col("prev_ending"), F.col("starting"))
     opens = F.when(F.col("prev_id").isNull() | (gap >= max_gap_seconds * MICROS_PER_SECOND), 1).otherwise(0)
     flagged = linked.withColumn("_opens", opens)
-    numbered = running_sum(flagged, "object", "starting", ["id"], "_opens", "_episode", config)
+    numbered = running_sum(flagged, "object", "starting", ["id"], "_opens", "_episode", slots)
     return numbered.groupBy("object", "_episode").agg(
         F.min("starting").alias("episode_start"),
         F.max("ending").alias("episode_end"),
@@ -37,7 +37,7 @@ def merged_episodes(closed: DataFrame, config: AnalysisConfig, max_gap_seconds:
     ).drop("_episode")
 
 
-def intersection_wide_outages(closed: DataFrame, config: AnalysisConfig, minimum_devices: int = 2) -> DataFrame:
+def intersection_wide_outages(closed: DataFrame, slots: TimeSlots, minimum_devices: int = 2) -> DataFrame:
     """Per non-empty intersection (``ag``), the maximal intervals
     [starting, ending) during which at least ``minimum_devices`` of its
     devices are inside an outage, with the most devices down at once.
@@ -52,12 +52,12 @@ def intersection_wide_outages(closed: DataFrame, config: AnalysisConfig, minimum
         c.select("ag", F.col("ending").alias("t"), F.lit(-1).alias("d"))
     )
     net = steps.groupBy("ag", "t").agg(F.sum("d").alias("d"))
-    counted = running_sum(net, "ag", "t", [], "d", "down", config)
-    linked = with_neighbours(counted, "ag", "t", "t", ["down"], config)
+    counted = running_sum(net, "ag", "t", [], "d", "down", slots)
+    linked = with_neighbours(counted, "ag", "t", "t", ["down"], slots)
     busy = F.col("down") >= minimum_devices
     was_busy = F.coalesce(F.col("prev_down") >= minimum_devices, F.lit(False))
     flagged = linked.withColumn("_opens", F.when(busy & ~was_busy, 1).otherwise(0))
-    islands = running_sum(flagged, "ag", "t", [], "_opens", "_island", config)
+    islands = running_sum(flagged, "ag", "t", [], "_opens", "_island", slots)
     return (
         islands.where(busy)
         .groupBy("ag", "_island")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from outagekit.config import AnalysisConfig
 from outagekit.functions.devices import DEVICE_PARTS, device_parts
-from outagekit.functions.time import micros_between
+from outagekit.functions.time import micros_between, order_number
 from outagekit.operators.classify import DOWN, UP, with_state, with_structured
-from outagekit.operators.sequence import with_neighbours
+from outagekit.operators.sequence import TimeSlots, with_neighbours
 
 DOWNTIME_COLUMNS = ["id", "type", "object", "year", "month", "ag", "starting", "ending", "duration_us", "prev_event", "event"]
 PERIOD_COLUMNS = ["object", "type", "manufacturer", "year", "month", "starting", "ending", "duration_us"]
@@ -49,7 +49,7 @@ def enriched_events(
     return df.withColumns({"year": F.year("at"), "month": F.month("at")})
 
 
-def device_timeline(events: DataFrame, config: AnalysisConfig) -> DataFrame:
+def device_timeline(events: DataFrame, slots: TimeSlots) -> DataFrame:
     """Each classified event with its device's previous event (``prev_id``,
     ``prev_at``, ``prev_event``, ``prev_state``) and the id of the next one
     (``next_id``).
@@ -58,7 +58,7 @@ def device_timeline(events: DataFrame, config: AnalysisConfig) -> DataFrame:
     and calendar fields are derived afterwards from the far fewer outage rows.
     """
     narrow = events.select("id", "at", "type", "object", "event", "state")
-    return with_neighbours(narrow, "object", "at", "id", ["id", "at", "event", "state"], config)
+    return with_neighbours(narrow, "object", "at", "id", ["id", "at", "event", "state"], slots)
 
 
 def _is_closed():
@@ -165,16 +165,16 @@ def downtime_periods(pieces: DataFrame) -> DataFrame:
     return pieces.select(*PERIOD_COLUMNS)
 
 
-def offline_runs(events: DataFrame, config: AnalysisConfig) -> DataFrame:
+def offline_runs(events: DataFrame, slots: TimeSlots) -> DataFrame:
     """Spans from a device's first disconnect to its next connect, whatever other events lie between; the last
     span has no end if no connect followed. What a span shows up to some moment never depends on later events.
 
     ``events`` has a ``state`` column. Returns object, type, down_at, reconnected_at and down_event."""
     carry = ["id", "at", "state", "type", "event"]
     known = events.where(F.col("state").isNotNull() & F.col("at").isNotNull()).select("object", *carry)
-    first = with_neighbours(known, "object", "at", "id", ["state"], config)
+    first = with_neighbours(known, "object", "at", "id", ["state"], slots)
     first = first.where(~F.col("state").eqNullSafe(F.col("prev_state"))).select("object", *carry)
-    turns = with_neighbours(first, "object", "at", "id", carry, config)
+    turns = with_neighbours(first, "object", "at", "id", carry, slots)
     closed = turns.where((F.col("state") == UP) & (F.col("prev_state") == DOWN)).select(
         "object", F.col("prev_type").alias("type"), F.col("prev_at").alias("down_at"), F.col("at").alias("reconnected_at"), F.col("prev_event").alias("down_event")
     )
@@ -186,11 +186,11 @@ def offline_runs(events: DataFrame, config: AnalysisConfig) -> DataFrame:
 
 def last_events(events: DataFrame) -> DataFrame:
     """Each device's latest event: greatest time (no time counts as latest),
-    ties to the highest id. Candidates combine before the shuffle, so neither
-    a busy device nor long descriptions travel as a whole."""
-    columns = ["type", "object", "event", "description", "at", "state"]
-    latest = F.max_by(F.struct(*columns), F.struct(F.col("at").isNull(), F.col("at"), F.col("id")))
-    return events.groupBy("object").agg(latest.alias("_last")).select("_last.*")
+    ties to the highest id, which must be unique. Time and id are aggregated as
+    one number, without a sort; its row is then looked up."""
+    ranked = events.select("type", "object", "event", "description", "at", "state", order_number(F.col("at"), F.col("id")).alias("_rank"))
+    latest = ranked.groupBy(F.col("object").alias("_object")).agg(F.max("_rank").alias("_latest"))
+    return ranked.join(latest, F.col("object").eqNullSafe(F.col("_object")) & (F.col("_rank") == F.col("_latest")), "left_semi").drop("_rank")
 
 
 def by_last_seen(events: DataFrame) -> DataFrame:

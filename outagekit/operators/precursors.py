@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from outagekit.config import AnalysisConfig
 from outagekit.functions.time import micros_between
 from outagekit.operators.reports import counted
-from outagekit.operators.sequence import running_sum, with_neighbours
+from outagekit.operators.sequence import TimeSlots, running_sum, with_neighbours
 
 
-def times_before_outages(closed: DataFrame, config: AnalysisConfig, hours: int = 24) -> DataFrame:
+def times_before_outages(closed: DataFrame, slots: TimeSlots, config: AnalysisConfig, hours: int = 24) -> DataFrame:
     """The time within ``hours`` before the start of any counted outage, per device, as spans [since, until) that
     neither overlap nor touch."""
     starts = counted(closed, config).where(F.col("object").isNotNull()).select("object", "starting", "id")
-    starts = with_neighbours(starts, "object", "starting", "id", ["starting"], config)
+    starts = with_neighbours(starts, "object", "starting", "id", ["starting"], slots)
     window = F.make_dt_interval(hours=F.lit(hours))
     apart = F.coalesce((F.col("starting") - window > F.col("prev_starting")).cast("int"), F.lit(1))
-    starts = running_sum(starts.withColumn("apart", apart), "object", "starting", ["id"], "apart", "span", config)
+    starts = running_sum(starts.withColumn("apart", apart), "object", "starting", ["id"], "apart", "span", slots)
     return starts.groupBy("object", "span").agg((F.min("starting") - window).alias("since"), F.max("starting").alias("until")).drop("span")
 
 

@@ -8,10 +8,16 @@ the window runs per (key, slot), and only the first and last row of every
 slot go through a second, much smaller window per key that links each slot
 to its neighbours. The result is the same as the plain window; the work for a
 hot key is spread over as many tasks as it has slots.
+
+Finding the busy keys takes a pass over the rows. An analysis of several steps
+does that once, on its log, and hands the slots to every step: what a step
+derives from the log has no busier keys than the log itself.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,18 +67,33 @@ def _slot_of(second: Column) -> Column:
     return F.aggregate(strides, F.lit(0), step)
 
 
-def _slotted(df: DataFrame, key: str, time_col: str, config: AnalysisConfig) -> DataFrame | None:
-    """``df`` with a ``_slot`` column cutting hot keys into time slots (0 for
-    other keys, last for rows without a time), or None when no key is hot."""
+@dataclass(frozen=True)
+class TimeSlots:
+    """Where the time slots of busy keys start, one row a key; None if no key is busy."""
+
+    starts: DataFrame | None
+
+
+def find_slots(df: DataFrame, key: str, time_col: str, config: AnalysisConfig) -> TimeSlots:
+    """The time slots of the keys of ``df``. Reads it once, and once more if a key is busy."""
     hot = hot_keys(df, key, time_col, config.rows_per_slot)
     n_hot = hot.count()
     if n_hot == 0:
-        return None
+        return TimeSlots(None)
     side = slot_starts(df, hot, key, time_col, config.rows_per_slot)
     if n_hot <= config.broadcast_row_limit:
         # As plain rows, so that chained steps don't repeat the whole plan of `df` for them.
         side = F.broadcast(df.sparkSession.createDataFrame(side.collect(), side.schema))
-    joined = df.join(side, df[key].eqNullSafe(side[_HOT_KEY]), "left").drop(_HOT_KEY)
+    return TimeSlots(side)
+
+
+def _slotted(df: DataFrame, key: str, time_col: str, slots: TimeSlots) -> DataFrame | None:
+    """``df`` with a ``_slot`` column cutting hot keys into time slots (0 for
+    other keys, last for rows without a time), or None when no key is hot."""
+    side = slots.starts
+    if side is None:
+        return None
+    joined = df.join(side, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left").drop(_HOT_KEY)
     slot: Column = (
         F.when(F.col(time_col).isNull(), F.lit(_LAST_SLOT))
         .when(F.col(_CUTS).isNull(), F.lit(0))
@@ -89,7 +110,7 @@ def running_sum(
     ties: list[str],
     value: str,
     out: str,
-    config: AnalysisConfig,
+    slots: TimeSlots,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over this and all earlier rows of
     the same ``key``, rows ordered by ``time_col`` (NULLs last) then ``ties``.
@@ -99,7 +120,7 @@ def running_sum(
     """
     order = [F.col(time_col).asc_nulls_last(), *[F.col(c).asc() for c in ties]]
     upto = (Window.unboundedPreceding, Window.currentRow)
-    slotted = _slotted(df, key, time_col, config)
+    slotted = _slotted(df, key, time_col, slots)
     if slotted is None:
         w = Window.partitionBy(key).orderBy(*order).rowsBetween(*upto)
         return df.withColumn(out, F.sum(value).over(w))
@@ -123,7 +144,7 @@ def with_neighbours(
     time_col: str,
     tie_col: str,
     carry: list[str],
-    config: AnalysisConfig,
+    slots: TimeSlots,
 ) -> DataFrame:
     """Add ``prev_<c>`` for every column in ``carry`` and ``next_<tie_col>``.
 
@@ -138,7 +159,7 @@ def with_neighbours(
     next_name = f"next_{tie_col}"
     prev_tie = f"prev_{tie_col}"
 
-    slotted = _slotted(df, key, time_col, config)
+    slotted = _slotted(df, key, time_col, slots)
     if slotted is None:
         w = Window.partitionBy(key).orderBy(*order)
         cols = [F.lag(c).over(w).alias(p) for c, p in zip(carry, prev_names)]

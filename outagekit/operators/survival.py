@@ -9,10 +9,10 @@ from outagekit.config import MICROS_PER_SECOND, SECONDS_PER_DAY, AnalysisConfig
 from outagekit.functions.numeric import int_div
 from outagekit.functions.time import micros_between
 from outagekit.operators.reports import counted
-from outagekit.operators.sequence import with_neighbours
+from outagekit.operators.sequence import TimeSlots, with_neighbours
 
 
-def uptime_spells(closed: DataFrame, offline_now: DataFrame, events: DataFrame, config: AnalysisConfig) -> DataFrame:
+def uptime_spells(closed: DataFrame, offline_now: DataFrame, events: DataFrame, slots: TimeSlots, config: AnalysisConfig) -> DataFrame:
     """The spell of uptime after every counted outage: type and manufacturer of the outage, whole ``days`` and whether
     the spell ``failed``.
 
@@ -20,7 +20,7 @@ def uptime_spells(closed: DataFrame, offline_now: DataFrame, events: DataFrame,
     (``offline_now`` lists such devices with that time). Otherwise it was still running at the log's last event.
     """
     ends = counted(closed, config).where(F.col("object").isNotNull()).select("id", "object", "type", "manufacturer", "starting", "ending")
-    ends = with_neighbours(ends, "object", "ending", "id", ["type", "manufacturer", "ending"], config)
+    ends = with_neighbours(ends, "object", "ending", "id", ["type", "manufacturer", "ending"], slots)
     between = ends.where(F.col("prev_id").isNotNull()).select(
         F.col("prev_type").alias("type"), F.col("prev_manufacturer").alias("manufacturer"), F.col("prev_ending").alias("since"), F.col("starting").alias("until"), F.lit(True).alias("failed")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
 from outagekit.operators import outages as O
 from outagekit.operators import reports as R
+from outagekit.operators.sequence import TimeSlots, find_slots
 from outagekit.sources import tables
 
 TABLE_NAMES = (
@@ -66,9 +67,20 @@ class Availability:
         """Events with their state only: the input of the device timeline."""
         return O.classified_events(self.raw_events, self.vocabulary, self.config)
 
+    @cached_property
+    def slots(self) -> TimeSlots:
+        """Time slots of busy devices, for every step along the events or outages of a device."""
+        return find_slots(self.raw_events, "object", "at", self.config)
+
+    @cached_property
+    def intersection_slots(self) -> TimeSlots:
+        """Time slots of busy intersections."""
+        named = O.with_device_parts(self.raw_events.select("type", "object", "at"), self.device_types, self.config)
+        return find_slots(named.where("ag <> ''"), "ag", "at", self.config)
+
     @cached_property
     def timeline(self) -> DataFrame:
-        return O.device_timeline(self.classified, self.config)
+        return O.device_timeline(self.classified, self.slots)
 
     @cached_property
     def outages(self) -> DataFrame:

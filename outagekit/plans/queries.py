@@ -17,6 +17,7 @@ from outagekit.operators import fleet as FL
 from outagekit.operators import models as MD
 from outagekit.operators import precursors as PR
 from outagekit.operators import quality as QC
+from outagekit.operators import revisions as RV
 from outagekit.operators import survival as SV
 from outagekit.operators import views as V
 from outagekit.operators.outages import offline_runs
@@ -186,13 +187,13 @@ def fleet_availability_cube(spark: SparkSession, data_dir: str, output_dir: str
 def time_to_failure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long devices of each type and manufacturer stay up after an outage."""
     a = analysis(spark, data_dir)
-    return SV.survival_curves(SV.uptime_spells(a.closed_outages, a.by_last_seen, a.raw_events, a.config))
+    return SV.survival_curves(SV.uptime_spells(a.closed_outages, a.by_last_seen, a.raw_events, a.slots, a.config))
 
 
 def outage_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much oftener an outage follows a warning or other event within a day than is usual for the same devices."""
     a = analysis(spark, data_dir)
-    return PR.outage_precursors(a.raw_events, a.vocabulary, PR.times_before_outages(a.closed_outages, a.config), a.range)
+    return PR.outage_precursors(a.raw_events, a.vocabulary, PR.times_before_outages(a.closed_outages, a.slots, a.config), a.range)
 
 
 def repair_and_failure_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +224,12 @@ def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.month_over_month_change(by_device_and_month(spark, data_dir))
 
 
+def monthly_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's monthly uptime as reported at the month's end and as known now."""
+    a = analysis(spark, data_dir)
+    return RV.report_revisions(RV.first_reported(a.classified, a.range, a.slots, a.config), a.device_month_totals)
+
+
 def hourly_outage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted outages by type, weekday and hour of their start."""
     a = analysis(spark, data_dir)
@@ -357,13 +364,13 @@ def ingest_short_log(spark: SparkSession, data_dir: str, output_dir: str | None
 def merged_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A device's outages less than ten minutes apart merged into episodes."""
     a = analysis(spark, data_dir)
-    return EP.merged_episodes(a.closed_outages, a.config)
+    return EP.merged_episodes(a.closed_outages, a.slots)
 
 
 def intersection_wide_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals when two or more devices of one intersection were down."""
     a = analysis(spark, data_dir)
-    return EP.intersection_wide_outages(a.closed_outages, a.config)
+    return EP.intersection_wide_outages(a.closed_outages, a.intersection_slots)
 
 
 def _monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +402,6 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     evaluation and scoring each pass over it, and would otherwise rebuild
     it from the event log every time."""
     a = analysis(spark, data_dir)
-    days = MD.device_days(a.classified, offline_runs(a.classified, a.config))
+    days = MD.device_days(a.classified, offline_runs(a.classified, a.slots))
     days = write_table(days, join_path(_output_dir(spark, None), "tables", "device_days"))
     return MD.failure_risk(days)

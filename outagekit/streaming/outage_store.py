@@ -66,7 +66,7 @@ class OutageStore:
 
     def refresh_alerts(self, batch: DataFrame, batch_id: int) -> None:
         devices, analysis = self.add(batch, batch_id)
-        self.runs.merge(offline_runs(analysis.classified, self.config), batch_id, devices)
+        self.runs.merge(offline_runs(analysis.classified, analysis.slots), batch_id, devices)
 
     def refresh_month_report(self, batch: DataFrame, batch_id: int) -> None:
         devices, analysis = self.add(batch, batch_id)

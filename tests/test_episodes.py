@@ -15,7 +15,7 @@ S = 1_000_000
 @pytest.fixture(scope="module", params=[AnalysisConfig(), AnalysisConfig(rows_per_slot=50)], ids=["plain", "slotted"])
 def closed(spark, data_root, request):
     a = Availability.from_tables(spark, os.path.join(data_root, "sf0.01"), request.param)
-    return a.closed_outages.cache(), request.param
+    return a.closed_outages.cache(), a
 
 
 def _us(a, b):
@@ -23,7 +23,7 @@ def _us(a, b):
 
 
 def test_merged_episodes_match_brute_force(closed):
-    df, config = closed
+    df, a = closed
     rows = df.select("id", "object", "starting", "ending", "duration_us").collect()
     by_object = {}
     for r in rows:
@@ -40,13 +40,13 @@ def test_merged_episodes_match_brute_force(closed):
                     expected.append(tuple(cur))
                 cur = [obj, r["starting"], r["ending"], 1, r["duration_us"]]
         expected.append(tuple(cur))
-    got = [tuple(r) for r in merged_episodes(df, config).collect()]
+    got = [tuple(r) for r in merged_episodes(df, a.slots).collect()]
     key = lambda t: (t[0] or "", t[1])
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
 def test_intersection_wide_outages_match_brute_force(closed):
-    df, config = closed
+    df, a = closed
     rows = df.where("ag is not null and ag != ''").select("ag", "starting", "ending").collect()
     by_ag = {}
     for r in rows:
@@ -68,7 +68,7 @@ def test_intersection_wide_outages_match_brute_force(closed):
                 current = None
         if current is not None:
             expected.append(tuple(current))
-    got = [tuple(r) for r in intersection_wide_outages(df, config).collect()]
+    got = [tuple(r) for r in intersection_wide_outages(df, a.intersection_slots).collect()]
     assert sorted(got) == sorted(expected)
     assert got, "the sample should hold at least one overlap"
 

@@ -62,7 +62,7 @@ def test_history_of_a_device_that_exists(spark, odd_dir):
 def test_failure_risk_of_short_and_empty_logs(spark):
     def scores(records):
         a = Availability(make_log(spark, records), make_vocabulary(spark))
-        return MD.failure_risk(MD.device_days(a.classified, offline_runs(a.classified, a.config))).collect()
+        return MD.failure_risk(MD.device_days(a.classified, offline_runs(a.classified, a.slots))).collect()
 
     assert scores([]) == []
     one_day = scores([("2028-03-01 08:00:00", TL, "A", "Disconnected", None)])

@@ -99,7 +99,7 @@ def test_a_device_still_offline_counts_as_down(spark):
 def test_later_events_leave_a_day_as_it_was(spark):
     def days(records):
         a = Availability(make_log(spark, records), make_vocabulary(spark), make_device_types(spark))
-        rows = MD.device_days(a.classified, offline_runs(a.classified, a.config)).collect()
+        rows = MD.device_days(a.classified, offline_runs(a.classified, a.slots)).collect()
         return {(r["object"], str(r["day"])): tuple(r[c] for c in ("events", "down_events", "outage_starts", "downtime_s")) for r in rows}
 
     later = [("2028-06-03 12:00:00", TL, "X-0101-TL-AAA-01", "Status report", None), ("2028-06-09 12:00:00", TL, "X-0101-TL-AAA-01", "Connected", None)]

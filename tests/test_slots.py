@@ -13,9 +13,10 @@ def test_a_burst_is_spread_over_slots(spark):
     calm = spark.range(5_000, 5_050).select("id", F.lit(None).cast("string").alias("object"), F.col("id").alias("s"))
     events = busy.unionByName(calm).select("id", "object", (F.lit("2028-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("s"))).alias("at"))
     config = AnalysisConfig(rows_per_slot=100)
-    slots = sequence._slotted(events, "object", "at", config)
-    sizes = {(r["object"], r[sequence._SLOT]): r["count"] for r in slots.groupBy("object", sequence._SLOT).count().collect()}
+    slots = sequence.find_slots(events, "object", "at", config)
+    slotted = sequence._slotted(events, "object", "at", slots)
+    sizes = {(r["object"], r[sequence._SLOT]): r["count"] for r in slotted.groupBy("object", sequence._SLOT).count().collect()}
     assert sizes.pop((None, 0)) == 50
     assert len(sizes) >= 20 and max(sizes.values()) <= 102 and sum(sizes.values()) == 2_002
-    linked = sequence.with_neighbours(events, "object", "at", "id", ["at"], config).where("object = 'busy'").orderBy("at", "id").collect()
+    linked = sequence.with_neighbours(events, "object", "at", "id", ["at"], slots).where("object = 'busy'").orderBy("at", "id").collect()
     assert [r.prev_id for r in linked] == [None, *[r.id for r in linked[:-1]]]
