@@ -18,7 +18,7 @@ from outagekit.sinks.output import join_path
 from outagekit.sources import tables
 from outagekit.streaming import status as ST
 from outagekit.streaming import windows as W
-from outagekit.streaming.outage_store import OutageStore
+from outagekit.streaming.outage_store import AlertStore, OutageStore
 from outagekit.streaming.runner import event_stream, job_dir, run_available
 from outagekit.streaming.versions import VersionedTable, merge_batches, read_batches, write_batch
 
@@ -33,13 +33,13 @@ def outage_stream(
     """Closed outages, kept current as events arrive in reception order."""
     src = _source(data_dir, source)
     home = job_dir(spark, "outage_stream", src, output_dir)
-    store = OutageStore(join_path(home, "store"), tables.read_event_vocabulary(spark, data_dir))
+    store = OutageStore(join_path(home, "timeline"), tables.read_event_vocabulary(spark, data_dir))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.refresh_outages(batch, batch_id)
+        store.edges.add(batch, batch_id)
 
-    run_available(event_stream(spark, src, max_files_per_trigger), process, join_path(home, "checkpoint"))
-    return store.outages.current()
+    run_available(event_stream(spark, src, max_files_per_trigger), process, join_path(home, "timeline_checkpoint"))
+    return store.closed_outages()
 
 
 def offline_alert_stream(
@@ -48,10 +48,10 @@ def offline_alert_stream(
     """Alerts for devices that stay offline for 30 minutes after a disconnect."""
     src = _source(data_dir, source)
     home = job_dir(spark, "offline_alert_stream", src, output_dir)
-    store = OutageStore(join_path(home, "store"), tables.read_event_vocabulary(spark, data_dir))
+    store = AlertStore(join_path(home, "store"), tables.read_event_vocabulary(spark, data_dir))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.refresh_alerts(batch, batch_id)
+        store.refresh(batch, batch_id)
 
     run_available(event_stream(spark, src, max_files_per_trigger), process, join_path(home, "checkpoint"))
     return store.alerts()
@@ -65,13 +65,13 @@ def monthly_refresh(
     src = _source(data_dir, source)
     home = job_dir(spark, "monthly_refresh", src, output_dir)
     store = OutageStore(
-        join_path(home, "store"), tables.read_event_vocabulary(spark, data_dir), tables.read_device_types(spark, data_dir)
+        join_path(home, "timeline"), tables.read_event_vocabulary(spark, data_dir), tables.read_device_types(spark, data_dir)
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store.refresh_month_report(batch, batch_id)
 
-    run_available(event_stream(spark, src, max_files_per_trigger), process, join_path(home, "checkpoint"))
+    run_available(event_stream(spark, src, max_files_per_trigger), process, join_path(home, "timeline_checkpoint"))
     return store.months.current()
 
 

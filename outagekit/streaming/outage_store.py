@@ -1,9 +1,8 @@
-"""An event log kept batch by batch, with outages, alerts and the device-month report.
+"""Outages, the device-month report and alerts over an event log that arrives batch by batch.
 
-A late row can re-pair its device's events anywhere in its history, so after each batch the tables are worked
-out anew for the devices that the batch names, from all their stored events; other devices' events are
-filtered out before anything is shuffled. Only rows that differ from the stored ones are written, as a new
-version beside the old ones (see `versions`).
+Outages follow from the events that begin and end them, of which a batch changes only those next to its own events (see
+`timeline`). The report is worked out anew from the outages of the batch's devices, and only rows that differ from the
+stored ones are written, as a new version beside the old ones (see `versions`).
 """
 
 from __future__ import annotations
@@ -12,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outagekit.config import DEFAULT_CONFIG, AnalysisConfig
-from outagekit.operators.outages import offline_runs
-from outagekit.plans.availability import Availability
+from outagekit.operators import outages as O
+from outagekit.operators import reports as R
+from outagekit.operators.classify import with_state
+from outagekit.operators.sequence import find_slots
 from outagekit.sinks.output import join_path
+from outagekit.streaming.timeline import EVENTS, OutageEdges
 from outagekit.streaming.versions import VersionedTable, merge_batches, read_batches, same, write_batch
 
-EVENTS = "id bigint, at timestamp_ntz, type string, object string, event string"
-OUTAGES = "id bigint, type string, object string, starting timestamp_ntz, ending timestamp_ntz, duration_us bigint, prev_event string, event string"
 RUNS = "object string, type string, down_at timestamp_ntz, reconnected_at timestamp_ntz, down_event string"
 MONTHS = (
     "type string, manufacturer string, ag string, object string, year int, month int, up_percentage decimal(9,2), "
@@ -37,40 +37,44 @@ def alerts(runs: DataFrame, log_end: DataFrame, delay_minutes: int = 30) -> Data
 
 
 class OutageStore:
+    """Closed outages and the device-month report over the outage edges of all batches so far."""
+
     def __init__(self, root: str, vocabulary: DataFrame, device_types: DataFrame | None = None, config: AnalysisConfig = DEFAULT_CONFIG):
+        self.device_types = device_types
+        self.config = config
+        self.edges = OutageEdges(vocabulary.sparkSession, root, vocabulary, config)
+        self.months = VersionedTable(vocabulary.sparkSession, join_path(root, "by_device_and_month"), MONTHS, ["object", "year", "month"])
+
+    def outages(self, devices: DataFrame | None = None) -> DataFrame:
+        return O.outages(self.edges.timeline(devices), self.device_types, self.config)
+
+    def closed_outages(self) -> DataFrame:
+        return O.closed_outages(self.outages()).select(*OUTAGE_COLUMNS)
+
+    def refresh_month_report(self, batch: DataFrame, batch_id: int) -> None:
+        devices = self.edges.add(batch, batch_id).checkpoint()
+        report = R.by_device_and_month(R.device_month_totals(O.month_pieces(self.outages(devices)), self.config))
+        self.months.merge(report, batch_id, devices)
+
+
+class AlertStore:
+    """Offline runs, worked out anew for the devices of each batch from all their stored events."""
+
+    def __init__(self, root: str, vocabulary: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG):
         self.spark = vocabulary.sparkSession
         self.vocabulary = vocabulary
-        self.device_types = device_types
         self.config = config
         self.events_path = join_path(root, "events")
-        self.outages = VersionedTable(self.spark, join_path(root, "outages"), OUTAGES, ["object", "id"])
         self.runs = VersionedTable(self.spark, join_path(root, "offline_runs"), RUNS, ["object", "down_at"])
-        self.months = VersionedTable(self.spark, join_path(root, "by_device_and_month"), MONTHS, ["object", "year", "month"])
-
-    def events(self) -> DataFrame:
-        return read_batches(self.spark, self.events_path, EVENTS)
 
-    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Availability]:
-        """Store a batch of events (event-log layout). Returns its devices and the analysis of all their events."""
+    def refresh(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("id", "at", "type", "object", "event"), self.events_path, batch_id)
         merge_batches(self.spark, self.events_path, EVENTS, batch_id)
         stored = read_batches(self.spark, self.events_path, EVENTS, before=batch_id + 1)
         devices = stored.where(F.col("batch_id") == batch_id).select("object").distinct().checkpoint()
-        theirs = stored.join(devices, same(stored, devices, ["object"]), "left_semi").drop("batch_id")
-        layout = theirs.select("*", *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in batch.columns if c not in theirs.columns])
-        return devices, Availability(layout, self.vocabulary, self.device_types, self.config)
-
-    def refresh_outages(self, batch: DataFrame, batch_id: int) -> None:
-        devices, analysis = self.add(batch, batch_id)
-        self.outages.merge(analysis.closed_outages, batch_id, devices)
-
-    def refresh_alerts(self, batch: DataFrame, batch_id: int) -> None:
-        devices, analysis = self.add(batch, batch_id)
-        self.runs.merge(offline_runs(analysis.classified, analysis.slots), batch_id, devices)
-
-    def refresh_month_report(self, batch: DataFrame, batch_id: int) -> None:
-        devices, analysis = self.add(batch, batch_id)
-        self.months.merge(analysis.by_device_and_month, batch_id, devices)
+        theirs = with_state(stored.join(devices, same(stored, devices, ["object"]), "left_semi"), self.vocabulary, self.config)
+        self.runs.merge(O.offline_runs(theirs, find_slots(theirs, "object", "at", self.config)), batch_id, devices)
 
     def alerts(self, delay_minutes: int = 30) -> DataFrame:
-        return alerts(self.runs.current(), self.events().agg(F.max("at")), delay_minutes)
+        log_end = read_batches(self.spark, self.events_path, EVENTS).agg(F.max("at"))
+        return alerts(self.runs.current(), log_end, delay_minutes)

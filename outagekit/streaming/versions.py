@@ -124,9 +124,13 @@ class VersionedTable:
         old = self.current(batch_id, devices)
         both = fresh.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
         changed = both.groupBy(*self.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").select(*self.keys).distinct().checkpoint()
+        self.replace(fresh.join(changed, same(fresh, changed, self.keys), "left_semi"), changed, batch_id)
+
+    def replace(self, rows: DataFrame, keys: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the table's rows of ``keys``. Reads nothing of the table."""
         # The keys come last: without them, rows of a half-written batch do not count.
-        write_batch(fresh.join(changed, same(fresh, changed, self.keys), "left_semi"), self.rows_path, batch_id)
-        write_batch(changed, self.keys_path, batch_id)
+        write_batch(rows.select(*self.columns), self.rows_path, batch_id)
+        write_batch(keys, self.keys_path, batch_id)
 
         def valid(rows: DataFrame, first: int) -> DataFrame:
             return self._valid(rows, read_batches(self.spark, self.keys_path, self.key_schema, first, batch_id + 1))
