@@ -59,7 +59,8 @@ def event_classes(vocabulary: DataFrame, config: AnalysisConfig) -> EventClasses
 
 def with_state(events: DataFrame, vocabulary: DataFrame | None, config: AnalysisConfig) -> DataFrame:
     """Add ``state``: 'down' for a disconnect text, 'up' for a connect text,
-    NULL otherwise. Matching is exact: case, spaces and punctuation count."""
+    NULL otherwise. Matching is exact: case, spaces and punctuation count. A
+    text listed under both classes is a disconnect."""
     if vocabulary is None:
         return events.withColumn("state", EventClasses().state(F.col("event")))
     classes = event_classes(vocabulary, config)
@@ -68,7 +69,7 @@ def with_state(events: DataFrame, vocabulary: DataFrame | None, config: Analysis
     lookup = (
         vocabulary.where(F.col("class").isin("disconnect", "connect"))
         .groupBy("event")
-        .agg(F.first("class").alias("_class"))
+        .agg(F.max("class").alias("_class"))
         .select(F.col("event").alias("_vocab_event"), F.when(F.col("_class") == "disconnect", DOWN).otherwise(UP).alias("state"))
     )
     return events.join(lookup, events["event"] == lookup["_vocab_event"], "left").drop("_vocab_event")
