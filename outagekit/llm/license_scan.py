@@ -90,6 +90,15 @@ COMMON_WORDS = frozenset(
     "a all an and any are as at be been but by can do each even for from has have if in into is it its may more must no not of on one or other"
     " shall should so such than that the their these they this to under unless use was we were what which who whom will with without would you your".split()
 )
+#: Licences that share most of their text with one of the full texts, and the words in a file's first lines that tell them.
+SIBLINGS = [
+    ("GPL-3.0", "gnu affero general public license", "AGPL-3.0"),
+    ("CC-BY-SA-4.0", "attribution 4 0 international", "CC-BY-4.0"),
+    ("CC-BY-SA-4.0", "attribution noncommercial 4 0 international", "CC-BY-NC-4.0"),
+    ("CC-BY-SA-4.0", "attribution noncommercial sharealike 4 0 international", "CC-BY-NC-SA-4.0"),
+]
+#: Words of a file, without the common ones, among which its title stands.
+TITLE_WORDS = 30
 LEAST_COSINE = 0.75
 LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice|copyright)([-_.].*)?$"
 _SPDX_NAME = "[(]*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?[)]*"
@@ -187,6 +196,15 @@ def match_passages(files: DataFrame, templates: list[tuple[str, str]], least: fl
     return passages.join(alike, ["template", "passage"]).join(names, "template").select("id", "template", "licence", "cosine")
 
 
+def _told_apart(whole: DataFrame, files: DataFrame) -> DataFrame:
+    """`whole` (from `match_texts`) with the licences that only a file's title tells from their siblings."""
+    title = F.array_join(F.slice("terms", 1, TITLE_WORDS), " ")
+    licence = F.col("licence")
+    for like, words, name in SIBLINGS:
+        licence = F.when((F.col("licence") == like) & F.col("title").contains(words), name).otherwise(licence)
+    return whole.join(files.select("id", title.alias("title")), "id").select("id", licence.alias("licence"), "cosine")
+
+
 def _directory(path: Column) -> Column:
     """Everything before the last slash; the top directory is the empty text."""
     return F.when(path.isNotNull(), F.regexp_replace(path, "/?[^/]*$", ""))
@@ -206,7 +224,7 @@ def own_licences(files: DataFrame, notices: list[tuple[str, str]], least: float)
         return found.select("id", F.struct(rank.alias("rank"), "cosine", "licence").alias("own"))
 
     tagged = ranked(told.where("tag <> ''").select("id", F.col("tag").alias("licence"), F.lit(1.0).alias("cosine")), F.lit(3))
-    whole = stored(ranked(match_texts(told.where("tag = ''"), texts, least), F.lit(2)), "licence-texts")
+    whole = stored(ranked(_told_apart(match_texts(told.where("tag = ''"), texts, least), told), F.lit(2)), "licence-texts")
     rest = told.where("tag = ''").join(whole, "id", "left_anti")
     passages = ranked(match_passages(rest, templates, least), F.when(F.col("template") >= len(notices), 1).otherwise(0))
     return tagged.unionByName(whole).unionByName(passages).groupBy("id").agg(F.max("own").alias("own"))

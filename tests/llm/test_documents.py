@@ -108,6 +108,21 @@ def test_licences_from_whole_texts(spark):
     assert found == 2 * [name for name, _ in texts]
 
 
+def test_licences_told_by_their_title(spark):
+    # Made up: the texts of siblings under the titles of licences whose own texts are not at hand.
+    texts = dict(license_scan.licence_texts())
+    gnu, commons = texts["GPL-3.0"], texts["CC-BY-SA-4.0"]
+    files = {
+        gnu.replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1): "AGPL-3.0",
+        commons.replace("Attribution-ShareAlike 4.0", "Attribution 4.0", 1): "CC-BY-4.0",
+        commons.replace("Attribution-ShareAlike 4.0", "Attribution-NonCommercial 4.0", 1): "CC-BY-NC-4.0",
+        gnu: "GPL-3.0",
+        commons: "CC-BY-SA-4.0",
+    }
+    assert len(files) == 5
+    assert licences_of(spark, list(files)) == list(files.values())
+
+
 def test_licences_from_headers_and_tags(spark):
     code = "\n\nimport os\n\ndef size(path):\n    return os.stat(path).st_size\n"
     gpl = """# This file is part of Sizes.
