@@ -99,7 +99,9 @@ def _nearest(anchors: DataFrame, lists: DataFrame, cells: int, k: int, same_labe
     chunks = -(-anchors.count() // CHUNK_ROWS) or 1
     packed = anchors.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks))).groupBy("chunk").applyInArrow(_as_chunk, "chunk long, anchors binary")
     everywhere = packed.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1)).cast("array<long>")))
-    found = everywhere.join(lists, "cell").groupBy("cell", "chunk").applyInArrow(search, "anchor long, key long, id long, score long")
+    everyone = lists.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<long>")))
+    # Each side holds a copy for every pair, which is too much to broadcast, however small the tables look.
+    found = everywhere.hint("merge").join(everyone, ["cell", "chunk"]).groupBy("cell", "chunk").applyInArrow(search, "anchor long, key long, id long, score long")
     order = Window.partitionBy("anchor", "key").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

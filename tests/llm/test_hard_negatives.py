@@ -61,3 +61,12 @@ def test_stops_early_with_exact_places():
 
 def test_no_vectors(spark):
     assert hard_negatives.mine_hard_negatives(spark.createDataFrame([], ROW), F.lit(True)).count() == 0
+
+
+def test_pairs_of_cells_and_anchors_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "CELL_ROWS", 50)
+    spark.range(60).selectExpr("id", "1L AS label", "array(id) AS vector", "array(struct(id AS key, 0L AS low, 9L AS high)) AS windows").createOrReplaceTempView("few")
+    anchors = spark.table("few")
+    lists = spark.createDataFrame([(0, b"")], "cell long, rows binary")
+    plan = hard_negatives._nearest(anchors, lists, 1, 5, True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
