@@ -20,3 +20,25 @@ def test_a_burst_is_spread_over_slots(spark):
     assert len(sizes) >= 20 and max(sizes.values()) <= 102 and sum(sizes.values()) == 2_002
     linked = sequence.with_neighbours(events, "object", "at", "id", ["at"], slots).where("object = 'busy'").orderBy("at", "id").collect()
     assert [r.prev_id for r in linked] == [None, *[r.id for r in linked[:-1]]]
+
+
+def test_long_logs_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
+    events = spark.range(2_000).selectExpr("id", "CAST(id % 50 AS string) AS object", "timestamp_ntz '2028-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS at")
+    slots = sequence.find_slots(events, "object", "at", AnalysisConfig())
+    linked = sequence.with_neighbours(events, "object", "at", "id", ["id"], slots)
+    assert slots.tasks == 21 and linked.rdd.getNumPartitions() == 21
+    assert linked.where("prev_id = id - 50").count() == 1_950
+
+
+def test_a_log_is_shuffled_once(spark):
+    events = spark.range(2_000).selectExpr("id", "CAST(id DIV 2000 AS string) AS object", "timestamp_ntz '2028-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS at")
+    slots = sequence.find_slots(events, "object", "at", AnalysisConfig(rows_per_slot=100))
+    linked = sequence.with_neighbours(events, "object", "at", "id", ["id"], slots)
+    assert linked.where("prev_id = id - 1 AND coalesce(next_id, 2000) = id + 1").count() == 1_999
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reuse before it runs
+    try:
+        plan = linked.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("Range (") == 1 and "], Exchange hashpartitioning(object#" in plan
