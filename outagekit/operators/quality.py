@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from outagekit.config import AnalysisConfig
 from outagekit.functions.time import hour_start, micros_between, month_start, next_month_start
 from outagekit.operators.classify import _collect_small
+from outagekit.operators.copies import split_copies
 from outagekit.operators.reports import months_of
 
 
@@ -38,10 +39,11 @@ def event_vocabulary_audit(events: DataFrame, vocabulary: DataFrame, config: Ana
 
 def repeated_records(log: DataFrame) -> DataFrame:
     """Records exported more than once: rows equal in every column except
-    ``line_no`` (NULL equals NULL). Count and minimum combine map-side, so a
-    large group of copies is never gathered in one place."""
+    ``line_no`` (NULL equals NULL). Only records that may have a copy are
+    grouped. Count and minimum combine map-side, so a large group of copies
+    is never gathered in one place."""
     content = [c for c in log.columns if c != "line_no"]
-    groups = log.groupBy(*content).agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
+    groups = split_copies(log, content)[0].groupBy(*content).agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") >= 2).select("first_line_no", "copies", "object", "at", "event")
 
 
