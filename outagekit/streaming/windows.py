@@ -10,11 +10,11 @@ no watermark has to decide when a row is too late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outagekit.config import AnalysisConfig
-from outagekit.functions.time import hour_start
+from outagekit.config import MICROS_PER_SECOND, AnalysisConfig
+from outagekit.functions.time import epoch_micros, hour_start
 from outagekit.operators.classify import DOWN, with_state
 
 
@@ -29,12 +29,22 @@ def hourly_counts(down: DataFrame, key: str = "type") -> DataFrame:
 
 
 def sliding_counts(hourly: DataFrame, key: str = "object", hours: int = 24) -> DataFrame:
-    """Sums over windows of ``hours`` that start on every hour, from hourly
-    counts; an hour counts in every window that holds it."""
-    back = F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))
-    spread = hourly.select(key, "window_start", "disconnects", back.alias("_back"))
-    start = F.col("window_start") - F.make_dt_interval(hours=F.col("_back"))
-    return window_totals(spread.withColumn("window_start", start), [key, "window_start"])
+    """Sums over windows of ``hours`` that start on every hour, from one count per ``key`` and hour; an hour counts in
+    every window that holds it.
+
+    Every window is made by the first of its hours that has a count, from the counts up to ``hours`` ahead. So windows
+    come up once each, and none have to be put together."""
+    number = F.floor(epoch_micros(F.col("window_start")) / (3600 * MICROS_PER_SECOND))
+    w = Window.partitionBy(key).orderBy("_hour")
+    ahead = F.collect_list(F.struct("_hour", "disconnects")).over(w.rangeBetween(0, hours - 1))
+    since = F.coalesce(F.col("_hour") - F.lag("_hour").over(w), F.lit(hours))
+    near = hourly.withColumn("_hour", number).select(key, "window_start", "_hour", ahead.alias("_ahead"), F.least(since, F.lit(hours)).alias("_starts"))
+    spread = near.withColumn("_back", F.explode(F.sequence(F.lit(0), F.col("_starts").cast("int") - 1)))
+    inside = F.filter("_ahead", lambda c: c["_hour"] < F.col("_hour") - F.col("_back") + hours)
+    return spread.select(
+        key, (F.col("window_start") - F.make_dt_interval(hours=F.col("_back"))).alias("window_start"),
+        F.aggregate(inside, F.lit(0).cast("long"), lambda total, c: total + c["disconnects"]).alias("disconnects"),
+    )
 
 
 def window_totals(partials: DataFrame, keys: list[str]) -> DataFrame:

@@ -204,3 +204,23 @@ def test_streams_over_merged_batches(spark, arriving, monkeypatch):
     assert sorted((r.object, r.starting.hour) for r in found["outage_stream"].collect()) == [("A", hour) for hour in range(5)]
     assert sorted(r.object for r in found["last_seen_stream"].collect()) == [f"B{hour}" for hour in range(5)]
     assert sorted((r.window_start.hour, r.disconnects) for r in found["hourly_disconnects_stream"].collect()) == [(hour, 2) for hour in range(5)]
+
+
+def test_windows_come_up_once_each(spark):
+    # Made up: two devices, one without a name, with hours apart, together and exactly a window apart.
+    hours = {"A": {0: 2, 1: 1, 24: 4, 60: 1}, None: {5: 3, 28: 1}}
+    rows = [(name, hour, n) for name, found in hours.items() for hour, n in found.items()]
+    start = "timestamp_ntz '2028-01-02 00:00:00' + make_dt_interval(0, hour) AS window_start"
+    hourly = spark.createDataFrame(rows, "object string, hour int, disconnects bigint").selectExpr("object", start, "disconnects")
+    expected = {}
+    for name, hour, n in rows:
+        for first in range(hour - 23, hour + 1):
+            expected[name, first] = expected.get((name, first), 0) + n
+    sliding = sliding_counts(hourly)
+    number = "CAST(timestampdiff(HOUR, timestamp_ntz '2028-01-02 00:00:00', window_start) AS int)"
+    assert sorted(map(str, sliding.selectExpr("object", number, "disconnects").collect())) == sorted(
+        str(r) for r in spark.createDataFrame([(*k, n) for k, n in expected.items()], sliding.selectExpr("object", number, "disconnects").schema).collect()
+    )
+    # The windows of an hour are no rows of a shuffle.
+    plan = sliding._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange") and plan.count("Exchange") == 1
