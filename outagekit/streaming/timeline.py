@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from outagekit.config import AnalysisConfig
 from outagekit.functions.time import order_number
 from outagekit.operators.classify import DOWN, UP, with_state
-from outagekit.operators.outages import edge_rows
+from outagekit.operators.outages import is_edge
 from outagekit.operators.sequence import find_slots, with_neighbours
 from outagekit.sinks.output import join_path
 from outagekit.streaming.versions import VersionedTable, merge_batches, read_batches, same, write_batch
@@ -84,29 +84,32 @@ class OutageEdges:
         inside = inside.select("object", "month", *fields, (F.col("batch_id") == batch_id).alias("new"), F.lit("inside").alias("place"))
 
         ends = _month_ends(read_batches(self.spark, self.ends_path, MONTH_ENDS, before=batch_id + 1))
-        part = touched.select(F.col("object").alias("_object"), F.col("month").alias("_month"))
-        ends = ends.join(part, F.col("object").eqNullSafe(F.col("_object")))
+        months_of = touched.groupBy(F.col("object").alias("_object")).agg(F.collect_set("month").alias("_months"))
+        ends = ends.join(months_of, F.col("object").eqNullSafe(F.col("_object"))).withColumn("new", F.array_contains("_months", F.col("month")))
+        ends = ends.withColumn("_month", F.explode("_months"))
 
         def nearest(side: DataFrame, row: Column, place: str) -> DataFrame:
             found = side.groupBy("object", F.col("_month").alias("month")).agg(row.alias("row"))
-            return found.select("object", "month", "row.*", F.lit(False).alias("new"), F.lit(place).alias("place"))
+            return found.select("object", "month", "row.event.*", "row.new", F.lit(place).alias("place"))
 
-        before = nearest(ends.where("month < _month"), F.max_by("last", "month"), "before")
-        after = nearest(ends.where("month > _month"), F.min_by("first", "month"), "after")
+        # An event of another month that the batch has events in counts as new. It is inside there, and reported there.
+        before = nearest(ends.where("month < _month"), F.max_by(F.struct(F.col("last").alias("event"), "new"), "month"), "before")
+        after = nearest(ends.where("month > _month"), F.min_by(F.struct(F.col("first").alias("event"), "new"), "month"), "after")
         rows = with_state(inside.unionByName(before).unionByName(after), self.vocabulary, self.config)
         rows = rows.select(F.struct("object", "month").alias("part"), F.struct("id", "new").alias("key"), "at", "type", "event", "state", "place")
         linked = with_neighbours(rows, "part", "at", "key", ["key", "at", "event", "state"], find_slots(rows, "part", "at", self.config))
 
         up, down, place = F.col("state") == UP, F.col("state") == DOWN, F.col("place")
         follows_new, precedes_new = (F.coalesce(F.col(f"{c}_key.new"), F.lit(False)) for c in ("prev", "next"))
-        changed = ((place == "inside") & (F.col("key.new") | follows_new | precedes_new)) | ((place == "after") & up & follows_new) | ((place == "before") & down & precedes_new)
-        changed = linked.where(changed).select(
+        elsewhere = ~F.col("key.new") & (((place == "after") & up & follows_new) | ((place == "before") & down & precedes_new))
+        changed = linked.where(((place == "inside") & (F.col("key.new") | follows_new | precedes_new)) | elsewhere).select(
             "part.object", "key.id", "at", "type", "event", "state",
             F.col("prev_key.id").alias("prev_id"), "prev_at", "prev_event", "prev_state", F.col("next_key.id").alias("next_id"),
+            ((place == "inside") & F.col("key.new")).alias("arrived"),
         )
-        # Two months that follow each other may both report the event at their border, alike.
-        changed = changed.dropDuplicates(["object", "id"]).checkpoint()
-        self.edges.replace(edge_rows(changed), changed.select("object", "id"), batch_id)
+        # Events that just arrived have no earlier rows to replace, so they are listed only for their own.
+        changed = changed.withColumn("edge", F.coalesce(is_edge(), F.lit(False))).where("edge OR NOT arrived").checkpoint()
+        self.edges.replace(changed.where("edge"), changed.select("object", "id"), batch_id)
         return touched.select("object").distinct()
 
     def timeline(self, devices: DataFrame | None = None) -> DataFrame:
