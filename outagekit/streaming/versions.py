@@ -112,9 +112,14 @@ class VersionedTable:
     def current(self, before: int | None = None, devices: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those it had before a batch, or only those of the given ``object`` values."""
         rows = read_batches(self.spark, self.rows_path, self.schema, before=before)
-        listed = read_batches(self.spark, self.keys_path, self.key_schema, before=before)
         if devices is not None:
             rows = rows.join(devices, same(rows, devices, ["object"]), "left_semi")
+        written, complete = ([f.removeprefix(p) for f in folders_of(self.spark, p, before=before)] for p in (self.rows_path, self.keys_path))
+        if len(written) == 1 and written == complete:
+            # No other batch can have replaced any of these rows.
+            return rows.select(*self.columns)
+        listed = read_batches(self.spark, self.keys_path, self.key_schema, before=before)
+        if devices is not None:
             listed = listed.join(devices, same(listed, devices, ["object"]), "left_semi")
         return self._valid(rows, listed).select(*self.columns)
 

@@ -224,3 +224,12 @@ def test_windows_come_up_once_each(spark):
     # The windows of an hour are no rows of a shuffle.
     plan = sliding._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Exchange") and plan.count("Exchange") == 1
+
+
+def test_a_first_batch_lists_only_the_events_of_outages(spark, arriving):
+    home, add = arriving
+    add(("2028-02-01 08:00:00", "A", "Status report"), ("2028-02-28 08:00:00", "A", "Disconnected"), ("2028-03-01 10:00:00", "A", "Connected"), ("2028-03-01 11:00:00", "A", "Status report"))
+    found = STR.outage_stream(spark, home, f"{home}/out", source=f"{home}/log")
+    assert found.count() == 1 and "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    (keys,) = [d for d, _, _ in os.walk(home) if d.endswith("outage_edges/keys")]
+    assert spark.read.parquet(keys).count() == 1
