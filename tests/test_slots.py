@@ -42,3 +42,15 @@ def test_a_log_is_shuffled_once(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("Range (") == 1 and "], Exchange hashpartitioning(object#" in plan
+
+
+def test_tasks_stay_small_when_partitions_are_many(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
+    events = spark.range(4_000).selectExpr("id", "CAST(id % 200 AS string) AS object", "timestamp_ntz '2028-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS at")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        linked = sequence.with_neighbours(events, "object", "at", "id", ["id"], sequence.find_slots(events, "object", "at", AnalysisConfig()))
+        assert linked.rdd.getNumPartitions() == 41
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
