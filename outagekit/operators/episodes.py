@@ -8,12 +8,12 @@ so one busy device or intersection is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outagekit.config import MICROS_PER_SECOND
-from outagekit.functions.time import micros_between
-from outagekit.operators.sequence import TimeSlots, running_sum, with_neighbours
+from outagekit.functions.time import micros_between, order_number
+from outagekit.operators.sequence import TimeSlots, by_slot, running_sum, with_neighbours
 
 
 def merged_episodes(closed: DataFrame, slots: TimeSlots, max_gap_seconds: int = 600) -> DataFrame:
@@ -21,20 +21,38 @@ def merged_episodes(closed: DataFrame, slots: TimeSlots, max_gap_seconds: int =
     each starts less than ``max_gap_seconds`` after the previous one ends.
 
     One row per episode: its first start, last end, number of outages and
-    summed outage length.
+    summed outage length. Episodes are put together within each time slot,
+    in one pass; then only the first and last of every slot can go on in
+    another one.
     """
-    rows = closed.select("id", "object", "starting", "ending", "duration_us")
-    linked = with_neighbours(rows, "object", "starting", "id", ["id", "ending"], slots)
-    gap = micros_between(F.col("prev_ending"), F.col("starting"))
-    opens = F.when(F.col("prev_id").isNull() | (gap >= max_gap_seconds * MICROS_PER_SECOND), 1).otherwise(0)
-    flagged = linked.withColumn("_opens", opens)
-    numbered = running_sum(flagged, "object", "starting", ["id"], "_opens", "_episode", slots)
-    return numbered.groupBy("object", "_episode").agg(
+    rows = by_slot(closed.select("id", "object", "starting", "ending", "duration_us"), "object", "starting", slots, "_part")
+    w = Window.partitionBy("object", "_part").orderBy("starting", "id")
+    upto = (Window.unboundedPreceding, Window.currentRow)
+
+    def apart(end: Column, start: str) -> Column:
+        return F.coalesce(micros_between(end, F.col(start)) >= max_gap_seconds * MICROS_PER_SECOND, F.lit(True))
+
+    opens = apart(F.lag("ending").over(w), "starting").cast("int")
+    rows = rows.withColumns({"_opens": opens, "_last": F.lead("id").over(w).isNull()}).withColumn("_number", F.sum("_opens").over(w.rowsBetween(*upto)))
+    found = rows.groupBy("object", "_part", "_number").agg(
         F.min("starting").alias("episode_start"),
         F.max("ending").alias("episode_end"),
         F.count(F.lit(1)).alias("outages"),
         F.sum("duration_us").alias("down_us"),
-    ).drop("_episode")
+        F.max_by("ending", order_number(F.col("starting"), F.col("id"))).alias("_end"),
+        F.max("_last").alias("_last"),
+    )
+    columns = ["object", "episode_start", "episode_end", "outages", "down_us"]
+    if slots.starts is None:
+        return found.select(*columns)
+    at_edge = (F.col("_number") == 1) | F.col("_last")
+    along = Window.partitionBy("object").orderBy("_part", "_number")
+    opens = ((F.col("_number") > 1) | apart(F.lag("_end").over(along), "episode_start")).cast("int")
+    edges = found.where(at_edge).withColumn("_opens", opens).withColumn("_episode", F.sum("_opens").over(along.rowsBetween(*upto)))
+    joined = edges.groupBy("object", "_episode").agg(
+        F.min("episode_start").alias("episode_start"), F.max("episode_end").alias("episode_end"), F.sum("outages").alias("outages"), F.sum("down_us").alias("down_us")
+    )
+    return found.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
 
 
 def intersection_wide_outages(closed: DataFrame, slots: TimeSlots, minimum_devices: int = 2) -> DataFrame:

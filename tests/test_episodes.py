@@ -7,6 +7,7 @@ import pytest
 
 from outagekit.config import AnalysisConfig
 from outagekit.operators.episodes import intersection_wide_outages, merged_episodes
+from outagekit.operators.sequence import find_slots
 from outagekit.plans.availability import Availability
 
 S = 1_000_000
@@ -93,3 +94,18 @@ def test_flapping_devices_on_hand_built_log(spark):
     import datetime as dt
 
     assert rows == [("FLAP-1", dt.datetime(2028, 1, 5, 10, 0), 5, 5 * 30 * S)]
+
+
+def test_outages_are_dealt_once_for_their_episodes(spark):
+    # Made up: 400 outages of one device, every fifth of them an hour after the one before.
+    rows = spark.range(400).selectExpr("id", "'busy' AS object", "timestamp_ntz '2028-01-01 00:00:00' + make_dt_interval(0, id DIV 5, id % 5) AS starting")
+    closed = rows.selectExpr("*", "starting + make_dt_interval(0, 0, 0, 30) AS ending", "30000000L AS duration_us")
+    slots = find_slots(closed, "object", "starting", AnalysisConfig(rows_per_slot=33))
+    found = merged_episodes(closed, slots)
+    assert sorted(r["outages"] for r in found.collect()) == [5] * 80
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reuse before it runs
+    try:
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("Range (") == 1
