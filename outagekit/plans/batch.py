@@ -2,9 +2,9 @@
 exports out.
 
 The expensive step is the per-device timeline (one shuffle of the event log
-and a window per device). Its edge rows, the only ones later tables need, are
-written once; outages, month pieces and the reports are then built from the
-written files rather than recomputed from the log. Every table is written
+and a window per device). The outages found by it, far fewer than the events,
+are written once; month pieces and the reports are then built from the written
+files rather than recomputed from the log. Every table is written
 with overwrite, so a rerun replaces the earlier output, and each is
 registered as a temporary view for SQL.
 """
@@ -56,12 +56,11 @@ def run_batch(
     tables["range"] = write_table(a.range, table_dir(output_dir, "range"))
     a.__dict__["range"] = tables["range"]
 
-    a.__dict__["timeline"] = write_table(O.edge_rows(a.timeline), table_dir(output_dir, "_timeline_edges"))
     a.__dict__["outages"] = write_table(a.outages, table_dir(output_dir, "_outages"))
     tables["downtime"] = write_table(a.downtime, table_dir(output_dir, "downtime"))
-    a.__dict__["pieces"] = write_table(a.pieces, table_dir(output_dir, "_pieces"))
     tables["downtime_periods"] = write_table(a.downtime_periods, table_dir(output_dir, "downtime_periods"))
 
+    a.__dict__["by_last_seen"] = O.by_last_seen(a.classified, few_devices=a.slots.keys <= a.config.broadcast_row_limit)
     for name in REPORTS:
         report = a.by_device_text_years if name == "by_device" else getattr(a, name)
         tables[name] = write_table(report, table_dir(output_dir, name))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from outagekit.config import AnalysisConfig
 from outagekit.operators import sequence
+from outagekit.plans.availability import Availability
 
 
 def test_a_burst_is_spread_over_slots(spark):
@@ -54,3 +55,18 @@ def test_tasks_stay_small_when_partitions_are_many(spark, monkeypatch):
         assert linked.rdd.getNumPartitions() == 41
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_outages_of_busy_devices_shuffle_the_log_once(spark, scratch_dir):
+    spark.range(2_000).selectExpr(
+        "id", "timestamp_ntz '2028-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS at", "'Radar' AS type",
+        "CAST(id DIV 2000 AS string) AS object", "IF(id % 2 = 0, 'Disconnected', 'Connected') AS event",
+    ).write.parquet(f"{scratch_dir}/log")
+    rows = Availability(spark.read.parquet(f"{scratch_dir}/log"), config=AnalysisConfig(rows_per_slot=100)).downtime_periods
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reuse before it runs
+    try:
+        plan = rows.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "], Exchange hashpartitioning(object#" in plan
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert rows.count() == 1_000
