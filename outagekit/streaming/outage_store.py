@@ -17,7 +17,7 @@ from outagekit.operators.classify import with_state
 from outagekit.operators.sequence import find_slots
 from outagekit.sinks.output import join_path
 from outagekit.streaming.timeline import EVENTS, OutageEdges
-from outagekit.streaming.versions import VersionedTable, merge_batches, read_batches, same, write_batch
+from outagekit.streaming.versions import VersionedTable, folders_of, merge_batches, read_batches, same, write_batch
 
 RUNS = "object string, type string, down_at timestamp_ntz, reconnected_at timestamp_ntz, down_event string"
 MONTHS = (
@@ -72,7 +72,9 @@ class AlertStore:
         merge_batches(self.spark, self.events_path, EVENTS, batch_id)
         stored = read_batches(self.spark, self.events_path, EVENTS, before=batch_id + 1)
         devices = stored.where(F.col("batch_id") == batch_id).select("object").distinct().checkpoint()
-        theirs = with_state(stored.join(devices, same(stored, devices, ["object"]), "left_semi"), self.vocabulary, self.config)
+        if folders_of(self.spark, self.events_path, before=batch_id):  # else all events are of the batch's devices
+            stored = stored.join(devices, same(stored, devices, ["object"]), "left_semi")
+        theirs = with_state(stored, self.vocabulary, self.config)
         self.runs.merge(O.offline_runs(theirs, find_slots(theirs, "object", "at", self.config)), batch_id, devices)
 
     def alerts(self, delay_minutes: int = 30) -> DataFrame:

@@ -126,6 +126,10 @@ class VersionedTable:
     def merge(self, fresh: DataFrame, batch_id: int, devices: DataFrame | None = None) -> None:
         """Make ``fresh`` the table's rows, or its rows of ``devices``; only keys whose rows differ are written."""
         fresh = fresh.select(*self.columns).checkpoint()
+        if not folders_of(self.spark, self.rows_path, before=batch_id):
+            # There are no rows yet that could be the same.
+            self.replace(fresh, fresh.select(*self.keys).distinct(), batch_id)
+            return
         old = self.current(batch_id, devices)
         both = fresh.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
         changed = both.groupBy(*self.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").select(*self.keys).distinct().checkpoint()

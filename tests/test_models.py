@@ -117,3 +117,13 @@ def test_classifier_on_unseen_texts(spark):
     got = MD.event_text_classifier(make_vocabulary(spark), unknown, DEFAULT_CONFIG).collect()
     assert {r["method"] for r in got} == {"model"}
     assert {r["event"]: r["predicted_class"] for r in got} == texts
+
+
+def test_offline_runs_take_one_look_at_their_ends(spark):
+    log = [("2028-01-01 00:00:00", TL, "a", "Disconnected", None), ("2028-01-01 00:05:00", "Radar", "a", "No communication", None),
+           ("2028-01-01 00:10:00", "Radar", "a", "Ok", None), ("2028-01-02 00:00:00", "Radar", "a", "Connect error", None)]
+    a = Availability(make_log(spark, log))
+    runs = offline_runs(a.classified, a.slots)
+    assert [(r["type"], r["down_at"].day, r["reconnected_at"] and r["reconnected_at"].minute, r["down_event"]) for r in runs.orderBy("down_at").collect()] == [
+        (TL, 1, 10, "Disconnected"), ("Radar", 2, None, "Connect error")]
+    assert "Union" not in runs._jdf.queryExecution().sparkPlan().toString()
