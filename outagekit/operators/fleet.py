@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from outagekit.config import MICROS_PER_SECOND, AnalysisConfig
 from outagekit.functions.numeric import capacity_us, uptime_percentage
 from outagekit.functions.time import epoch_micros, hour_start, month_seconds
-from outagekit.operators.outages import with_device_parts
+from outagekit.operators.outages import latest_types, with_device_parts
 from outagekit.operators.reports import counted, months_of
 
 
@@ -38,9 +38,7 @@ def fleet_uptime_all_devices(events: DataFrame, closed: DataFrame, obs_range: Da
 
 def device_list(events: DataFrame, device_types: DataFrame | None, config: AnalysisConfig) -> DataFrame:
     """Every device of the log with its type, that of its latest typed event, and its manufacturer."""
-    last_type = F.max_by("type", F.when(F.col("type").isNotNull() & F.col("at").isNotNull(), F.struct("at", "id")))
-    devices = events.where(F.col("object").isNotNull()).groupBy("object").agg(last_type.alias("type"))
-    return with_device_parts(devices, device_types, config).select("object", "type", "manufacturer")
+    return with_device_parts(latest_types(events), device_types, config).select("object", "type", "manufacturer")
 
 
 def availability_cube(devices: DataFrame, pieces: DataFrame, obs_range: DataFrame, config: AnalysisConfig) -> DataFrame:

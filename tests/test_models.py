@@ -8,7 +8,7 @@ import pytest
 
 from outagekit.config import DEFAULT_CONFIG
 from outagekit.operators import models as MD
-from outagekit.operators.outages import offline_runs
+from outagekit.operators.outages import latest_types, offline_runs
 from outagekit.plans import queries as Q
 from outagekit.plans.availability import Availability
 from tests.fixtures import TL, make_device_types, make_log, make_vocabulary
@@ -119,6 +119,21 @@ def test_classifier_on_unseen_texts(spark):
     assert {r["event"]: r["predicted_class"] for r in got} == texts
 
 
+def test_latest_types_are_found_without_sorting_the_log(spark, scratch_dir):
+    # Made up: a device that changed its type, one without a typed event with a time, and events of no device.
+    log = [
+        ("2028-01-01 00:00:00", "Radar", "a", "Ok", None), ("2028-01-03 00:00:00", TL, "a", "Ok", None), ("2028-01-03 00:00:00", "Server", "a", "Ok", None),
+        ("2028-01-04 00:00:00", None, "a", "Ok", None), (None, "Radar", "a", "Ok", None), (None, "Radar", "b", "Ok", None), ("2028-01-01 00:00:00", TL, None, "Ok", None),
+    ]
+    make_log(spark, log).write.parquet(f"{scratch_dir}/log")
+    a = Availability(spark.read.parquet(f"{scratch_dir}/log"))
+    grid = MD.device_month_grid(a.raw_events, a.range)
+    assert [(r["object"], r["type"]) for r in grid.collect()] == [("a", "Server")]
+    assert {r["object"]: r["type"] for r in latest_types(a.raw_events).collect()} == {"a": "Server", "b": None}
+    plan = latest_types(a.raw_events)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") > plan.rindex("SortAggregate")
+
+
 def test_offline_runs_take_one_look_at_their_ends(spark):
     log = [("2028-01-01 00:00:00", TL, "a", "Disconnected", None), ("2028-01-01 00:05:00", "Radar", "a", "No communication", None),
            ("2028-01-01 00:10:00", "Radar", "a", "Ok", None), ("2028-01-02 00:00:00", "Radar", "a", "Connect error", None)]
