@@ -4,6 +4,9 @@ A new event changes only the pairs with its neighbours: the events just before a
 the months that the batch has events in, or are the last event before such a month or the first after it, which a small
 table of every device's first and last event a month tells. So a batch reads the stored events of its own months, and
 writes rows for its own events and their neighbours, however long the log has grown.
+
+Events are first linked within a device's month. What is left then are the first and last events of the months, few
+rows, which are linked with each other and with those of the device's other months.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ EDGES = (
     "object string, id bigint, at timestamp_ntz, type string, event string, state string, "
     "prev_id bigint, prev_at timestamp_ntz, prev_event string, prev_state string"
 )
+#: What a linked event has of the events before and after it. ``new`` tells events of the batch.
+_LINKS = ["prev_id", "prev_new", "prev_at", "prev_event", "prev_state", "next_id", "next_new"]
 #: Month of events without a time, which come after all others.
 _NO_TIME = 10**6
 
@@ -50,6 +55,22 @@ def _month_ends(rows: DataFrame) -> DataFrame:
     return rows.groupBy("object", "month").agg(F.min_by("first", first).alias("first"), F.max_by("last", last).alias("last"))
 
 
+def _at_border() -> Column:
+    """Whether a linked event has no neighbour on one side."""
+    return F.col("prev_id").isNull() | F.col("next_id").isNull()
+
+
+def _edge() -> Column:
+    return F.coalesce(is_edge(), F.lit(False))
+
+
+def _changed() -> Column:
+    """Whether a batch may have changed what outages a linked event begins or ends. New events have no earlier rows to
+    replace, so they count only as edges."""
+    follows_new, precedes_new = (F.coalesce(F.col(c), F.lit(False)) for c in ("prev_new", "next_new"))
+    return F.when(F.col("new"), _edge()).otherwise(((F.col("state") == UP) & follows_new) | ((F.col("state") == DOWN) & precedes_new))
+
+
 class OutageEdges:
     def __init__(self, spark: SparkSession, root: str, vocabulary: DataFrame, config: AnalysisConfig):
         self.spark = spark
@@ -62,54 +83,59 @@ class OutageEdges:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # In order of time, so that reading some months skips most of the files.
         write_batch(batch.select("id", "at", "type", "object", "event").sortWithinPartitions("at"), self.events_path, batch_id)
-        own = read_batches(self.spark, self.events_path, EVENTS, batch_id, batch_id + 1, narrower_than=2)
-        event = F.struct("id", "at", "type", "event")
-        write_batch(_month_ends(own.select("object", _month(F.col("at")).alias("month"), event.alias("first"), event.alias("last"))), self.ends_path, batch_id)
         merge_batches(self.spark, self.events_path, EVENTS, batch_id, lambda rows, first: rows.sortWithinPartitions("at"))
+
+    def _store_ends(self, borders: DataFrame, batch_id: int) -> None:
+        event = F.struct("id", "at", "type", "event")
+        write_batch(_month_ends(borders.select("object", "month", event.alias("first"), event.alias("last"))), self.ends_path, batch_id)
         merge_batches(self.spark, self.ends_path, MONTH_ENDS, batch_id, lambda rows, first: _month_ends(rows))
 
+    def _linked(self, rows: DataFrame, part: str) -> DataFrame:
+        """``rows`` with their neighbours (``_LINKS``) of the same ``part``."""
+        rows = rows.withColumn("key", F.struct("id", "new"))
+        linked = with_neighbours(rows, part, "at", "key", ["key", "at", "event", "state"], find_slots(rows, part, "at", self.config))
+        keys = {f"{side}_{c}": F.col(f"{side}_key.{c}") for side in ("prev", "next") for c in ("id", "new")}
+        return linked.withColumns(keys).drop("key", "prev_key", "next_key")
+
+    def _linked_months(self, borders: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The first and last events of the batch's months, ``borders``, and of its devices' other months, each with its
+        neighbours in its own month and in the months next to it."""
+        devices = touched.select("object").distinct()
+        ends = read_batches(self.spark, self.ends_path, MONTH_ENDS, before=batch_id)
+        ends = ends.join(devices, same(ends, devices, ["object"]), "left_semi")
+        ends = _month_ends(ends.join(touched, same(ends, touched, ["object", "month"]), "left_anti"))
+        ends = ends.select("object", "month", F.explode(F.array_distinct(F.array("first", "last"))).alias("event"))
+        others = with_state(ends.select("object", "month", "event.*", F.lit(False).alias("new")), self.vocabulary, self.config)
+        own = borders.withColumn("within", F.struct(*_LINKS)).drop(*_LINKS)
+        linked = self._linked(own.unionByName(others, allowMissingColumns=True), "object")
+
+        def nearest(c: str) -> Column:
+            return F.when(F.col(f"within.{c[:4]}_id").isNull(), F.col(c)).otherwise(F.col(f"within.{c}"))
+
+        return linked.withColumns({c: nearest(c) for c in _LINKS}).drop("within")
+
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of events (event-log layout) and pair them with their neighbours. Returns the batch's devices."""
         self._store(batch, batch_id)
-        own = read_batches(self.spark, self.events_path, EVENTS, batch_id, batch_id + 1, narrower_than=2)
-        touched = own.select("object", _month(F.col("at")).alias("month")).distinct().checkpoint()
+        month = _month(F.col("at")).alias("month")
+        own = read_batches(self.spark, self.events_path, EVENTS, batch_id, batch_id + 1, narrower_than=2).select("*", month)
+        touched = own.select("object", "month").distinct().checkpoint()
         months = [r["month"] for r in touched.select("month").distinct().collect()]
         if not months:
             return touched.select("object")
 
-        stored = read_batches(self.spark, self.events_path, EVENTS, before=batch_id + 1).where(reduce(or_, map(_in_month, months)))
-        stored = stored.withColumn("month", _month(F.col("at")))
-        fields = ["id", "at", "type", "event"]
-        inside = stored.join(touched, same(stored, touched, ["object", "month"]), "left_semi")
-        inside = inside.select("object", "month", *fields, (F.col("batch_id") == batch_id).alias("new"), F.lit("inside").alias("place"))
-
-        ends = _month_ends(read_batches(self.spark, self.ends_path, MONTH_ENDS, before=batch_id + 1))
-        months_of = touched.groupBy(F.col("object").alias("_object")).agg(F.collect_set("month").alias("_months"))
-        ends = ends.join(months_of, F.col("object").eqNullSafe(F.col("_object"))).withColumn("new", F.array_contains("_months", F.col("month")))
-        ends = ends.withColumn("_month", F.explode("_months"))
-
-        def nearest(side: DataFrame, row: Column, place: str) -> DataFrame:
-            found = side.groupBy("object", F.col("_month").alias("month")).agg(row.alias("row"))
-            return found.select("object", "month", "row.event.*", "row.new", F.lit(place).alias("place"))
-
-        # An event of another month that the batch has events in counts as new. It is inside there, and reported there.
-        before = nearest(ends.where("month < _month"), F.max_by(F.struct(F.col("last").alias("event"), "new"), "month"), "before")
-        after = nearest(ends.where("month > _month"), F.min_by(F.struct(F.col("first").alias("event"), "new"), "month"), "after")
-        rows = with_state(inside.unionByName(before).unionByName(after), self.vocabulary, self.config)
-        rows = rows.select(F.struct("object", "month").alias("part"), F.struct("id", "new").alias("key"), "at", "type", "event", "state", "place")
-        linked = with_neighbours(rows, "part", "at", "key", ["key", "at", "event", "state"], find_slots(rows, "part", "at", self.config))
-
-        up, down, place = F.col("state") == UP, F.col("state") == DOWN, F.col("place")
-        follows_new, precedes_new = (F.coalesce(F.col(f"{c}_key.new"), F.lit(False)) for c in ("prev", "next"))
-        elsewhere = ~F.col("key.new") & (((place == "after") & up & follows_new) | ((place == "before") & down & precedes_new))
-        changed = linked.where(((place == "inside") & (F.col("key.new") | follows_new | precedes_new)) | elsewhere).select(
-            "part.object", "key.id", "at", "type", "event", "state",
-            F.col("prev_key.id").alias("prev_id"), "prev_at", "prev_event", "prev_state", F.col("next_key.id").alias("next_id"),
-            ((place == "inside") & F.col("key.new")).alias("arrived"),
-        )
-        # Events that just arrived have no earlier rows to replace, so they are listed only for their own.
-        changed = changed.withColumn("edge", F.coalesce(is_edge(), F.lit(False))).where("edge OR NOT arrived").checkpoint()
-        self.edges.replace(changed.where("edge"), changed.select("object", "id"), batch_id)
+        earlier = read_batches(self.spark, self.events_path, EVENTS, before=batch_id).where(reduce(or_, map(_in_month, months))).select("*", month)
+        earlier = earlier.join(touched, same(earlier, touched, ["object", "month"]), "left_semi")
+        inside = own.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+        rows = with_state(inside, self.vocabulary, self.config)
+        rows = rows.select(F.struct("object", "month").alias("part"), "id", "new", "at", "type", "event", "state")
+        linked = self._linked(rows, "part").select("part.*", "*").drop("part").where(_at_border() | _changed()).checkpoint()
+
+        borders = linked.where(_at_border())
+        self._store_ends(borders, batch_id)
+        across = self._linked_months(borders, touched, batch_id).where(_changed()).checkpoint()
+        changed = linked.where(~_at_border()).unionByName(across)
+        self.edges.replace(changed.where(_edge()), changed.select("object", "id"), batch_id)
         return touched.select("object").distinct()
 
     def timeline(self, devices: DataFrame | None = None) -> DataFrame:

@@ -67,7 +67,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, first: int = 0, be
     found = [spark.read.schema(schema).parquet(*merged)] if merged else []
     if single:
         found.append(spark.read.schema(schema).option("basePath", path).parquet(*single))
-    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
+    # The limit tells Spark's optimizer that there are no rows, so that it leaves out joins with them.
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema).limit(0)
 
 
 def merge_batches(spark: SparkSession, path: str, schema: str, batch_id: int, combine: Callable[[DataFrame, int], DataFrame] = lambda rows, first: rows) -> None:

@@ -12,7 +12,7 @@ from outagekit.operators.reports import BY_DEVICE_AND_MONTH_COLUMNS
 from outagekit.plans import streams as STR
 from outagekit.plans.availability import Availability
 from outagekit.streaming import status as ST
-from outagekit.streaming import versions
+from outagekit.streaming import timeline, versions
 from outagekit.streaming.outage_store import OUTAGE_COLUMNS
 from outagekit.streaming.windows import down_events, hourly_counts, sliding_counts
 from tests.fixtures import TL, make_log, make_vocabulary, ts
@@ -233,3 +233,31 @@ def test_a_first_batch_lists_only_the_events_of_outages(spark, arriving):
     assert found.count() == 1 and "Join" not in found._jdf.queryExecution().executedPlan().toString()
     (keys,) = [d for d, _, _ in os.walk(home) if d.endswith("outage_edges/keys")]
     assert spark.read.parquet(keys).count() == 1
+
+
+def test_late_events_between_months(spark, arriving):
+    """Made-up events around month borders, also of a device without a name and without times, that arrive out of order."""
+    home, add = arriving
+    add(("2028-02-10 00:00:00", None, "Connected"), ("2028-03-03 00:00:00", "A", "Status report"), ("2028-01-20 00:00:00", "A", "Status report"), ("2028-04-01 00:00:00", "B", "Connected"))
+    add(("2028-01-31 23:00:00", None, "Disconnected"), ("2028-03-01 01:00:00", None, "Connected"), ("2028-02-10 00:00:00", "A", "Connected"), (None, "A", "Connected"))
+    add(("2028-02-29 23:00:00", None, "Disconnected"), ("2028-01-25 00:00:00", "A", "Disconnected"), ("2028-05-05 00:00:00", "A", "Disconnected"), ("2028-03-31 00:00:00", "B", "Disconnected"))
+    found = [job(spark, home, f"{home}/out", source=f"{home}/log", max_files_per_trigger=1) for job in (STR.outage_stream, STR.monthly_refresh)]
+    whole = Availability(spark.read.parquet(f"{home}/log"), make_vocabulary(spark), spark.read.parquet(f"{home}/device_types.parquet"))
+    for got, expected in zip(found, (whole.closed_outages, whole.by_device_and_month)):
+        assert _rows(got, got.columns) == _rows(expected, got.columns) != []
+
+
+def test_a_first_batch_is_linked_as_it_is_stored(spark, arriving, monkeypatch):
+    """Without a join or an aggregate, which would shuffle or sort all events once more."""
+    plans = []
+
+    def linked(rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return timeline_link(rows, *args)
+
+    timeline_link = timeline.with_neighbours
+    monkeypatch.setattr(timeline, "with_neighbours", linked)
+    home, add = arriving
+    add(("2028-02-28 08:00:00", "A", "Disconnected"), ("2028-03-01 10:00:00", "A", "Connected"))
+    assert STR.outage_stream(spark, home, f"{home}/out", source=f"{home}/log").count() == 1
+    assert "Join" not in plans[0] and "Aggregate" not in plans[0]
