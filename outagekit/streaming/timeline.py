@@ -81,9 +81,9 @@ class OutageEdges:
         self.edges = VersionedTable(spark, join_path(root, "outage_edges"), EDGES, ["object", "id"])
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # In order of time, so that reading some months skips most of the files.
-        write_batch(batch.select("id", "at", "type", "object", "event").sortWithinPartitions("at"), self.events_path, batch_id)
-        merge_batches(self.spark, self.events_path, EVENTS, batch_id, lambda rows, first: rows.sortWithinPartitions("at"))
+        # As they arrive: Spark's Parquet reader skips no rows by a time without a zone, so sorting them would gain nothing.
+        write_batch(batch.select("id", "at", "type", "object", "event"), self.events_path, batch_id)
+        merge_batches(self.spark, self.events_path, EVENTS, batch_id)
 
     def _store_ends(self, borders: DataFrame, batch_id: int) -> None:
         event = F.struct("id", "at", "type", "event")

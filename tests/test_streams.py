@@ -261,3 +261,12 @@ def test_a_first_batch_is_linked_as_it_is_stored(spark, arriving, monkeypatch):
     add(("2028-02-28 08:00:00", "A", "Disconnected"), ("2028-03-01 10:00:00", "A", "Connected"))
     assert STR.outage_stream(spark, home, f"{home}/out", source=f"{home}/log").count() == 1
     assert "Join" not in plans[0] and "Aggregate" not in plans[0]
+
+
+def test_events_are_stored_as_they_arrive(spark, arriving):
+    """A sort by time would hold a task's whole part of the log, and no reader gains from it."""
+    home, add = arriving
+    add(("2028-03-01 10:00:00", "A", "Connected"), ("2028-03-01 08:00:00", "A", "Disconnected"), ("2028-03-01 09:00:00", "B", "Connected"))
+    assert STR.outage_stream(spark, home, f"{home}/out", source=f"{home}/log").count() == 1
+    (events,) = [d for d, _, _ in os.walk(home) if d.endswith("timeline/events")]
+    assert [r.id for r in spark.read.parquet(events).collect()] == [1, 2, 3]
