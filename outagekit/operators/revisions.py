monthly_report_revisions: find the last event before a month and the first after it in one reading

Symptom: The log was read six times for one result, and twelve times if a device was busy enough to be cut into time slots.
Evidence: The last known event before a month, the first one after it and the range of months each read the log on their own. Finding the time slots of months read it again for the first two.
Fix: One aggregate finds the first and the last event of every device, month and month of reception. Its few rows are stored, and all three steps work on them.
Effect: at 1 GB of input CPU 2318 -> 2617 s, shuffle 4.05 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 6.08 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 14543 -> 10678 s, shuffle 22.61 -> 22.77 GB, spill 0.00 -> 0.00 GB, read 79.42 -> 36.24 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2954 -> 2592 s, shuffle 3.95 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 13.20 -> 6.01 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -15,7 +15,7 @@ from outagekit.config import MICROS_PER_SECOND, AnalysisConfig
 from outagekit.functions.numeric import int_div, uptime_percentage
 from outagekit.functions.time import micros_between, month_seconds, order_number
 from outagekit.operators.classify import DOWN, UP
-from outagekit.operators.reports import counted
+from outagekit.operators.reports import counted, observation_range
 from outagekit.operators.sequence import TimeSlots, find_slots, with_neighbours
 
 _STATES = (None, DOWN, UP)
@@ -33,24 +33,30 @@ def _state_of(ranked: Column) -> Column:
     return F.get(F.array(*[F.lit(s) for s in _STATES]), F.pmod(ranked, F.lit(4)).cast("int"))
 
 
-def first_reported(events: DataFrame, obs_range: DataFrame, slots: TimeSlots, config: AnalysisConfig) -> DataFrame:
+def first_reported(events: DataFrame, slots: TimeSlots, config: AnalysisConfig) -> DataFrame:
     """Counted downtime (``sum_us``) per object, year and month as known at the month's end.
 
     ``events`` has a ``state``. An event is known from ``at_external`` on, or else from ``at``; one without either was
     always known. ``slots`` are those of the events' busy devices."""
-    first = obs_range.select(_month_number(F.col("starting"))).scalar()
-    last = obs_range.select(_month_number(F.col("ending")) - 1).scalar()
     code = F.when(F.col("state") == DOWN, 1).when(F.col("state") == UP, 2).otherwise(0)
     known = events.select(
         "id", "at", "object", "state",
         _month_number(F.col("at")).alias("own"),
-        F.coalesce(_month_number(F.coalesce("at_external", "at")), first).alias("received"),
+        _month_number(F.coalesce("at_external", "at")).alias("received"),
         (order_number(F.col("at"), F.col("id")) * 4 + code).alias("ranked"),
     )
-    inside = known.where(F.col("received") <= F.col("own")).select("object", F.col("own").alias("month"), "id", "at", "state", F.lit(True).alias("inside"))
+    # Of a device's events with the same two months, other months need only the first and the last. These few rows are
+    # stored: the range of months and the steps below would each read the log for them otherwise.
+    ends = known.groupBy("object", "own", "received").agg(F.min("ranked").alias("first"), F.max("ranked").alias("last")).checkpoint()
+    obs_range = observation_range(ends.select(_month_start(F.col("own")).alias("at")))
+    first = obs_range.select(_month_number(F.col("starting"))).scalar()
+    last = obs_range.select(_month_number(F.col("ending")) - 1).scalar()
+    received = F.coalesce("received", first)
+    ends = ends.withColumn("received", received)
+    inside = known.where(received <= F.col("own")).select("object", F.col("own").alias("month"), "id", "at", "state", F.lit(True).alias("inside"))
 
     # The last event before a month: that of the latest month in which an event became a known earlier one.
-    turns = known.where(F.col("own").isNotNull()).groupBy("object", F.greatest(F.col("own") + 1, F.col("received")).alias("since")).agg(F.max("ranked").alias("ranked"))
+    turns = ends.where(F.col("own").isNotNull()).groupBy("object", F.greatest(F.col("own") + 1, F.col("received")).alias("since")).agg(F.max("last").alias("ranked"))
     order = Window.partitionBy("object").orderBy("since")
     turns = turns.where(F.col("since") <= last).select(
         "object", "since", F.max("ranked").over(order).alias("ranked"), F.coalesce(F.lead("since").over(order) - 1, last).alias("until")
@@ -59,7 +65,7 @@ def first_reported(events: DataFrame, obs_range: DataFrame, slots: TimeSlots, co
     before = before.withColumn("at", _month_start(F.col("month")))
 
     # The first event after a month that was known by then: its clock ran ahead, or it has no time.
-    early = known.where(F.col("own").isNull() | (F.col("received") < F.col("own"))).groupBy("object", "received", "own").agg(F.min("ranked").alias("ranked"))
+    early = ends.where(F.col("own").isNull() | (F.col("received") < F.col("own"))).withColumnRenamed("first", "ranked")
     early = early.withColumns({"received": F.greatest("received", first), "until": F.coalesce(F.col("own") - 1, last)}).where(F.col("received") <= F.col("until"))
     early = early.select("object", F.explode(F.sequence("received", "until")).alias("month"), F.struct("ranked", F.col("own").isNotNull().alias("timed")).alias("next"))
     after = early.groupBy("object", "month").agg(F.min("next").alias("next"))

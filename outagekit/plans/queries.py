@@ -227,7 +227,7 @@ def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's monthly uptime as reported at the month's end and as known now."""
     a = analysis(spark, data_dir)
-    return RV.report_revisions(RV.first_reported(a.classified, a.range, a.slots, a.config), a.device_month_totals)
+    return RV.report_revisions(RV.first_reported(a.classified, a.slots, a.config), a.device_month_totals)
 
 
 def hourly_outage_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,10 @@ def test_late_and_early_events(spark, scratch_dir):
     make_vocabulary(spark).write.parquet(f"{scratch_dir}/event_vocabulary.parquet")
     make_device_types(spark).write.parquet(f"{scratch_dir}/device_types.parquet")
     hour = 3_600_000_000
-    found = {(r.object, r.month): (r.first_us, r.current_us, str(r.change)) for r in Q.monthly_report_revisions(spark, scratch_dir).collect()}
+    report = Q.monthly_report_revisions(spark, scratch_dir)
+    # The log is read for the first and for the current report, not for each edge of a month.
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    found = {(r.object, r.month): (r.first_us, r.current_us, str(r.change)) for r in report.collect()}
     assert found == {
         ("A", 1): (12 * hour, 6 * hour, "0.80"),  # 6 of 744 hours, after rounding
         ("B", 1): (31 * 24 * hour, 31 * 24 * hour, "0.00"),
