@@ -2,8 +2,8 @@
 
 A new event changes only the pairs with its neighbours: the events just before and after it on its device. They lie in
 the months that the batch has events in, or are the last event before such a month or the first after it, which a small
-table of every device's first and last event a month tells. So a batch reads the stored events of its own months, and
-writes rows for its own events and their neighbours, however long the log has grown.
+table of every device's first and last event a month tells. So a batch links only the stored events of its own months,
+and writes rows for its own events and their neighbours, however long the log has grown.
 
 Events are first linked within a device's month. What is left then are the first and last events of the months, few
 rows, which are linked with each other and with those of the device's other months.
